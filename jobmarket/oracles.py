@@ -1,6 +1,130 @@
-"""DuckDB SQL stating what some queries return, over views named as the input tables.
+"""Reference SQL for DuckDB, stating what each query returns.
 
-Filled in below as each query's reference SQL is written next to its code.
+The SQL files in ``jobmarket/sql`` are a second, independent formulation of the
+queries (RE2 regexes with spelled-out word edges, window-function paging walk,
+JSON path extraction).  They run over views named like the input tables:
+``raw_jobs``, ``search_pages``, ``collection_runs``.  Tests compare every query
+with its statement here.  Queries whose result is an estimate (the ``approx_*``
+family) have no entry; their tests check the error bound against exact counts.
 """
 
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+
+def sql_text(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+JOBS_TABLE_SQL = sql_text("jobs_table")
+ACCEPTED_PAGES_CTE = sql_text("accepted_pages_cte")
+FLATTEN_POSTINGS_CTE = sql_text("flatten_postings_cte")
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
+
+def over_jobs(body: str, source: str = "raw_jobs", prefix: str = "") -> str:
+    """``body`` over CTEs ``jobs`` (the jobs table of ``source``) and ``job_skills``."""
+    jobs = _strip_comments(JOBS_TABLE_SQL).replace("FROM raw_jobs", f"FROM {source}")
+    return (
+        f"WITH {prefix}jobs AS ({jobs}), "
+        "job_skills AS (SELECT job_id, unnest(skills) AS skill FROM jobs) "
+        f"SELECT * FROM ({body})"
+    )
+
+
+def over_pages(body: str) -> str:
+    """``body`` over the paging CTEs (``one_page``, ``walk``, ``accepted``, ``flat``, ``firsts``, ``collected``)."""
+    ctes = _strip_comments(ACCEPTED_PAGES_CTE).rstrip() + ",\n" + _strip_comments(FLATTEN_POSTINGS_CTE)
+    if body.lstrip().startswith(","):
+        return f"WITH {ctes}{body}"
+    return f"WITH {ctes} SELECT * FROM ({body})"
+
+
+def _pages_then_jobs(body: str) -> str:
+    ctes = _strip_comments(ACCEPTED_PAGES_CTE).rstrip() + ",\n" + _strip_comments(FLATTEN_POSTINGS_CTE).rstrip() + ",\n"
+    return over_jobs(body, source="collected", prefix=ctes)
+
+
+_ON_JOBS = {
+    "jobs_table": "jobs_columns",
+    "transform_postings": "jobs_columns",
+    "segment": "jobs_columns",
+    "tag_skills": "tag_skills",
+    "classify_workplace": "classify_workplace",
+    "extract_years": "extract_years",
+    "job_skills": "job_skills",
+    "skill_counts": "skill_counts",
+    "segment_skills": "skill_counts",
+    "location_counts": "location_counts",
+    "workplace_type_counts": "workplace_type_counts",
+    "employer_counts": "employer_counts",
+    "experience_counts": "experience_counts",
+    "years_experience_counts": "years_experience_counts",
+    "search_term_counts": "search_term_counts",
+    "workplace_by_region": "workplace_by_region",
+    "run_summary": "run_summary",
+    "total_jobs": "total_jobs",
+    "top_skills": "top_skills",
+    "top_locations": "top_locations",
+    "top_employers": "top_employers",
+    "segment_employers": "top_employers",
+    "top_employers_by_region": "top_employers_by_region",
+    "employer_skills": "employer_skills",
+    "region_skill_share": "region_skill_share",
+    "skill_trend_by_collection": "skill_trend_by_collection",
+    "missing_location": "missing_location",
+    "remote_or_hybrid": "remote_or_hybrid",
+    "high_experience": "high_experience",
+    "sample_missing_location": "sample_missing_location",
+    "sample_remote_or_hybrid": "sample_remote_or_hybrid",
+    "sample_high_experience": "sample_high_experience",
+    "quality_report": "quality_report",
+    "segment_geography": "segment_geography",
+    "skill_demand_cube": "skill_demand_cube",
+    "overview": "overview",
+    "employer_name_variants": "employer_name_variants",
+    "skill_phrase_hits": "skill_phrase_hits",
+    "year_rule_hits": "year_rule_hits",
+    "export_csv": "export_csv",
+    "incremental_jobs_update": "incremental_jobs_update",
+    "publish_outputs": "publish_outputs",
+}
+
+_ON_RAW = [
+    "raw_csv_round_trip",
+    "null_profile",
+    "raw_run_profile",
+    "posting_lifetime",
+    "collection_totals",
+    "posting_changes",
+    "merge_current_jobs",
+    "run_ledger_check",
+    "quarantine_bad_pages",
+]
+
+_ON_PAGES = [
+    "accepted_pages",
+    "paging_report",
+    "flatten_postings",
+    "dedup_first",
+    "term_yield",
+    "term_overlap",
+    "collect_postings",
+]
+
 ORACLE_SQL: dict[str, str] = {}
+ORACLE_SQL.update({name: over_jobs(sql_text(body)) for name, body in _ON_JOBS.items()})
+ORACLE_SQL.update({name: sql_text(name) for name in _ON_RAW})
+ORACLE_SQL.update({name: over_pages(sql_text(name)) for name in _ON_PAGES})
+ORACLE_SQL["stream_collect_postings"] = ORACLE_SQL["collect_postings"]
+ORACLE_SQL["current_skill_counts"] = over_jobs(
+    sql_text("skill_counts"), source="current_rows", prefix=f"current_rows AS ({sql_text('merge_current_jobs')}), "
+)
+ORACLE_SQL["end_to_end_run"] = _pages_then_jobs(sql_text("run_summary"))
+ORACLE_SQL["stream_skill_counts"] = _pages_then_jobs(sql_text("skill_counts"))

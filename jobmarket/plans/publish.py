@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from jobmarket.plans.transform import (
     EXPORT_TABLES,
     PROCESSED_TABLES,
-    TABLE_ORDER,
     export_path,
     processed_path,
+    table_order,
 )
 from jobmarket.schemas import RAW_SCHEMA
 from jobmarket.sources.csv import export_csv, read_csv, scan_raw, write_raw
@@ -40,7 +40,7 @@ def publish(raw: DataFrame, tables: dict[str, DataFrame], root: str) -> DataFram
         tables[name].write.mode("overwrite").parquet(processed_path(root, name))
     for name in EXPORT_TABLES:
         df = tables[name].drop("skills") if name == "jobs" else tables[name]
-        export_csv(df, export_path(root, name), order=TABLE_ORDER.get(name))
+        export_csv(df, export_path(root, name), order=table_order(name))
 
     def counted(zone: str, name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(

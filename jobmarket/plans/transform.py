@@ -27,17 +27,25 @@ PROCESSED_TABLES = (
 )
 EXPORT_TABLES = PROCESSED_TABLES + ("run_summary",)
 
-# Row order of each stored and exported count table.
-TABLE_ORDER = {
-    "skill_counts": [F.col("count").desc(), F.col("skill").asc_nulls_first()],
-    "location_counts": [F.col("count").desc(), F.col("region").asc_nulls_first(), F.col("municipality").asc_nulls_first()],
-    "workplace_type_counts": [F.col("count").desc(), F.col("workplace_type").asc_nulls_first()],
-    "employer_counts": [F.col("count").desc(), F.col("employer").asc_nulls_first()],
-    "experience_counts": [F.col("count").desc(), F.col("experience_required").asc_nulls_first()],
-    "years_experience_counts": [F.col("years_experience").asc_nulls_first()],
+# Row order of each stored and exported count table: highest count first, ties by key.
+TABLE_KEYS = {
+    "skill_counts": ["skill"],
+    "location_counts": ["region", "municipality"],
+    "workplace_type_counts": ["workplace_type"],
+    "employer_counts": ["employer"],
+    "experience_counts": ["experience_required"],
 }
 
 
+def table_order(name: str) -> list | None:
+    """Sort order of a stored table, or None for tables kept in any order."""
+    if name == "years_experience_counts":
+        return [F.col("years_experience").asc_nulls_first()]
+    if name in TABLE_KEYS:
+        return [F.col("count").desc(), *[F.col(k).asc_nulls_first() for k in TABLE_KEYS[name]]]
+    return None
+
+
 def derive_tables(jobs: DataFrame) -> dict[str, DataFrame]:
     """All tables of a transform, as lazy frames over a (stored) jobs table."""
     links = job_skills(jobs)
@@ -68,7 +76,7 @@ def write_exports(tables: dict[str, DataFrame], root: str, single_file: bool = T
         df = tables[name]
         if name == "jobs":
             df = df.drop("skills")
-        export_csv(df, export_path(root, name), single_file=single_file, order=TABLE_ORDER.get(name))
+        export_csv(df, export_path(root, name), single_file=single_file, order=table_order(name))
 
 
 def transform_postings(raw: DataFrame, root: str, dictionary=SKILL_DICTIONARY, exports: bool = True) -> dict[str, DataFrame]:
@@ -79,7 +87,7 @@ def transform_postings(raw: DataFrame, root: str, dictionary=SKILL_DICTIONARY, e
     stored = derive_tables(spark.read.parquet(jobs_path))
     rest = {n: stored[n] for n in PROCESSED_TABLES if n != "jobs"}
     for name, df in rest.items():
-        order = TABLE_ORDER.get(name)
+        order = table_order(name)
         (df if order is None else df.orderBy(*order)).write.mode("overwrite").parquet(processed_path(root, name))
     tables = {name: spark.read.parquet(processed_path(root, name)) for name in PROCESSED_TABLES}
     tables["run_summary"] = C.run_summary(tables["jobs"], tables["job_skills"])
