@@ -15,6 +15,8 @@ from jobmarket.functions.text import (
     extract_years,
     normalize_text,
     phrase_pattern,
+    phrase_found,
+    words_of,
     tag_keywords,
     tag_skills,
     year_rule_decided,
@@ -33,6 +35,8 @@ __all__ = [
     "extract_years",
     "normalize_text",
     "phrase_pattern",
+    "phrase_found",
+    "words_of",
     "tag_keywords",
     "tag_skills",
     "year_rule_decided",

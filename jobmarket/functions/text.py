@@ -1,10 +1,12 @@
 """Text operators over the posting description, as native Spark column expressions.
 
 All three operators read the lowercased description only.  They are built from
-``lower``, ``contains``, ``rlike`` and ``regexp_extract`` so that they run inside
-whole-stage code generation with no Python worker in the plan.  Each regex is
-guarded by a cheap ``contains`` test of a substring every match must hold, which
-skips the regex engine for most rows of a long description.
+``lower``, ``split``, ``array_intersect``, ``contains``, ``rlike`` and
+``regexp_substr`` so that they run inside whole-stage code generation with no
+Python worker in the plan.  One-word phrases are looked up among the words of
+the text (one split per row); other phrases and the years rules use a regex
+guarded by a cheap ``contains`` test of a substring every match must hold,
+which skips the regex engine for most rows of a long description.
 
 Boundaries and classes are spelled out so that they mean the same on every row:
 
@@ -32,6 +34,7 @@ from jobmarket.functions.rules import (
 WORD = r"[\p{L}\p{N}_]"
 SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 DIGITS = r"(\p{Nd}+)"
+NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -58,18 +61,56 @@ def _any_contains(text: Column, literals) -> Column:
 
 
 def phrase_match(text: Column, phrases) -> Column:
-    """True when ``text`` (already lowercased) holds any phrase at word edges."""
+    """True when ``text`` (already lowercased) holds any phrase at word edges (guarded regex)."""
     return _any_contains(text, phrases) & text.rlike(phrase_pattern(phrases))
 
 
-def tag_keywords(text: Column | str, dictionary=SKILL_DICTIONARY) -> Column:
+def is_one_word(phrase: str) -> bool:
+    """A phrase that is a single run of word characters (no space, hyphen, ...)."""
+    return bool(phrase) and all(ch.isalnum() or ch == "_" for ch in phrase)
+
+
+def words_of(text: Column | str, vocabulary) -> Column:
+    """The one-word phrases of ``vocabulary`` that occur in ``text`` as whole words.
+
+    Splitting on runs of non-word characters yields exactly the maximal runs of
+    word characters, and a one-word phrase occurs with a word edge on both sides
+    exactly when it equals one of them.  One split per row replaces a regex scan
+    per label.
+    """
+    singles = sorted({p for p in vocabulary if is_one_word(p)})
+    if not singles:
+        return F.array().cast("array<string>")
+    return F.array_intersect(F.split(_col(text), NON_WORD_RUN), F.array(*[F.lit(p) for p in singles]))
+
+
+def phrase_found(text: Column, words: Column, phrases) -> Column:
+    """True when any phrase occurs at word edges: one-word phrases are looked up in
+    ``words`` (from ``words_of``), the others are matched with a guarded regex."""
+    singles = [p for p in phrases if is_one_word(p)]
+    others = [p for p in phrases if not is_one_word(p)]
+    conds = []
+    if singles:
+        conds.append(F.coalesce(F.arrays_overlap(words, F.array(*[F.lit(p) for p in singles])), F.lit(False)))
+    if others:
+        conds.append(phrase_match(text, others))
+    return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+
+
+def _phrases(rules) -> list[str]:
+    return [p for _, phrases in rules for p in phrases]
+
+
+def tag_keywords(text: Column | str, dictionary=SKILL_DICTIONARY, words: Column | None = None) -> Column:
     """array<string> of every label with a matching phrase, once each, in dictionary order.
 
-    ``text`` must already be lowercased; NULL gives an empty array.
+    ``text`` must already be lowercased; NULL gives an empty array.  ``words``
+    may pass a precomputed ``words_of`` column covering the dictionary.
     """
     t = _col(text)
+    w = words if words is not None else words_of(t, _phrases(dictionary))
     tagged = [
-        F.when(phrase_match(t, phrases), F.lit(label)).otherwise(F.lit(""))
+        F.when(phrase_found(t, w, phrases), F.lit(label)).otherwise(F.lit(""))
         for label, phrases in dictionary
     ]
     return F.array_remove(F.array(*tagged), "")
@@ -80,12 +121,14 @@ def classify_text(
     rules=WORKPLACE_RULES,
     default: str = WORKPLACE_DEFAULT,
     if_null: str = WORKPLACE_IF_NULL,
+    words: Column | None = None,
 ) -> Column:
     """First label in priority order with a matching phrase; ``if_null`` for a NULL text."""
     t = _col(text)
+    w = words if words is not None else words_of(t, _phrases(rules))
     expr = F.when(t.isNull(), F.lit(if_null))
     for label, phrases in rules:
-        expr = expr.when(phrase_match(t, phrases), F.lit(label))
+        expr = expr.when(phrase_found(t, w, phrases), F.lit(label))
     return expr.otherwise(F.lit(default))
 
 
@@ -153,13 +196,36 @@ def year_guard(text: Column, rule: str) -> Column:
     return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
 
-def _year_matches(text: Column, rules) -> list[Column]:
-    """Per rule, the text of its leftmost match, or NULL.
+def first_year_match(text: Column | str, rules=YEAR_RULES) -> Column:
+    """``"NN|<match>"``: the number of the first rule with a match and its leftmost match text.
 
-    ``regexp_substr`` yields NULL for no match, so ``coalesce`` over these stops
-    at the first rule that matches and runs no later regex for that row.
+    Each rule yields NULL when it does not match (``regexp_substr``, and
+    ``concat`` of NULL), so ``coalesce`` stops at the first rule that matches and
+    no later regex runs for that row.  The rule number and the value both come
+    from this one pass.
     """
-    return [F.when(year_guard(text, r), F.regexp_substr(text, F.lit(year_pattern(r)))) for r in rules]
+    t = _col(text)
+    tagged = [
+        F.when(year_guard(t, r), F.concat(F.lit(f"{i + 1:02d}|"), F.regexp_substr(t, F.lit(year_pattern(r)))))
+        for i, r in enumerate(rules)
+    ]
+    return F.coalesce(*tagged)
+
+
+def decided_rule(first_match: Column) -> Column:
+    """Rule number (1-based) of a ``first_year_match`` value, NULL when no rule matched."""
+    return F.substring(first_match, 1, 2).cast("int")
+
+
+def matched_number(first_match: Column, max_value: int = MAX_YEARS) -> Column:
+    """The number of a ``first_year_match`` value, NULL when absent, unreadable or over ``max_value``.
+
+    The number is the first digit run of the match, since no rule has digits in
+    its literal parts.  Reading goes through a decimal ``try_cast``, which takes
+    digits of any script and gives NULL instead of an error for huge values.
+    """
+    value = F.regexp_extract(F.substring(first_match, 4, 1 << 30), DIGITS, 1).try_cast("decimal(38,0)")
+    return F.when(value <= F.lit(max_value), value.cast("int"))
 
 
 def extract_number(text: Column | str, rules=YEAR_RULES, max_value: int = MAX_YEARS) -> Column:
@@ -167,21 +233,14 @@ def extract_number(text: Column | str, rules=YEAR_RULES, max_value: int = MAX_YE
 
     The matched text is chosen first, then its number is read, then capped, so a
     value over the cap (or too large to read) ends the search with NULL instead of
-    falling through to a later rule.  The number is the first digit run of the
-    match, since no rule has digits in its literal parts.
+    falling through to a later rule.
     """
-    t = _col(text)
-    matched = F.coalesce(*_year_matches(t, rules))
-    value = F.regexp_extract(matched, DIGITS, 1).try_cast("decimal(38,0)")
-    return F.when(value <= F.lit(max_value), value.cast("int"))
+    return matched_number(first_year_match(text, rules), max_value)
 
 
 def year_rule_decided(text: Column | str, rules=YEAR_RULES) -> Column:
     """1-based number of the first rule with a match, NULL when none matches."""
-    t = _col(text)
-    return F.coalesce(
-        *[F.when(m.isNotNull(), F.lit(i + 1)) for i, m in enumerate(_year_matches(t, rules))]
-    )
+    return decided_rule(first_year_match(text, rules))
 
 
 # --- convenience wrappers over a raw description column ---------------------------

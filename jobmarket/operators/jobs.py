@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.functions.rules import SKILL_DICTIONARY
-from jobmarket.functions.text import classify_text, extract_number, normalize_text, tag_keywords
+from jobmarket.functions.rules import SKILL_DICTIONARY, WORKPLACE_RULES
+from jobmarket.functions.text import (
+    classify_text,
+    first_year_match,
+    matched_number,
+    normalize_text,
+    tag_keywords,
+    words_of,
+)
 from jobmarket.schemas import JOBS_COLUMNS, RAW_TEXT_COLUMNS
+from jobmarket.session import spread
 
 
 def clean_raw(raw: DataFrame) -> DataFrame:
@@ -20,17 +28,23 @@ def clean_raw(raw: DataFrame) -> DataFrame:
 def enrich(raw: DataFrame, dictionary=SKILL_DICTIONARY) -> DataFrame:
     """Raw rows (text cleaned) plus ``skills``, ``workplace_type`` and ``years_experience``.
 
-    The description is lowercased once into a helper column that the three
-    operators share; the title is never read.
+    The description is lowercased and split into words once, into helper
+    columns that the operators share, and the years match is kept in its own column so that its
+    regexes run once per row; the title is never read.
     """
-    cleaned = clean_raw(raw).withColumn("_text", normalize_text("description"))
-    return cleaned.withColumns(
+    vocabulary = [p for rules in (dictionary, WORKPLACE_RULES) for _, phrases in rules for p in phrases]
+    cleaned = clean_raw(spread(raw)).withColumn("_text", normalize_text("description"))
+    worded = cleaned.withColumn("_words", words_of("_text", vocabulary))
+    featured = worded.withColumns(
         {
-            "skills": tag_keywords("_text", dictionary),
-            "workplace_type": classify_text("_text"),
-            "years_experience": extract_number("_text"),
+            "skills": tag_keywords("_text", dictionary, words=F.col("_words")),
+            "workplace_type": classify_text("_text", words=F.col("_words")),
+            "_years_match": first_year_match("_text"),
         }
-    ).drop("_text")
+    )
+    return featured.withColumn("years_experience", matched_number(F.col("_years_match"))).drop(
+        "_text", "_words", "_years_match"
+    )
 
 
 def jobs_table(raw: DataFrame, dictionary=SKILL_DICTIONARY, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -6,16 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.rules import MAX_YEARS, SKILL_PHRASE_CATALOG, YEAR_RULES
-from jobmarket.functions.text import extract_number, normalize_text, phrase_match, year_rule_decided
+from jobmarket.functions.text import (
+    decided_rule,
+    first_year_match,
+    matched_number,
+    normalize_text,
+    phrase_found,
+    words_of,
+)
+from jobmarket.session import spread
 
 
 def skill_phrase_hits(raw: DataFrame, catalog=SKILL_PHRASE_CATALOG) -> DataFrame:
     """Per listed phrase (long forms included): raw rows whose description holds it on its own."""
-    t = normalize_text("description")
-    text = raw.select(t.alias("_t"))
     phrases = [(label, phrase) for label, group in catalog for phrase in group]
-    wide = text.agg(
-        *[F.count_if(phrase_match(F.col("_t"), [p])).alias(f"p{i}") for i, (_, p) in enumerate(phrases)]
+    text = spread(raw).select(normalize_text("description").alias("_t"))
+    worded = text.withColumn("_w", words_of("_t", [p for _, p in phrases]))
+    wide = worded.agg(
+        *[
+            F.count_if(phrase_found(F.col("_t"), F.col("_w"), [p])).alias(f"p{i}")
+            for i, (_, p) in enumerate(phrases)
+        ]
     )
     rows = F.array(
         *[
@@ -28,10 +39,8 @@ def skill_phrase_hits(raw: DataFrame, catalog=SKILL_PHRASE_CATALOG) -> DataFrame
 
 def year_rule_hits(raw: DataFrame, rules=YEAR_RULES, max_value: int = MAX_YEARS) -> DataFrame:
     """Per years rule: raw rows it decided (first rule with a match) and how many of those it capped."""
-    t = normalize_text("description")
-    decided = raw.select(
-        year_rule_decided(t, rules).alias("rule"), extract_number(t, rules, max_value).alias("years")
-    )
+    first = spread(raw).select(first_year_match(normalize_text("description"), rules).alias("_m"))
+    decided = first.select(decided_rule(F.col("_m")).alias("rule"), matched_number(F.col("_m"), max_value).alias("years"))
     aggs = []
     for i in range(1, len(rules) + 1):
         aggs.append(F.count_if(F.col("rule") == i).alias(f"d{i}"))

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.schemas import BODY_OUTLINE_SCHEMA, BODY_SCHEMA
+from jobmarket.session import spread
 
 PAGE_SIZE = 100
 TERM_KEYS = ["run_id", "term_rank"]
@@ -43,7 +44,7 @@ def page_outline(pages: DataFrame) -> DataFrame:
     outline = F.from_json("body", BODY_OUTLINE_SCHEMA)
     is_object = F.json_object_keys("body").isNotNull()
     return (
-        pages.select(
+        spread(pages).select(
             "page_id", "run_id", "term_rank", "search_term", "page_offset", "status", "fetched_at",
             is_object.alias("is_object"),
             F.when(is_object, outline).alias("_outline"),
