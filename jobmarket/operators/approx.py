@@ -10,25 +10,17 @@ RSD = 0.01  # relative standard deviation of the distinct-count sketches
 PERCENTILE_ACCURACY = 10000  # rank error at most n / accuracy
 
 
-def approx_run_summary(jobs: DataFrame, job_skill_rows: DataFrame) -> DataFrame:
-    """Exact row totals with sketched distinct counts; NULL keys count as a value, as in the exact summary."""
-    on_jobs = jobs.agg(
-        F.count(F.lit(1)).alias("total_jobs"),
-        F.approx_count_distinct(F.struct("region", "municipality"), RSD).alias("locations_est"),
-        F.approx_count_distinct(F.struct("employer"), RSD).alias("employers_est"),
-    )
-    on_skills = job_skill_rows.agg(
-        F.count(F.lit(1)).alias("total_job_skill_rows"),
-        F.approx_count_distinct("skill", RSD).alias("unique_skills_est"),
-    )
-    both = on_jobs.unionByName(on_skills, allowMissingColumns=True)
-    return both.agg(
-        F.coalesce(F.max("total_jobs"), F.lit(0)).cast("long").alias("total_jobs"),
-        F.coalesce(F.max("total_job_skill_rows"), F.lit(0)).cast("long").alias("total_job_skill_rows"),
-        *[
-            F.coalesce(F.max(c), F.lit(0)).cast("double").alias(c)
-            for c in ["unique_skills_est", "locations_est", "employers_est"]
-        ],
+def approx_run_summary(jobs: DataFrame) -> DataFrame:
+    """Exact row totals with sketched distinct counts, in one pass; NULL keys count as a value."""
+    from jobmarket.operators.counts import job_skill_rows
+
+    rows = job_skill_rows(jobs, "region", "municipality", "employer")
+    return rows.agg(
+        F.count_if("first").cast("long").alias("total_jobs"),
+        F.count("skill").cast("long").alias("total_job_skill_rows"),
+        F.approx_count_distinct("skill", RSD).cast("double").alias("unique_skills_est"),
+        F.approx_count_distinct(F.struct("region", "municipality"), RSD).cast("double").alias("locations_est"),
+        F.approx_count_distinct(F.struct("employer"), RSD).cast("double").alias("employers_est"),
     )
 
 

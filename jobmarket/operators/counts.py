@@ -66,24 +66,31 @@ def years_experience_counts(jobs: DataFrame) -> DataFrame:
     return jobs.groupBy("years_experience").count().orderBy(_asc("years_experience"))
 
 
-def run_summary(jobs: DataFrame, job_skills: DataFrame) -> DataFrame:
+def job_skill_rows(jobs: DataFrame, *keep: str) -> DataFrame:
+    """One row per (job row, skill), and one row with a NULL skill for a job row without skills.
+
+    ``first`` marks exactly one row per job row, so job-level and job-skill-level
+    counts come out of the same pass over the jobs rows.
+    """
+    return jobs.select(*keep, F.posexplode_outer("skills").alias("_pos", "skill")).withColumn(
+        "first", F.coalesce(F.col("_pos") == 0, F.lit(True))
+    ).drop("_pos")
+
+
+def run_summary(jobs: DataFrame) -> DataFrame:
     """One row: jobs, job-skill rows, distinct skills, distinct locations, distinct employers.
 
-    Distinct counts wrap their keys in a struct so that NULL keys count as a
-    value.  The two one-row aggregates are combined by a union and a ``max``,
-    not a join.  Empty input gives five zeros.
+    One pass over the jobs rows.  Distinct counts wrap their keys in a struct so
+    that NULL keys count as a value.  Empty input gives five zeros.
     """
-    on_jobs = jobs.agg(
-        F.count(F.lit(1)).alias("total_jobs"),
+    rows = job_skill_rows(jobs, "region", "municipality", "employer")
+    return rows.agg(
+        F.count_if("first").alias("total_jobs"),
+        F.count("skill").alias("total_job_skill_rows"),
+        F.count_distinct("skill").alias("total_unique_skills"),
         F.count_distinct(F.struct("region", "municipality")).alias("total_locations"),
         F.count_distinct(F.struct("employer")).alias("total_employers"),
-    )
-    on_skills = job_skills.agg(
-        F.count(F.lit(1)).alias("total_job_skill_rows"),
-        F.count_distinct("skill").alias("total_unique_skills"),
-    )
-    both = on_jobs.unionByName(on_skills, allowMissingColumns=True)
-    return both.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in SUMMARY_COLUMNS])
+    ).select(*[F.col(c).cast("long").alias(c) for c in SUMMARY_COLUMNS])
 
 
 def total_jobs(jobs: DataFrame) -> DataFrame:
@@ -141,38 +148,38 @@ def employer_skills(job_skill_rows: DataFrame) -> DataFrame:
     return count_by(job_skill_rows, ["employer", "skill"])
 
 
-def region_skill_share(jobs: DataFrame) -> DataFrame:
-    """Per (region, skill): postings with the skill, all postings of the region, and their ratio.
+def _share_of_group(jobs: DataFrame, group: str, total_name: str, count_name: str) -> DataFrame:
+    """Per (group, skill): job rows with the skill and all job rows of the group, from one pass.
 
-    Both sides of the join are aggregates (at most one row per region and skill
-    label), so a region holding most postings is no hot key for the join.
+    Over ``job_skill_rows`` each job row is ``first`` on exactly one row, so the
+    group's job total is the sum of ``first`` counts over its (group, skill)
+    aggregates; a window over those aggregates (at most one per skill label and
+    group, plus one for jobs without skills) adds it without a second scan.
     """
-    region_rows = jobs.groupBy("region").count().withColumnRenamed("count", "region_postings")
     per_skill = (
-        jobs.select("region", F.explode_outer("skills").alias("skill"))
-        .where(F.col("skill").isNotNull())
-        .groupBy("region", "skill")
-        .agg(F.count(F.lit(1)).alias("postings"))
+        job_skill_rows(jobs, group)
+        .groupBy(group, "skill")
+        .agg(F.count_if("first").alias("_first"), F.count("skill").alias(count_name))
     )
+    total = F.sum("_first").over(Window.partitionBy(group))
     return (
-        per_skill.join(region_rows, per_skill["region"].eqNullSafe(region_rows["region"]))
-        .select(
-            per_skill["region"], "skill", "postings", "region_postings",
-            (F.col("postings") / F.col("region_postings")).cast("double").alias("share"),
-        )
-        .orderBy(_asc("region"), "skill")
+        per_skill.withColumn(total_name, total.cast("long"))
+        .where(F.col("skill").isNotNull())
+        .select(group, "skill", F.col(count_name).cast("long").alias(count_name), total_name)
+    )
+
+
+def region_skill_share(jobs: DataFrame) -> DataFrame:
+    """Per (region, skill): postings with the skill, all postings of the region, and their ratio."""
+    shares = _share_of_group(jobs, "region", "region_postings", "postings")
+    return shares.select(
+        "region", "skill", "postings", "region_postings",
+        (F.col("postings") / F.col("region_postings")).cast("double").alias("share"),
     )
 
 
 def skill_trend_by_collection(jobs_with_date: DataFrame) -> DataFrame:
     """Per (collected_date, skill): postings with the skill and all postings of that run."""
-    run_rows = jobs_with_date.groupBy("collected_date").agg(F.count(F.lit(1)).alias("run_postings"))
-    per_skill = (
-        jobs_with_date.select("collected_date", F.explode_outer("skills").alias("skill"))
-        .where(F.col("skill").isNotNull())
-        .groupBy("collected_date", "skill")
-        .count()
-    )
-    return per_skill.join(run_rows, "collected_date").select(
+    return _share_of_group(jobs_with_date, "collected_date", "run_postings", "count").select(
         "collected_date", "skill", "count", "run_postings"
-    ).orderBy("collected_date", "skill")
+    )

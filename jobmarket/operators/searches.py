@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmarket.operators.dedup import first_hits
+from jobmarket.operators.dedup import ARRIVAL_ORDER
 
 
 def term_yield(hits: DataFrame) -> DataFrame:
-    """Per (run, term) with accepted hits: hits, distinct job ids (NULLs as one), ids kept after first-hit dedup."""
-    found = hits.groupBy("run_id", "term_rank").agg(
+    """Per (run, term) with accepted hits: hits, distinct job ids (NULLs as one), ids kept after first-hit dedup.
+
+    One pass over the hits: each hit is flagged when it is the first of its
+    (run, job id) in arrival order, then one aggregate per (run, term) counts.
+    """
+    w = Window.partitionBy("run_id", "job_id").orderBy(*ARRIVAL_ORDER)
+    flagged = hits.withColumn("_first", F.row_number().over(w) == 1)
+    return flagged.groupBy("run_id", "term_rank").agg(
         F.min("search_term").alias("search_term"),
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct(F.struct("job_id")).alias("distinct_jobs"),
-    )
-    won = first_hits(hits).groupBy("run_id", "term_rank").agg(F.count(F.lit(1)).alias("won_jobs"))
-    return found.join(won, ["run_id", "term_rank"], "left").select(
-        "run_id", "term_rank", "search_term", "hits", "distinct_jobs",
-        F.coalesce("won_jobs", F.lit(0)).cast("long").alias("won_jobs"),
+        F.count_if("_first").alias("won_jobs"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.operators import counts as C
+from jobmarket.session import checkpoint_root
 
 SEGMENT_DIMENSIONS = ("region", "municipality", "search_term", "workplace_type", "years_experience")
 
@@ -87,26 +88,55 @@ def skill_demand_cube(jobs: DataFrame) -> DataFrame:
     return rows.groupBy(*SEGMENT_DIMENSIONS, "skill").count()
 
 
-def overview(jobs: DataFrame, job_skill_rows: DataFrame, k: int = 20) -> DataFrame:
-    """The overview page as one long table of (section, rank, label, detail, value)."""
-    summary = C.run_summary(jobs, job_skill_rows)
-    totals = summary.unpivot([], C.SUMMARY_COLUMNS, "label", "value").select(
-        F.lit("totals").alias("section"), F.lit(None).cast("int").alias("rank"), "label",
-        F.lit(None).cast("string").alias("detail"), F.col("value").cast("long").alias("value"),
-    )
+def overview(jobs: DataFrame, k: int = 20) -> DataFrame:
+    """The overview page as one long table of (section, rank, label, detail, value).
 
-    def section(df: DataFrame, name: str, label: Column, rank: Column, detail: Column) -> DataFrame:
+    Every section comes from one grouping-sets aggregate over the jobs rows
+    (workplace type, years, skill, place, employer), so the features are
+    computed and shuffled once.  The aggregate, one row per distinct value of
+    each dimension, is checkpointed (written to the session's checkpoint
+    folder) so that all sections read it instead of recomputing it.
+    """
+    dims = ["workplace_type", "years_experience", "region", "municipality", "employer"]
+    rows = C.job_skill_rows(jobs, *dims)
+    sets = rows.groupingSets(
+        [["workplace_type"], ["years_experience"], ["skill"], ["region", "municipality"], ["employer"]],
+        *dims, "skill",
+    ).agg(
+        F.count_if("first").alias("jobs"),
+        F.count("skill").alias("links"),
+        *[F.grouping(c).alias(f"_g_{c}") for c in ["workplace_type", "years_experience", "skill", "region", "employer"]],
+    )
+    checkpoint_root(jobs.sparkSession)
+    sets = sets.checkpoint(eager=True)
+
+    def grouped(c: str) -> Column:
+        return F.col(f"_g_{c}") == 0
+
+    is_skill = grouped("skill") & F.col("skill").isNotNull()
+    totals = sets.agg(
+        F.coalesce(F.sum(F.when(grouped("workplace_type"), F.col("jobs"))), F.lit(0)).alias("total_jobs"),
+        F.coalesce(F.sum(F.when(grouped("skill"), F.col("links"))), F.lit(0)).alias("total_job_skill_rows"),
+        F.count_if(is_skill).alias("total_unique_skills"),
+        F.count_if(grouped("region")).alias("total_locations"),
+        F.count_if(grouped("employer")).alias("total_employers"),
+    ).unpivot([], C.SUMMARY_COLUMNS, "label", "value")
+
+    def section(df: DataFrame, name: str, label: Column, rank: Column, detail: Column, value: Column) -> DataFrame:
         return df.select(
             F.lit(name).alias("section"), rank.cast("int").alias("rank"), label.cast("string").alias("label"),
-            detail.cast("string").alias("detail"), F.col("count").cast("long").alias("value"),
+            detail.cast("string").alias("detail"), value.cast("long").alias("value"),
         )
 
     none = F.lit(None)
-    workplace = section(jobs.groupBy("workplace_type").count(), "workplace", F.col("workplace_type"), none, none)
-    years = section(jobs.groupBy("years_experience").count(), "years", F.col("years_experience"), none, none)
-    skills = section(C.top_skills(C.skill_counts(job_skill_rows), k), "skills", F.col("skill"), F.col("rank"), none)
-    places = section(
-        C.top_locations(jobs.groupBy("region", "municipality").count(), k),
-        "locations", F.col("municipality"), F.col("rank"), F.col("region"),
+    skill_counts = sets.where(is_skill).select("skill", F.col("links").alias("count"))
+    place_counts = sets.where(grouped("region")).select("region", "municipality", F.col("jobs").alias("count"))
+    return (
+        section(totals, "totals", F.col("label"), none, none, F.col("value"))
+        .unionByName(section(sets.where(grouped("workplace_type")), "workplace", F.col("workplace_type"), none, none, F.col("jobs")))
+        .unionByName(section(sets.where(grouped("years_experience")), "years", F.col("years_experience"), none, none, F.col("jobs")))
+        .unionByName(section(C.top_skills(skill_counts, k), "skills", F.col("skill"), F.col("rank"), none, F.col("count")))
+        .unionByName(
+            section(C.top_locations(place_counts, k), "locations", F.col("municipality"), F.col("rank"), F.col("region"), F.col("count"))
+        )
     )
-    return totals.unionByName(workplace).unionByName(years).unionByName(skills).unionByName(places)

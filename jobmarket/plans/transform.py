@@ -58,7 +58,7 @@ def derive_tables(jobs: DataFrame) -> dict[str, DataFrame]:
         "employer_counts": C.employer_counts(jobs),
         "experience_counts": C.experience_counts(jobs),
         "years_experience_counts": C.years_experience_counts(jobs),
-        "run_summary": C.run_summary(jobs, links),
+        "run_summary": C.run_summary(jobs),
     }
 
 
@@ -90,7 +90,7 @@ def transform_postings(raw: DataFrame, root: str, dictionary=SKILL_DICTIONARY, e
         order = table_order(name)
         (df if order is None else df.orderBy(*order)).write.mode("overwrite").parquet(processed_path(root, name))
     tables = {name: spark.read.parquet(processed_path(root, name)) for name in PROCESSED_TABLES}
-    tables["run_summary"] = C.run_summary(tables["jobs"], tables["job_skills"])
+    tables["run_summary"] = C.run_summary(tables["jobs"])
     if exports:
         write_exports(tables, root)
     return tables

@@ -111,7 +111,7 @@ def workplace_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     jobs = _jobs(spark, root)
-    return C.run_summary(jobs, link_rows(jobs))
+    return C.run_summary(jobs)
 
 
 def total_jobs(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +150,7 @@ def skill_trend_by_collection(spark: SparkSession, root: str) -> DataFrame:
 
 def overview(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     jobs = _jobs(spark, root)
-    return G.overview(jobs, link_rows(jobs), k)
+    return G.overview(jobs, k)
 
 
 # --- segments -----------------------------------------------------------------------
@@ -220,7 +220,7 @@ def employer_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_run_summary(spark: SparkSession, root: str) -> DataFrame:
     jobs = _jobs(spark, root)
-    return A.approx_run_summary(jobs, link_rows(jobs))
+    return A.approx_run_summary(jobs)
 
 
 def approx_employers_by_region(spark: SparkSession, root: str) -> DataFrame:

@@ -95,7 +95,7 @@ def test_hand_built_run_end_to_end(spark):
         ("hybrid", 1), ("not_specified", 2), ("remote", 1), ("unknown", 1)]
     assert {r.employer: r["count"] for r in C.employer_counts(jobs).collect()} == {"Alfa": 2, "Beta": 2, None: 1}
     assert {r.years_experience: r["count"] for r in C.years_experience_counts(jobs).collect()} == {None: 3, 3: 1, 10: 1}
-    summary = C.run_summary(jobs, links).first().asDict()
+    summary = C.run_summary(jobs).first().asDict()
     assert summary == {"total_jobs": 5, "total_job_skill_rows": 7, "total_unique_skills": 4,
                        "total_locations": 4, "total_employers": 3}
     assert sorted(r.job_id for r in Qc.missing_location(jobs).collect()) == ["3", "4"]
@@ -109,7 +109,7 @@ def test_hand_built_run_end_to_end(spark):
 def test_empty_input_gives_zero_summary(spark):
     raw = spark.createDataFrame([], RAW_SCHEMA)
     jobs = jobs_table(raw)
-    assert C.run_summary(jobs, job_skills(jobs)).first().asDict() == dict.fromkeys(C.SUMMARY_COLUMNS, 0)
+    assert C.run_summary(jobs).first().asDict() == dict.fromkeys(C.SUMMARY_COLUMNS, 0)
     assert C.skill_counts(job_skills(jobs)).count() == 0
     pages = spark.createDataFrame([], PAGES_SCHEMA)
     runs = spark.createDataFrame([], RUNS_SCHEMA)
