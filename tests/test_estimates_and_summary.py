@@ -136,3 +136,12 @@ def test_segments_obey_their_laws(spark):
     cube = G.skill_demand_cube(jobs)
     by_cube = cube.where(G.allowed("region", regions) & G.allowed("workplace_type", ["remote", None])).groupBy("skill").agg(F.sum("count").alias("count"))
     assert sorted(map(tuple, by_cube.collect())) == sorted(map(tuple, G.segment_skills(narrower).collect()))
+
+
+def test_estimates_on_empty_input(spark):
+    from jobmarket.operators import approx as A
+
+    jobs = jobs_table(spark.createDataFrame([], RAW_SCHEMA))
+    row = A.approx_run_summary(jobs).first().asDict()
+    assert row == {"total_jobs": 0, "total_job_skill_rows": 0, "unique_skills_est": 0.0, "locations_est": 0.0, "employers_est": 0.0}
+    assert A.approx_employers_by_region(jobs).count() == 0
