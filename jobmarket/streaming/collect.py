@@ -4,12 +4,17 @@ Which pages of a term are accepted can change when a late page lands (a late
 page at a lower offset can stop a term earlier or fill a gap), so rows derived
 from a run cannot simply be appended.  Each micro-batch therefore:
 
-1. stores its pages in a landed-pages table, under a folder named by the batch
-   id (a replayed batch overwrites its own folder, so nothing is counted twice);
+1. stores its pages in a landed-pages table partitioned by run and batch id (a
+   replayed batch overwrites its own partitions, so nothing is counted twice);
 2. takes the runs the batch touched and recomputes, from every landed page of
-   those runs, their raw-zone rows, replacing those runs' partitions;
+   those runs (reading only their partitions), their raw-zone rows, replacing
+   those runs' partitions;
 3. recomputes those runs' per-skill counts the same way.
 
+The work per micro-batch is bounded by the runs it touches, not by everything
+landed so far.  A run whose pages straggle in over days is recomputed each time
+one lands, which is what makes the late page decide where its term stops.
+
 The stream's checkpoint records which batches are done, so a restart resumes
 with the next batch.  Once every page has landed, the raw zone equals the batch
 collector's output whatever the arrival order, and the skill counts equal the
@@ -47,22 +52,18 @@ def process_batch(batch: DataFrame, batch_id: int, runs: DataFrame, out: str) ->
     """Land one micro-batch of pages and refresh every run it touched."""
     spark = batch.sparkSession
     p = _paths(out)
-    (
-        batch.select(*PAGES_SCHEMA.fieldNames())
-        .withColumn("batch", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(p["landed"])
-    )
-    landed = spark.read.schema(LANDED_SCHEMA).parquet(p["landed"]).drop("batch")
-    touched = spark.read.schema(LANDED_SCHEMA).parquet(p["landed"]).where(
-        F.col("batch") == batch_id
-    ).select("run_id").distinct()
-    run_pages = landed.join(touched, "run_id", "left_semi")
+    landed_now = batch.select(*PAGES_SCHEMA.fieldNames()).withColumn("batch", F.lit(batch_id).cast("long"))
+    # The run ids of one micro-batch are few (bounded by the batch, not the table);
+    # as literals they prune the run-partitioned stores to the touched runs.
+    touched = [r.run_id for r in landed_now.select("run_id").distinct().collect()]
+    if not touched:
+        return
+    overwrite_partitions(landed_now, p["landed"], ["run_id", "batch"])
+    in_touched = F.col("run_id").isin(touched)
+    run_pages = spark.read.schema(LANDED_SCHEMA).parquet(p["landed"]).where(in_touched).drop("batch")
     overwrite_partitions(collected_postings(run_pages, runs), p["raw_zone"], ["run_id"])
 
-    rows = spark.read.schema(RAW_ZONE_SCHEMA).parquet(p["raw_zone"]).join(touched, "run_id", "left_semi")
+    rows = spark.read.schema(RAW_ZONE_SCHEMA).parquet(p["raw_zone"]).where(in_touched)
     per_run = (
         rows.select("run_id", F.explode_outer(tag_skills("description")).alias("skill"))
         .where(F.col("skill").isNotNull())
