@@ -183,3 +183,21 @@ def skill_trend_by_collection(jobs_with_date: DataFrame) -> DataFrame:
     return _share_of_group(jobs_with_date, "collected_date", "run_postings", "count").select(
         "collected_date", "skill", "count", "run_postings"
     )
+
+
+def vacancies_by_region(raw: DataFrame) -> DataFrame:
+    """Per region: postings, postings stating a vacancy count, and the vacancies they state.
+
+    Postings are raw rows (a posting counted once per run that saw it); a NULL
+    region is a group of its own and an empty region counts as NULL.
+    """
+    region = F.nullif(F.col("region"), F.lit("")).alias("region")
+    return (
+        raw.groupBy(region)
+        .agg(
+            F.count(F.lit(1)).alias("postings"),
+            F.count("number_of_vacancies").alias("stating_postings"),
+            F.coalesce(F.sum("number_of_vacancies"), F.lit(0)).cast("long").alias("vacancies"),
+        )
+        .orderBy(F.col("vacancies").desc(), F.col("region").asc_nulls_first())
+    )

@@ -94,3 +94,22 @@ def employer_name_variants(jobs: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("employer")).alias("spellings"), F.count(F.lit(1)).alias("postings"))
         .where(F.size("spellings") >= 2)
     )
+
+
+DEADLINE_COLUMNS = ["job_id", "collected_date", "employer", "publication_date", "application_deadline", "days_before"]
+
+
+def deadline_before_publication(raw: DataFrame) -> DataFrame:
+    """Quality check: raw rows whose application deadline lies before their publication date.
+
+    ``days_before`` is the whole number of days the deadline precedes publication
+    (0 when it is earlier on the same day).  Rows missing either date are not flagged.
+    """
+    return raw.where(F.col("application_deadline") < F.col("publication_date")).select(
+        F.nullif(F.col("job_id"), F.lit("")).alias("job_id"),
+        "collected_date",
+        F.nullif(F.col("employer"), F.lit("")).alias("employer"),
+        "publication_date",
+        "application_deadline",
+        F.datediff(F.to_date("publication_date"), F.to_date("application_deadline")).alias("days_before"),
+    )

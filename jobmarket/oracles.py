@@ -106,6 +106,8 @@ _ON_RAW = [
     "merge_current_jobs",
     "run_ledger_check",
     "quarantine_bad_pages",
+    "deadline_before_publication",
+    "vacancies_by_region",
 ]
 
 _ON_PAGES = [

@@ -357,3 +357,14 @@ def publish_outputs(spark: SparkSession, root: str) -> DataFrame:
 def end_to_end_run(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "run")
     return run_pipeline(T.search_pages(spark, root), T.collection_runs(spark, root), f"{out}/published", f"{out}/work")
+
+
+# --- further reports over the raw zone ---------------------------------------------------
+
+
+def deadline_before_publication(spark: SparkSession, root: str) -> DataFrame:
+    return Q.deadline_before_publication(T.raw_jobs(spark, root))
+
+
+def vacancies_by_region(spark: SparkSession, root: str) -> DataFrame:
+    return C.vacancies_by_region(T.raw_jobs(spark, root))
