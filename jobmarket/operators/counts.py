@@ -61,9 +61,14 @@ def workplace_by_region(jobs: DataFrame) -> DataFrame:
     return count_by(jobs, ["region", "workplace_type"])
 
 
+def order_by_key(counts: DataFrame, key: str) -> DataFrame:
+    """Order a count table by its key ascending, NULL first."""
+    return counts.orderBy(_asc(key))
+
+
 def years_experience_counts(jobs: DataFrame) -> DataFrame:
     """Rows per stated number of years, ordered by years ascending with NULL first."""
-    return jobs.groupBy("years_experience").count().orderBy(_asc("years_experience"))
+    return order_by_key(jobs.groupBy("years_experience").count(), "years_experience")
 
 
 def job_skill_rows(jobs: DataFrame, *keep: str) -> DataFrame:
@@ -93,6 +98,9 @@ def run_summary(jobs: DataFrame) -> DataFrame:
     ).select(*[F.col(c).cast("long").alias(c) for c in SUMMARY_COLUMNS])
 
 
+pipeline_summary = run_summary
+
+
 def total_jobs(jobs: DataFrame) -> DataFrame:
     return jobs.agg(F.count(F.lit(1)).alias("total_jobs"))
 

@@ -24,6 +24,11 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+def stamp_collected(df: DataFrame, at) -> DataFrame:
+    """Give every row one collection time (a ``datetime``, kept to the second, without time zone)."""
+    return df.withColumn("collected_date", F.lit(at.replace(microsecond=0)).cast("timestamp_ntz"))
+
+
 def completed_runs(runs: DataFrame) -> DataFrame:
     return runs.where(F.col("status") == "completed").select("run_id", "collected_at")
 

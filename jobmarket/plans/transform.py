@@ -79,6 +79,16 @@ def write_exports(tables: dict[str, DataFrame], root: str, single_file: bool = T
         export_csv(df, export_path(root, name), single_file=single_file, order=table_order(name))
 
 
+def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write the eight processed Parquet datasets (replacing the last run) and return them read back."""
+    spark = tables["jobs"].sparkSession
+    for name in PROCESSED_TABLES:
+        order = table_order(name)
+        df = tables[name] if order is None else tables[name].orderBy(*order)
+        df.write.mode("overwrite").parquet(processed_path(root, name))
+    return {name: spark.read.parquet(processed_path(root, name)) for name in PROCESSED_TABLES}
+
+
 def transform_postings(raw: DataFrame, root: str, dictionary=SKILL_DICTIONARY, exports: bool = True) -> dict[str, DataFrame]:
     """Run the whole transform into ``root`` and return every table, read back from storage."""
     spark = raw.sparkSession

@@ -67,7 +67,7 @@ def page_outline(pages: DataFrame) -> DataFrame:
     )
 
 
-def _one_page_per_offset(outline: DataFrame) -> DataFrame:
+def _one_page_per_offset(outline: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One page per (run, term, offset): the earliest fetched, then the lowest page_id.
 
     Exact copies of a page row collapse here too.  Offsets that the paging rules
@@ -75,7 +75,7 @@ def _one_page_per_offset(outline: DataFrame) -> DataFrame:
     """
     facts = ["page_id", "search_term", "status", "is_object", "hits", "total", "good"]
     return (
-        outline.where((F.col("page_offset") >= 0) & (F.col("page_offset") % PAGE_SIZE == 0))
+        outline.where((F.col("page_offset") >= 0) & (F.col("page_offset") % page_size == 0))
         .groupBy(*PAGE_KEYS)
         .agg(F.min(F.struct("fetched_at", *facts)).alias("p"))
         .select(*PAGE_KEYS, *[F.col(f"p.{c}").alias(c) for c in ["fetched_at", *facts]])
@@ -90,15 +90,15 @@ def _reason_bad() -> F.Column:
     )
 
 
-def page_barriers(pages: DataFrame) -> DataFrame:
+def page_barriers(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Candidate pages of each term with the term's first stop.
 
     Returns one row per (run, term, offset) with the page facts plus
     ``stop_offset`` (the first offset not accepted) and ``stop_reason`` of its term.
     """
-    page = _one_page_per_offset(page_outline(pages))
+    page = _one_page_per_offset(page_outline(pages), page_size)
     successor = page.select(
-        "run_id", "term_rank", (F.col("page_offset") - PAGE_SIZE).alias("page_offset"),
+        "run_id", "term_rank", (F.col("page_offset") - page_size).alias("page_offset"),
         F.lit(True).alias("has_next"),
     )
     o = F.col("page_offset")
@@ -106,12 +106,12 @@ def page_barriers(pages: DataFrame) -> DataFrame:
         F.array(
             F.when(~F.col("good"), F.struct(o.alias("at"), F.lit(1).alias("prio"), _reason_bad().alias("why"))),
             F.when(
-                F.col("good") & (o + PAGE_SIZE >= F.coalesce(F.col("total"), F.lit(0))),
-                F.struct((o + PAGE_SIZE).alias("at"), F.lit(0).alias("prio"), F.lit("total").alias("why")),
+                F.col("good") & (o + page_size >= F.coalesce(F.col("total"), F.lit(0))),
+                F.struct((o + page_size).alias("at"), F.lit(0).alias("prio"), F.lit("total").alias("why")),
             ),
             F.when(
                 F.col("has_next").isNull(),
-                F.struct((o + PAGE_SIZE).alias("at"), F.lit(2).alias("prio"), F.lit("gap").alias("why")),
+                F.struct((o + page_size).alias("at"), F.lit(2).alias("prio"), F.lit("gap").alias("why")),
             ),
         )
     )
@@ -127,10 +127,10 @@ def page_barriers(pages: DataFrame) -> DataFrame:
     return with_barrier.drop("has_next", "barrier").join(first, TERM_KEYS)
 
 
-def accepted_pages(pages: DataFrame) -> DataFrame:
+def accepted_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Pages the paging rules accept: one row per (run_id, term_rank, page_offset)."""
     return (
-        page_barriers(pages)
+        page_barriers(pages, page_size)
         .where(F.col("good") & (F.col("page_offset") < F.col("stop_offset")))
         .select(
             "run_id", "term_rank", "search_term", "page_offset", "page_id",
@@ -139,9 +139,9 @@ def accepted_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def paging_report(pages: DataFrame) -> DataFrame:
+def paging_report(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per (run, term) with any landed page: pages landed and accepted, hits, why paging stopped."""
-    barriers = page_barriers(pages)
+    barriers = page_barriers(pages, page_size)
     landed = pages.groupBy(*TERM_KEYS).agg(
         F.min("search_term").alias("search_term"),
         F.count_distinct("page_offset").alias("pages_landed"),
@@ -191,14 +191,19 @@ def _timestamp(c: F.Column) -> F.Column:
     )
 
 
-def flatten_hits(pages_with_body: DataFrame) -> DataFrame:
-    """One row per hit: page keys, ``pos`` in the hits array and the 13 flattened fields."""
-    parsed = pages_with_body.select(
+def unnest_hits(pages_with_body: DataFrame) -> DataFrame:
+    """One row per hit of each page: page keys, ``pos`` (0-based place in the hits array) and the parsed ``hit``."""
+    return pages_with_body.select(
         "run_id", "term_rank", "page_offset", "search_term",
         F.posexplode(F.from_json("body", BODY_SCHEMA).getField("hits")).alias("pos", "hit"),
     )
+
+
+def flatten_hits(hits: DataFrame) -> DataFrame:
+    """The 13 posting fields of each unnested hit.  An absent key or a JSON null on the
+    path gives NULL; empty text gives NULL; other text is kept exactly."""
     h = F.col("hit")
-    return parsed.select(
+    return hits.select(
         "run_id",
         "term_rank",
         "page_offset",
@@ -220,6 +225,19 @@ def flatten_hits(pages_with_body: DataFrame) -> DataFrame:
     )
 
 
+def tag_search_term(hits: DataFrame, term: str, rank: int) -> DataFrame:
+    """Label rows with the search term that found them and its rank (for hits landed without them)."""
+    return hits.withColumns({"search_term": F.lit(term), "term_rank": F.lit(rank).cast("int")})
+
+
+def union_searches(frames_by_term: list[DataFrame]) -> DataFrame:
+    """UNION ALL of per-term hit frames, in term order; each frame must carry ``term_rank``."""
+    out = frames_by_term[0]
+    for frame in frames_by_term[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def accepted_bodies(pages: DataFrame, accepted: DataFrame) -> DataFrame:
     """The landed rows of accepted pages, one per page (copies of a page row collapse)."""
     return (
@@ -228,7 +246,7 @@ def accepted_bodies(pages: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def flatten_postings(pages: DataFrame) -> DataFrame:
+def flatten_postings(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One flat posting row per hit of every accepted page, in arrival-order keys."""
-    acc = accepted_pages(pages)
-    return flatten_hits(accepted_bodies(pages, acc))
+    acc = accepted_pages(pages, page_size)
+    return flatten_hits(unnest_hits(accepted_bodies(pages, acc)))
