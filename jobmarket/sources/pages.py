@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.schemas import BODY_OUTLINE_SCHEMA, BODY_SCHEMA
-from jobmarket.session import spread
+from jobmarket.session import checkpoint_root, spread
 
 PAGE_SIZE = 100
 TERM_KEYS = ["run_id", "term_rank"]
@@ -95,8 +95,13 @@ def page_barriers(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
     Returns one row per (run, term, offset) with the page facts plus
     ``stop_offset`` (the first offset not accepted) and ``stop_reason`` of its term.
+
+    The per-page outline is read from the bodies once and checkpointed: it is a
+    few numbers per page, while the bodies are the bulk of the input, and the
+    self-join and aggregates below all read it.
     """
-    page = _one_page_per_offset(page_outline(pages), page_size)
+    checkpoint_root(pages.sparkSession)
+    page = _one_page_per_offset(page_outline(pages), page_size).checkpoint(eager=True)
     successor = page.select(
         "run_id", "term_rank", (F.col("page_offset") - page_size).alias("page_offset"),
         F.lit(True).alias("has_next"),
@@ -170,11 +175,9 @@ def quarantine_bad_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame
     cols = ["page_id", "run_id", "term_rank", "page_offset", "status", "fetched_at"]
     if keep_body:
         cols.append("body")
-    return (
-        pages.select(*cols, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .dropDuplicates(["page_id"])
-    )
+    # Rows with the same page_id are exact copies, so distinct rows are distinct pages;
+    # a hash aggregate on the rows avoids sorting bodies.
+    return pages.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
 def _text(c: F.Column) -> F.Column:
@@ -240,10 +243,10 @@ def union_searches(frames_by_term: list[DataFrame]) -> DataFrame:
 
 def accepted_bodies(pages: DataFrame, accepted: DataFrame) -> DataFrame:
     """The landed rows of accepted pages, one per page (copies of a page row collapse)."""
-    return (
-        pages.join(accepted.select("page_id"), "page_id", "left_semi")
-        .dropDuplicates(["page_id"])
-    )
+    cols = ["page_id", "run_id", "term_rank", "search_term", "page_offset", "body"]
+    # Rows with the same page_id are exact copies: a hash aggregate on whole rows
+    # collapses them without sorting the bodies.
+    return pages.join(accepted.select("page_id"), "page_id", "left_semi").select(*cols).distinct()
 
 
 def flatten_postings(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
