@@ -20,6 +20,7 @@ from jobmarket.plans.transform import (
     processed_path,
     table_order,
 )
+from jobmarket.plans.storage import run_all
 from jobmarket.schemas import RAW_SCHEMA
 from jobmarket.sources.csv import export_csv, read_csv, scan_raw, write_raw
 
@@ -35,12 +36,18 @@ def publish(raw: DataFrame, tables: dict[str, DataFrame], root: str) -> DataFram
         raise ValueError(f"cannot publish, datasets missing: {['raw_jobs'] if raw is None else []}{missing}")
     spark = raw.sparkSession
 
-    write_raw(raw, raw_path(root))
-    for name in PROCESSED_TABLES:
-        tables[name].write.mode("overwrite").parquet(processed_path(root, name))
-    for name in EXPORT_TABLES:
+    def parquet(name: str):
+        return lambda: tables[name].write.mode("overwrite").parquet(processed_path(root, name))
+
+    def export(name: str):
         df = tables[name].drop("skills") if name == "jobs" else tables[name]
-        export_csv(df, export_path(root, name), order=table_order(name))
+        return lambda: export_csv(df, export_path(root, name), order=table_order(name))
+
+    run_all(
+        [lambda: write_raw(raw, raw_path(root))]
+        + [parquet(n) for n in PROCESSED_TABLES]
+        + [export(n) for n in EXPORT_TABLES]
+    )
 
     def counted(zone: str, name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(

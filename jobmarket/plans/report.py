@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from jobmarket.operators import counts as C
 from jobmarket.operators import quality as Q
 from jobmarket.operators.jobs import job_skills
+from jobmarket.plans.storage import run_all
 
 
 def quality_report_tables(jobs: DataFrame, k: int = 20) -> dict[str, DataFrame]:
@@ -32,6 +33,9 @@ def quality_report_tables(jobs: DataFrame, k: int = 20) -> dict[str, DataFrame]:
 def write_quality_report(jobs: DataFrame, root: str, k: int = 20) -> DataFrame:
     """Write every report table under ``root/<name>.parquet``; returns the check sizes read back."""
     spark = jobs.sparkSession
-    for name, df in quality_report_tables(jobs, k).items():
-        df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+    def writer(name: str, df: DataFrame):
+        return lambda: df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+    run_all(writer(name, df) for name, df in quality_report_tables(jobs, k).items())
     return spark.read.parquet(f"{root.rstrip('/')}/checks.parquet")

@@ -36,3 +36,28 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def run_all(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions (zero-argument callables) as concurrent jobs.
+
+    Spark schedules jobs submitted from several threads side by side, so many
+    small writes overlap their fixed per-job cost.  The first failure is raised
+    after every task has finished, so no write is left running unobserved.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if not tasks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        results, error = [], None
+        for f in futures:
+            try:
+                results.append(f.result())
+            except Exception as exc:
+                error = error or exc
+    if error is not None:
+        raise error
+    return results

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobmarket.functions.rules import SKILL_DICTIONARY
 from jobmarket.operators import counts as C
 from jobmarket.operators.jobs import job_skills, jobs_table
+from jobmarket.plans.storage import run_all
 from jobmarket.sources.csv import export_csv
 
 PROCESSED_TABLES = (
@@ -72,33 +73,37 @@ def export_path(root: str, name: str) -> str:
 
 def write_exports(tables: dict[str, DataFrame], root: str, single_file: bool = True) -> None:
     """Write the nine CSV exports: the processed tables (jobs without skills) and the summary."""
-    for name in EXPORT_TABLES:
-        df = tables[name]
-        if name == "jobs":
-            df = df.drop("skills")
-        export_csv(df, export_path(root, name), single_file=single_file, order=table_order(name))
+
+    def export(name: str):
+        df = tables[name].drop("skills") if name == "jobs" else tables[name]
+        return lambda: export_csv(df, export_path(root, name), single_file=single_file, order=table_order(name))
+
+    run_all(export(name) for name in EXPORT_TABLES)
 
 
 def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write the eight processed Parquet datasets (replacing the last run) and return them read back."""
     spark = tables["jobs"].sparkSession
-    for name in PROCESSED_TABLES:
-        order = table_order(name)
-        df = tables[name] if order is None else tables[name].orderBy(*order)
-        df.write.mode("overwrite").parquet(processed_path(root, name))
+    run_all(_parquet_writer(tables[name], processed_path(root, name), table_order(name)) for name in PROCESSED_TABLES)
     return {name: spark.read.parquet(processed_path(root, name)) for name in PROCESSED_TABLES}
 
 
+def _parquet_writer(df: DataFrame, path: str, order):
+    out = df if order is None else df.orderBy(*order)
+    return lambda: out.write.mode("overwrite").parquet(path)
+
+
 def transform_postings(raw: DataFrame, root: str, dictionary=SKILL_DICTIONARY, exports: bool = True) -> dict[str, DataFrame]:
     """Run the whole transform into ``root`` and return every table, read back from storage."""
     spark = raw.sparkSession
     jobs_path = processed_path(root, "jobs")
     jobs_table(raw, dictionary).write.mode("overwrite").parquet(jobs_path)
     stored = derive_tables(spark.read.parquet(jobs_path))
-    rest = {n: stored[n] for n in PROCESSED_TABLES if n != "jobs"}
-    for name, df in rest.items():
-        order = table_order(name)
-        (df if order is None else df.orderBy(*order)).write.mode("overwrite").parquet(processed_path(root, name))
+    run_all(
+        _parquet_writer(stored[name], processed_path(root, name), table_order(name))
+        for name in PROCESSED_TABLES
+        if name != "jobs"
+    )
     tables = {name: spark.read.parquet(processed_path(root, name)) for name in PROCESSED_TABLES}
     tables["run_summary"] = C.run_summary(tables["jobs"])
     if exports:

@@ -54,7 +54,7 @@ def test_single_file_export_replaces_and_reads_back(spark):
     path = os.path.join(folder, "exports", "jobs.csv")
     for _ in range(2):
         export_csv(jobs, path)
-    assert _visible(os.path.dirname(path)) == ["jobs.csv"]
+    assert sorted(os.listdir(os.path.dirname(path))) == ["jobs.csv"]
     back = read_csv(spark, path, JOBS_EXPORT_SCHEMA)
     assert as_multiset(back.collect()) == as_multiset(jobs.collect())
 
