@@ -1,7 +1,7 @@
 """Views across collection runs: run profiles, new and gone postings, lifetimes and changes.
 
 A run is identified by its ``collected_date``.  Job ids are exact text; the empty
-string counts as NULL, and NULL ids take part only where a contract counts them.
+string counts as NULL, and NULL ids take part only where a report counts them.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, stating what each query returns.
+"""DuckDB SQL stating what each query returns, used to test the Spark queries.
 
 The SQL files in ``jobmarket/sql`` are a second, independent formulation of the
 queries (RE2 regexes with spelled-out word edges, window-function paging walk,

@@ -14,6 +14,7 @@ from jobmarket.sources.csv import scan_raw, write_raw
 
 
 def test_stamp_and_label_and_union(spark):
+    # made up for the test: two tiny hit frames
     a = spark.createDataFrame([("1",), ("2",)], "job_id string")
     b = spark.createDataFrame([("2",)], "job_id string")
     tagged = [P.tag_search_term(a, "data engineer", 0), P.tag_search_term(b, "data analyst", 1)]
