@@ -91,7 +91,11 @@ def phrase_found(text: Column, words: Column, phrases) -> Column:
     others = [p for p in phrases if not is_one_word(p)]
     conds = []
     if singles:
-        conds.append(F.coalesce(F.arrays_overlap(words, F.array(*[F.lit(p) for p in singles])), F.lit(False)))
+        # The substring test is a necessary condition and short-circuits, so where the
+        # word set is an inlined expression (e.g. a filter pushed below the projection)
+        # the split only runs for rows that can match.
+        found = F.coalesce(F.arrays_overlap(words, F.array(*[F.lit(p) for p in singles])), F.lit(False))
+        conds.append(_any_contains(text, singles) & found)
     if others:
         conds.append(phrase_match(text, others))
     return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
@@ -225,7 +229,11 @@ def matched_number(first_match: Column, max_value: int = MAX_YEARS) -> Column:
     digits of any script and gives NULL instead of an error for huge values.
     """
     value = F.regexp_extract(F.substring(first_match, 4, 1 << 30), DIGITS, 1).try_cast("decimal(38,0)")
-    return F.when(value <= F.lit(max_value), value.cast("int"))
+    # Values 0..max_value looked up by position: a value over the cap (or too large for
+    # an int) falls outside the array and gives NULL.  The value is referenced once, so
+    # a filter on the result does not evaluate the rules twice.
+    allowed = F.array(*[F.lit(i) for i in range(max_value + 1)])
+    return F.try_element_at(allowed, F.try_add(value.try_cast("int"), F.lit(1)))
 
 
 def extract_number(text: Column | str, rules=YEAR_RULES, max_value: int = MAX_YEARS) -> Column:

@@ -47,6 +47,17 @@ def enrich(raw: DataFrame, dictionary=SKILL_DICTIONARY) -> DataFrame:
     )
 
 
+def with_skills(df: DataFrame, description: str = "description", dictionary=SKILL_DICTIONARY) -> DataFrame:
+    """``df`` plus a ``skills`` column tagged from ``description``.
+
+    The lowercased text and its word set are projected first, so the split runs
+    once per row however many labels the dictionary has.
+    """
+    vocabulary = [p for _, phrases in dictionary for p in phrases]
+    helpers = df.withColumn("_text", normalize_text(description)).withColumn("_words", words_of("_text", vocabulary))
+    return helpers.withColumn("skills", tag_keywords("_text", dictionary, words=F.col("_words"))).drop("_text", "_words")
+
+
 def jobs_table(raw: DataFrame, dictionary=SKILL_DICTIONARY, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per raw row (no deduplication) with the jobs columns, plus any ``extra`` raw columns."""
     return enrich(raw, dictionary).select(
@@ -77,3 +88,17 @@ def jobs_export(jobs: DataFrame) -> DataFrame:
 def feature_rows(raw: DataFrame, feature: str) -> DataFrame:
     """(job_id, collected_date, <feature>) for every raw row, repeats kept."""
     return enrich(raw).select("job_id", "collected_date", feature)
+
+
+def filter_computed(df: DataFrame, condition: F.Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluated on ``df``'s projected columns.
+
+    A plain filter on a column computed in the same plan is pushed below the
+    projection with the column's expression inlined, and a filter does not share
+    repeated subexpressions, so the lowercased text and the rules would run once
+    per reference.  As a generator (one row when the condition holds, none
+    otherwise) the condition reads the computed column and stays above the
+    projection.  Use ``where`` on stored tables, where pushdown reaches the scan.
+    """
+    keep = F.when(condition, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
+    return df.select("*", F.explode(keep).alias("_keep")).drop("_keep")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.functions.text import SPACE
+from jobmarket.operators.jobs import filter_computed
 from jobmarket.schemas import RAW_TEXT_COLUMNS
 
 MISSING_LOCATION_COLUMNS = [
@@ -27,12 +28,24 @@ def missing_location(jobs: DataFrame) -> DataFrame:
     return jobs.where(F.col("region").isNull() | F.col("municipality").isNull()).select(*MISSING_LOCATION_COLUMNS)
 
 
-def remote_or_hybrid(jobs: DataFrame) -> DataFrame:
-    return jobs.where(F.col("workplace_type").isin(*REMOTE_TYPES)).select(*REMOTE_OR_HYBRID_COLUMNS)
+def _keep(jobs: DataFrame, condition: F.Column, computed: bool) -> DataFrame:
+    return filter_computed(jobs, condition) if computed else jobs.where(condition)
 
 
-def high_experience(jobs: DataFrame, min_years: int = 10) -> DataFrame:
-    return jobs.where(F.col("years_experience") >= min_years).select(*HIGH_EXPERIENCE_COLUMNS)
+def remote_or_hybrid(jobs: DataFrame, computed: bool = False) -> DataFrame:
+    """Jobs whose description mentions remote or hybrid work.
+
+    ``computed=True`` when ``jobs`` derives its features in the same plan (see
+    ``filter_computed``); on a stored jobs table the filter reaches the scan.
+    """
+    cond = F.col("workplace_type").isin(*REMOTE_TYPES)
+    return _keep(jobs, cond, computed).select(*REMOTE_OR_HYBRID_COLUMNS)
+
+
+def high_experience(jobs: DataFrame, min_years: int = 10, computed: bool = False) -> DataFrame:
+    """Jobs asking for ``min_years`` or more; NULL years never qualify (``computed`` as above)."""
+    cond = F.col("years_experience") >= min_years
+    return _keep(jobs, cond, computed).select(*HIGH_EXPERIENCE_COLUMNS)
 
 
 def sample_rows(df: DataFrame, n: int) -> DataFrame:

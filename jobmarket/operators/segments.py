@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.operators import counts as C
+from jobmarket.operators.jobs import filter_computed
 from jobmarket.session import checkpoint_root
 
 SEGMENT_DIMENSIONS = ("region", "municipality", "search_term", "workplace_type", "years_experience")
@@ -37,8 +38,15 @@ def segment(
     search_term: Iterable | None = None,
     workplace_type: Iterable | None = None,
     years_experience: Iterable | None = None,
+    computed: bool = False,
 ) -> DataFrame:
-    """Jobs rows matching every given filter list exactly (no trimming or case folding)."""
+    """Jobs rows matching every given filter list exactly (no trimming or case folding).
+
+    Lists on raw columns (region, municipality, search term) are plain filters
+    that reach the scan.  Lists on derived columns (workplace type, years) are
+    applied with ``filter_computed`` when ``computed`` says the features are
+    derived in the same plan.
+    """
     filters = {
         "region": region,
         "municipality": municipality,
@@ -46,8 +54,12 @@ def segment(
         "workplace_type": workplace_type,
         "years_experience": years_experience,
     }
-    cond = reduce(lambda a, b: a & b, [allowed(c, v) for c, v in filters.items()])
-    return jobs.where(cond)
+    derived = ("workplace_type", "years_experience")
+    plain = reduce(lambda a, b: a & b, [allowed(c, v) for c, v in filters.items() if not (computed and c in derived)])
+    rows = jobs.where(plain)
+    if computed and any(filters[c] is not None for c in derived):
+        rows = filter_computed(rows, reduce(lambda a, b: a & b, [allowed(c, filters[c]) for c in derived]))
+    return rows
 
 
 def segment_skills(segment_rows: DataFrame) -> DataFrame:

@@ -157,19 +157,19 @@ def overview(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 
 def segment(spark: SparkSession, root: str, **filters) -> DataFrame:
-    return G.segment(_jobs(spark, root), **filters)
+    return G.segment(_jobs(spark, root), computed=True, **filters)
 
 
 def segment_skills(spark: SparkSession, root: str, **filters) -> DataFrame:
-    return G.segment_skills(G.segment(_jobs(spark, root), **filters))
+    return G.segment_skills(G.segment(_jobs(spark, root), computed=True, **filters))
 
 
 def segment_employers(spark: SparkSession, root: str, k: int = 20, **filters) -> DataFrame:
-    return G.segment_employers(G.segment(_jobs(spark, root), **filters), k)
+    return G.segment_employers(G.segment(_jobs(spark, root), computed=True, **filters), k)
 
 
 def segment_geography(spark: SparkSession, root: str, **filters) -> DataFrame:
-    return G.segment_geography(G.segment(_jobs(spark, root), **filters))
+    return G.segment_geography(G.segment(_jobs(spark, root), computed=True, **filters))
 
 
 def skill_demand_cube(spark: SparkSession, root: str) -> DataFrame:
@@ -184,11 +184,11 @@ def missing_location(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remote_or_hybrid(spark: SparkSession, root: str) -> DataFrame:
-    return Q.remote_or_hybrid(_jobs(spark, root))
+    return Q.remote_or_hybrid(_jobs(spark, root), computed=True)
 
 
 def high_experience(spark: SparkSession, root: str, min_years: int = 10) -> DataFrame:
-    return Q.high_experience(_jobs(spark, root), min_years)
+    return Q.high_experience(_jobs(spark, root), min_years, computed=True)
 
 
 def sample_missing_location(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
@@ -196,11 +196,11 @@ def sample_missing_location(spark: SparkSession, root: str, n: int = 20) -> Data
 
 
 def sample_remote_or_hybrid(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
-    return Q.sample_rows(Q.remote_or_hybrid(_jobs(spark, root)), n)
+    return Q.sample_rows(Q.remote_or_hybrid(_jobs(spark, root), computed=True), n)
 
 
 def sample_high_experience(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
-    return Q.sample_rows(Q.high_experience(_jobs(spark, root)), n)
+    return Q.sample_rows(Q.high_experience(_jobs(spark, root), computed=True), n)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

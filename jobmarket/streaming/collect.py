@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmarket.functions.text import tag_skills
+from jobmarket.operators.jobs import with_skills
 from jobmarket.plans.collect import RAW_ZONE_SCHEMA, collected_postings
 from jobmarket.plans.storage import overwrite_partitions, read_parquet_or_empty
 from jobmarket.schemas import PAGES_SCHEMA
@@ -65,7 +65,8 @@ def process_batch(batch: DataFrame, batch_id: int, runs: DataFrame, out: str) ->
 
     rows = spark.read.schema(RAW_ZONE_SCHEMA).parquet(p["raw_zone"]).where(in_touched)
     per_run = (
-        rows.select("run_id", F.explode_outer(tag_skills("description")).alias("skill"))
+        with_skills(rows.select("run_id", "description"))
+        .select("run_id", F.explode_outer("skills").alias("skill"))
         .where(F.col("skill").isNotNull())
         .groupBy("run_id", "skill")
         .count()

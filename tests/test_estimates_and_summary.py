@@ -128,6 +128,12 @@ def test_segments_obey_their_laws(spark):
     assert narrower.count() <= narrowed.count() <= total
     assert G.segment(jobs, region=[None]).count() == jobs.where("region IS NULL").count()
     assert G.segment(jobs, years_experience=[]).count() == 0
+    from tests.conftest import as_multiset
+
+    for computed in (True, False):
+        got = G.segment(jobs, region=regions, workplace_type=["remote", None], years_experience=[3, 5, None], computed=computed)
+        want = jobs.where(G.allowed("region", regions) & G.allowed("workplace_type", ["remote", None]) & G.allowed("years_experience", [3, 5, None]))
+        assert as_multiset(got.collect()) == as_multiset(want.collect())
     geo = {(r.level, r.region, r.municipality): r["count"] for r in G.segment_geography(narrower).collect()}
     assert geo[("all", None, None)] == narrower.count()
     assert sum(v for (lvl, _, _), v in geo.items() if lvl == "region") == narrower.count()

@@ -50,3 +50,10 @@ def test_spread_leaves_large_inputs_alone(spark):
     assert spread(many) is many
     few = spark.range(0, 1000, numPartitions=1)
     assert spread(few, min_partitions=4).rdd.getNumPartitions() == 4
+
+
+def test_filters_on_computed_features_stay_above_the_projection(spark):
+    for name in ["high_experience", "remote_or_hybrid"]:
+        plan = _plan(getattr(Q, name)(spark, data_dir("sf0.001")))
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert not any("lower(" in line for line in filters), name
