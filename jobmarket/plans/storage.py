@@ -13,6 +13,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created in the same run (never a caller's path)."""
     jvm = spark.sparkContext._jvm

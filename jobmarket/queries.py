@@ -25,6 +25,7 @@ from jobmarket.plans import collect as collect_plan
 from jobmarket.plans import incremental as incremental_plan
 from jobmarket.plans.pipeline import run_pipeline
 from jobmarket.plans.publish import publish
+from jobmarket.plans.storage import is_directory
 from jobmarket.plans.transform import export_path, transform_postings as transform_plan
 from jobmarket.schemas import JOBS_EXPORT_SCHEMA, RAW_COLUMNS
 from jobmarket.session import scratch_path
@@ -314,8 +315,13 @@ def collect_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _run_stream(spark: SparkSession, root: str) -> str:
+    """Stream the landed pages of ``root`` through the collector until all have been read."""
     out = scratch_path(spark, "stream-collect")
-    pages = stream.read_pages_stream(spark, root, glob="search_pages.parquet")
+    dataset = T.table_path(root, "search_pages")
+    if is_directory(spark, dataset):
+        pages = stream.read_pages_stream(spark, dataset)
+    else:
+        pages = stream.read_pages_stream(spark, root, glob="search_pages.parquet")
     query = stream.start_collector(pages, T.collection_runs(spark, root), out)
     query.awaitTermination()
     return out

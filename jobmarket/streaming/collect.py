@@ -85,13 +85,18 @@ def start_collector(pages_stream: DataFrame, runs: DataFrame, out: str, trigger:
     return writer.start()
 
 
-def read_pages_stream(spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Landed page files in ``folder`` as a stream, oldest files first, with the declared schema."""
-    reader = (
-        spark.readStream.schema(PAGES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-    )
+def read_pages_stream(
+    spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Landed page files in ``folder`` as a stream, oldest files first, with the declared schema.
+
+    ``files_per_batch`` bounds a micro-batch; by default a batch takes every file
+    that has landed since the last one.  Each micro-batch recomputes the runs it
+    touches, so batches that follow landing order (few runs each) are cheapest.
+    """
+    reader = spark.readStream.schema(PAGES_SCHEMA).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(folder)
