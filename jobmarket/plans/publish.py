@@ -21,7 +21,6 @@ from jobmarket.plans.transform import (
     table_order,
 )
 from jobmarket.plans.storage import run_all
-from jobmarket.schemas import RAW_SCHEMA
 from jobmarket.sources.csv import export_csv, read_csv, scan_raw, write_raw
 
 
@@ -61,5 +60,3 @@ def publish(raw: DataFrame, tables: dict[str, DataFrame], root: str) -> DataFram
         parts.append(counted("exports", name, read_csv(spark, export_path(root, name), schema)))
     return reduce(DataFrame.unionByName, parts)
 
-
-__all__ = ["publish", "raw_path", "RAW_SCHEMA"]

@@ -1,8 +1,6 @@
 """Text operators on hand-picked descriptions, one case per rule or trap."""
 
 import pytest
-from pyspark.sql import functions as F
-
 from jobmarket.functions.text import classify_workplace, extract_years, normalize_text, tag_skills, year_rule_decided
 
 SKILL_CASES = [
