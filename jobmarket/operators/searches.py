@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmarket.operators.dedup import ARRIVAL_ORDER
 
 
 def term_yield(hits: DataFrame) -> DataFrame:
     """Per (run, term) with accepted hits: hits, distinct job ids (NULLs as one), ids kept after first-hit dedup.
 
-    One pass over the hits: each hit is flagged when it is the first of its
-    (run, job id) in arrival order, then one aggregate per (run, term) counts.
+    One pass over the hits.  They are first aggregated per (run, term, job id),
+    keeping the count and the earliest (page offset, position); map-side partial
+    aggregation absorbs hot keys such as a run's NULL ids.  The first term of each
+    (run, job id) is then ranked over groups of at most one row per search term.
     """
-    w = Window.partitionBy("run_id", "job_id").orderBy(*ARRIVAL_ORDER)
-    flagged = hits.withColumn("_first", F.row_number().over(w) == 1)
-    return flagged.groupBy("run_id", "term_rank").agg(
+    per_job = hits.groupBy("run_id", "term_rank", "job_id").agg(
         F.min("search_term").alias("search_term"),
-        F.count(F.lit(1)).alias("hits"),
-        F.count_distinct(F.struct("job_id")).alias("distinct_jobs"),
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct("page_offset", "pos")).alias("at"),
+    )
+    w = Window.partitionBy("run_id", "job_id").orderBy("term_rank", "at")
+    ranked = per_job.withColumn("_first", F.row_number().over(w) == 1)
+    return ranked.groupBy("run_id", "term_rank").agg(
+        F.min("search_term").alias("search_term"),
+        F.sum("n").cast("long").alias("hits"),
+        F.count(F.lit(1)).alias("distinct_jobs"),
         F.count_if("_first").alias("won_jobs"),
     )
 

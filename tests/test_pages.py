@@ -133,3 +133,23 @@ def test_first_hits_ignore_partitioning(spark):
     one = as_multiset(first_hits(flat.repartition(1)).collect())
     many = as_multiset(first_hits(flat.repartition(13, "job_id")).collect())
     assert one == many
+
+
+def test_term_yield_with_null_ids_and_repeats(spark):
+    from jobmarket.operators.searches import term_yield
+
+    # made up for the test: hits of one run over three terms, with NULL ids and repeats
+    hits = [
+        (1, 0, 0, 0, "a", "1"), (1, 0, 0, 1, "a", None), (1, 0, 0, 2, "a", "1"), (1, 0, 100, 0, "a", None),
+        (1, 1, 0, 0, "b", None), (1, 1, 0, 1, "b", "2"), (1, 1, 0, 2, "b", "1"),
+        (1, 2, 0, 0, "c", "2"), (1, 2, 0, 1, "c", "3"), (2, 2, 0, 0, "c", None),
+    ]
+    df = spark.createDataFrame(hits, "run_id long, term_rank int, page_offset int, pos int, search_term string, job_id string")
+    got = {(r.run_id, r.term_rank): (r.hits, r.distinct_jobs, r.won_jobs) for r in term_yield(df).collect()}
+    rows = [dict(zip(["run_id", "term_rank", "page_offset", "pos", "search_term", "job_id"], h)) for h in hits]
+    won = brute.first_hits(rows)
+    want = {}
+    for key in {(r["run_id"], r["term_rank"]) for r in rows}:
+        mine = [r for r in rows if (r["run_id"], r["term_rank"]) == key]
+        want[key] = (len(mine), len({r["job_id"] for r in mine}), sum((w["run_id"], w["term_rank"]) == key for w in won))
+    assert got == want
