@@ -209,3 +209,20 @@ def vacancies_by_region(raw: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("vacancies").desc(), F.col("region").asc_nulls_first())
     )
+
+
+def skills_by_search_term(jobs: DataFrame) -> DataFrame:
+    """Postings per (search term, skill): which searches bring which skills.
+
+    A posting counts under the term stored with it (the term that found it first).
+    """
+    rows = jobs.select("search_term", F.explode_outer("skills").alias("skill")).where(F.col("skill").isNotNull())
+    return count_by(rows, ["search_term", "skill"])
+
+
+def employment_terms_counts(raw: DataFrame) -> DataFrame:
+    """Postings per (employment type, working hours) label pair; empty labels count as NULL."""
+    pairs = raw.select(
+        F.nullif(F.col("type"), F.lit("")).alias("type"), F.nullif(F.col("hours"), F.lit("")).alias("hours")
+    )
+    return count_by(pairs, ["type", "hours"])

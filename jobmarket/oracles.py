@@ -94,6 +94,7 @@ _ON_JOBS = {
     "export_csv": "export_csv",
     "incremental_jobs_update": "incremental_jobs_update",
     "publish_outputs": "publish_outputs",
+    "skills_by_search_term": "skills_by_search_term",
 }
 
 _ON_RAW = [
@@ -108,6 +109,7 @@ _ON_RAW = [
     "quarantine_bad_pages",
     "deadline_before_publication",
     "vacancies_by_region",
+    "employment_terms_counts",
 ]
 
 _ON_PAGES = [

@@ -374,3 +374,11 @@ def deadline_before_publication(spark: SparkSession, root: str) -> DataFrame:
 
 def vacancies_by_region(spark: SparkSession, root: str) -> DataFrame:
     return C.vacancies_by_region(T.raw_jobs(spark, root))
+
+
+def skills_by_search_term(spark: SparkSession, root: str) -> DataFrame:
+    return C.skills_by_search_term(_jobs(spark, root))
+
+
+def employment_terms_counts(spark: SparkSession, root: str) -> DataFrame:
+    return C.employment_terms_counts(T.raw_jobs(spark, root))
