@@ -186,12 +186,8 @@ def _text(c: F.Column) -> F.Column:
 
 def _timestamp(c: F.Column) -> F.Column:
     """``YYYY-MM-DDTHH:MM:SS`` text as timestamp_ntz; any other text, or an invalid date, gives NULL."""
-    pattern = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})$"
-    parts = [F.regexp_extract(c, pattern, i).cast("int") for i in range(1, 7)]
-    return F.when(
-        c.rlike(pattern),
-        F.call_function("try_make_timestamp_ntz", *parts[:5], parts[5].cast("decimal(16,6)")),
-    )
+    pattern = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+    return F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
 
 
 def unnest_hits(pages_with_body: DataFrame) -> DataFrame:
