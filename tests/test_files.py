@@ -104,3 +104,19 @@ def test_stored_count_tables_sum_to_jobs(spark):
     assert tables["skill_counts"].agg(F.sum("count")).first()[0] == tables["job_skills"].count()
     ordered = [r["count"] for r in tables["employer_counts"].collect()]
     assert ordered == sorted(ordered, reverse=True)
+
+
+def test_pipeline_stops_before_publishing_on_failure(spark):
+    from jobmarket.plans.pipeline import run_pipeline
+
+    src = data_dir("sf0.001")
+    pages, runs = T.search_pages(spark, src), T.collection_runs(spark, src)
+    root = _scratch()
+    blocked = os.path.join(_scratch(), "not_a_folder")
+    with open(blocked, "w") as fh:
+        fh.write("a file where the work folder should go")
+    with pytest.raises(Exception):
+        run_pipeline(pages, runs, root, blocked)
+    assert os.listdir(root) == []
+    summary = run_pipeline(pages, runs, root, _scratch()).first()
+    assert summary.total_jobs == spark.read.parquet(os.path.join(root, "processed", "jobs.parquet")).count()
