@@ -37,9 +37,16 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions that ``df`` holds rows for; others stay as they are."""
+    """Replace only the partitions that ``df`` holds rows for; others stay as they are.
+
+    The ``rebalance`` hint clusters rows by the partition columns before the
+    write, so each partition value is written by few tasks (few files), while
+    adaptive execution splits a partition value that holds a large share of the
+    rows instead of sending it to one task.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
