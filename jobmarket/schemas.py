@@ -125,3 +125,6 @@ JOBS_SCHEMA = T.StructType(
     ]
 )
 JOBS_EXPORT_SCHEMA = T.StructType([f for f in JOBS_SCHEMA.fields if f.name != "skills"])
+
+# ``hits`` with each element kept as its JSON text, whatever its JSON type.
+HITS_AS_TEXT_SCHEMA = T.StructType([T.StructField("hits", T.ArrayType(T.StringType()))])

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.schemas import BODY_OUTLINE_SCHEMA, BODY_SCHEMA
+from jobmarket.schemas import BODY_OUTLINE_SCHEMA, BODY_SCHEMA, HIT_SCHEMA, HITS_AS_TEXT_SCHEMA
 from jobmarket.session import checkpoint_root, spread
 
 PAGE_SIZE = 100
@@ -34,6 +34,23 @@ PAGE_KEYS = ["run_id", "term_rank", "page_offset"]
 STOP_REASONS = ("total", "status", "malformed", "empty", "gap")
 
 
+def _hits_as_text(body: F.Column) -> F.Column:
+    return F.from_json(body, HITS_AS_TEXT_SCHEMA).getField("hits")
+
+
+def parsed_hits(body: F.Column) -> F.Column:
+    """The hits array of a body as structs of ``HIT_SCHEMA``.
+
+    The typed parse drops the whole array when one element is not an object
+    (say a bare number), so only then each element is parsed on its own from
+    its JSON text; an element that is not an object becomes a hit whose fields
+    are all NULL, and the places of the others are kept.
+    """
+    typed = F.from_json(body, BODY_SCHEMA).getField("hits")
+    one_by_one = F.transform(_hits_as_text(body), lambda h: F.from_json(h, HIT_SCHEMA))
+    return F.coalesce(typed, one_by_one)
+
+
 def page_outline(pages: DataFrame) -> DataFrame:
     """Per landed page row: paging facts read from the body, without the body.
 
@@ -46,12 +63,15 @@ def page_outline(pages: DataFrame) -> DataFrame:
     return (
         spread(pages).select(
             "page_id", "run_id", "term_rank", "search_term", "page_offset", "status", "fetched_at",
+            "body",
             is_object.alias("is_object"),
             F.when(is_object, outline).alias("_outline"),
         )
         .select(
             "*",
-            F.size("_outline.hits").alias("_n"),
+            F.when(F.col("_outline.hits").isNotNull(), F.size("_outline.hits"))
+            .otherwise(F.when(F.col("is_object"), F.size(_hits_as_text(F.col("body")))))
+            .alias("_n"),
             F.col("_outline.total.value").alias("total"),
         )
         .select(
@@ -194,7 +214,7 @@ def unnest_hits(pages_with_body: DataFrame) -> DataFrame:
     """One row per hit of each page: page keys, ``pos`` (0-based place in the hits array) and the parsed ``hit``."""
     return pages_with_body.select(
         "run_id", "term_rank", "page_offset", "search_term",
-        F.posexplode(F.from_json("body", BODY_SCHEMA).getField("hits")).alias("pos", "hit"),
+        F.posexplode(parsed_hits(F.col("body"))).alias("pos", "hit"),
     )
 
 

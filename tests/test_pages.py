@@ -153,3 +153,17 @@ def test_term_yield_with_null_ids_and_repeats(spark):
         mine = [r for r in rows if (r["run_id"], r["term_rank"]) == key]
         want[key] = (len(mine), len({r["job_id"] for r in mine}), sum((w["run_id"], w["term_rank"]) == key for w in won))
     assert got == want
+
+
+def test_hit_that_is_not_an_object_keeps_the_page(spark):
+    # made up for the test: a hits array with a bare number and a JSON null among the hits
+    body = json.dumps({"total": {"value": 4}, "hits": [{"id": "a"}, 3, None, {"id": "d", "headline": "Dev"}]})
+    pages = spark.createDataFrame([(1, 7, 0, "data engineer", 0, 200, T0, body)], PAGES_SCHEMA)
+    accepted = P.accepted_pages(pages).collect()
+    assert [(r.page_offset, r.hits) for r in accepted] == [(0, 4)]
+    rows = sorted(P.flatten_postings(pages).select("pos", "job_id", "job_title").collect())
+    assert [tuple(r) for r in rows] == [(0, "a", None), (1, None, None), (2, None, None), (3, "d", "Dev")]
+    page = {"page_id": 1, "run_id": 7, "term_rank": 0, "search_term": "data engineer", "page_offset": 0,
+            "status": 200, "fetched_at": T0, "body": body}
+    want = brute.flatten(brute.accepted([page]))
+    assert [(r["pos"], r["job_id"]) for r in want] == [(0, "a"), (1, None), (2, None), (3, "d")]
