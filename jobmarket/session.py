@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -45,15 +44,11 @@ def spread(df, min_partitions: int | None = None):
     A Parquet row group is the unit of scan parallelism, so a small table stored
     as one row group is read by one task.  Per-row work that is CPU-bound (regex
     over long descriptions, JSON parsing of result pages) is spread before it
-    runs.  The spread copy is persisted (memory, then disk; lost blocks are
-    recomputed from lineage): a cached relation is a leaf of the plan, so a
-    filter on a derived column cannot be pushed back below the spread into the
-    single scan task, and later queries over the same small table reuse it.
-    Inputs that already have enough partitions are returned unchanged, so large
-    tables pay neither a shuffle nor a cache.
+    runs.  Inputs that already have enough partitions are returned unchanged,
+    so large tables pay no extra shuffle.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK)
+        return df.repartition(target)
     return df
