@@ -9,6 +9,7 @@ every row, and rows without a pair to merge leave the matrix.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import islice
@@ -23,9 +24,12 @@ from jobmarket.llm.arrow import binary_array, ranges, slices
 
 #: How a text is split into pieces before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern's \\s has it, and the stretches that no match of the pattern crosses.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+STRETCHES = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 NEVER = np.int32(2**31 - 1)
-#: Distinct pieces whose ids a task remembers before it starts anew.
-REMEMBERED = 200_000
+#: Distinct stretches whose ids a task remembers before it starts anew.
+REMEMBERED = 400_000
 #: Longer pieces are merged one by one with a heap: a matrix round costs a piece's whole length.
 WIDEST = 512
 _SLOTS_LOG2 = 20
@@ -188,16 +192,36 @@ class _Numbers(dict):
         return number
 
 
-def encode(text: Column, tokens: list[bytes], spark: SparkSession, pattern: str = PATTERN) -> Column:
+def encode_stretches(
+    stretches: list[str], ids: dict[bytes, int], table: PairTable
+) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all stretches, one after the other, and how many each has."""
+    split = regex.compile(PATTERN).findall
+    pieces: list[str] = []
+    counts = []
+    for stretch in stretches:
+        if stretch.isalpha() or stretch[0] == " " and stretch[1:].isalpha():
+            pieces.append(stretch)  # a whole word is one match
+            counts.append(1)
+        else:
+            found = split(stretch)
+            pieces += found
+            counts.append(len(found))
+    flat, sizes = encode_pieces([p.encode("utf-8", "surrogatepass") for p in pieces], ids, table)
+    starts = np.cumsum(counts) - counts
+    return flat, np.add.reduceat(sizes, starts)
+
+
+def encode(text: Column, tokens: list[bytes], spark: SparkSession) -> Column:
     """Token ids of a text as packed little-endian unsigned 32-bit integers.
 
-    Every match of ``pattern`` is encoded by itself and nothing in the text is taken
+    Every match of ``PATTERN`` is encoded by itself and nothing in the text is taken
     for a special token.  A null or empty text has no tokens.
     """
     shared = spark.sparkContext.broadcast(tokens)
 
     def batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = regex.compile(pattern).findall
+        split = re.compile(STRETCHES).findall
         vocabulary = {token: i for i, token in enumerate(shared.value)}
         table = PairTable(shared.value)
         known, flat, sizes = _Numbers(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
@@ -206,16 +230,16 @@ def encode(text: Column, tokens: list[bytes], spark: SparkSession, pattern: str
             for part in slices(texts, _SLICE):
                 if len(known) > REMEMBERED:
                     known, flat, sizes = _Numbers(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-                pieces, counts = [], []
+                found_at, counts = [], []
                 for text in part.to_pylist():
                     found = split(text) if text else []
-                    pieces.extend(map(known.__getitem__, found))
+                    found_at.extend(map(known.__getitem__, found))
                     counts.append(len(found))
-                new = [p.encode("utf-8", "surrogatepass") for p in islice(known, len(sizes), None)]
+                new = list(islice(known, len(sizes), None))
                 if new:
-                    more, lengths = encode_pieces(new, vocabulary, table)
+                    more, lengths = encode_stretches(new, vocabulary, table)
                     flat, sizes = np.concatenate([flat, more]), np.concatenate([sizes, lengths])
-                codes = np.array(pieces, np.int64)
+                codes = np.array(found_at, np.int64)
                 lengths = sizes[codes]
                 data.append(flat[ranges((np.cumsum(sizes) - sizes)[codes], lengths)])
                 ends.append(total + np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)])
