@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -39,3 +40,43 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
     return np.arange(total, dtype=np.int64) + np.repeat(starts - (ends - lengths), lengths)
+
+
+class _Numbers(dict):
+    """Numbers new keys from 0 in order of arrival."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
+class Remembered:
+    """Token ids of words, each distinct word encoded once until ``limit`` words are known.
+
+    ``encode`` takes a list of words and returns their ids one after the other and how
+    many each has.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int):
+        self.encode, self.limit = encode, limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.flat, self.sizes = _Numbers(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def ids(self, rows: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all rows of words, one after the other, and where each row ends."""
+        if len(self.known) > self.limit:
+            self._forget()
+        codes, counts = [], []
+        for words in rows:
+            codes.extend(map(self.known.__getitem__, words))
+            counts.append(len(words))
+        new = list(islice(self.known, len(self.sizes), None))
+        if new:
+            flat, sizes = self.encode(new)
+            self.flat, self.sizes = np.concatenate([self.flat, flat]), np.concatenate([self.sizes, sizes])
+        words = np.array(codes, np.int64)
+        lengths = self.sizes[words]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
+        return self.flat[ranges((np.cumsum(self.sizes) - self.sizes)[words], lengths)], ends

@@ -12,7 +12,6 @@ import base64
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from jobmarket.llm.arrow import binary_array, ranges, slices
+from jobmarket.llm.arrow import Remembered, binary_array, ranges, slices
 
 #: How a text is split into pieces before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -184,14 +183,6 @@ def encode_pieces(pieces: list[bytes], ids: dict[bytes, int], table: PairTable)
     return out, lengths
 
 
-class _Numbers(dict):
-    """Numbers new keys from 0 in order of arrival."""
-
-    def __missing__(self, key):
-        self[key] = number = len(self)
-        return number
-
-
 def encode_stretches(
     stretches: list[str], ids: dict[bytes, int], table: PairTable
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -224,25 +215,13 @@ def encode(text: Column, tokens: list[bytes], spark: SparkSession) -> Column:
         split = re.compile(STRETCHES).findall
         vocabulary = {token: i for i, token in enumerate(shared.value)}
         table = PairTable(shared.value)
-        known, flat, sizes = _Numbers(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        words = Remembered(lambda new: encode_stretches(new, vocabulary, table), REMEMBERED)
         for texts in columns:
             data, ends, total = [], [], 0
             for part in slices(texts, _SLICE):
-                if len(known) > REMEMBERED:
-                    known, flat, sizes = _Numbers(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-                found_at, counts = [], []
-                for text in part.to_pylist():
-                    found = split(text) if text else []
-                    found_at.extend(map(known.__getitem__, found))
-                    counts.append(len(found))
-                new = list(islice(known, len(sizes), None))
-                if new:
-                    more, lengths = encode_stretches(new, vocabulary, table)
-                    flat, sizes = np.concatenate([flat, more]), np.concatenate([sizes, lengths])
-                codes = np.array(found_at, np.int64)
-                lengths = sizes[codes]
-                data.append(flat[ranges((np.cumsum(sizes) - sizes)[codes], lengths)])
-                ends.append(total + np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)])
+                ids, stops = words.ids(split(text) if text else [] for text in part.to_pylist())
+                data.append(ids)
+                ends.append(total + stops)
                 total = int(ends[-1][-1])
             yield binary_array(_joined(data, np.uint32).view(np.uint8), 4 * _joined(ends, np.int64))
 

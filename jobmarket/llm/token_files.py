@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +21,30 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmarket.llm.arrow import slices
+from jobmarket.llm.arrow import Remembered, slices
 from jobmarket.session import checkpoint_root
 
 _SLICE = 1 << 20
 #: Distinct words whose ids a task remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 _MANIFEST = "shard int, name string, documents bigint, tokens bigint, width int"
 
 
+def _parts(word: str) -> list[str]:
+    """A word without the stops and commas after it, and those: tokens never span the two.
+
+    The tokenizer ignores case, so plain words are looked up in lower case.
+    """
+    core = word.rstrip(".,")
+    core = core.lower() if core.isascii() else core
+    return [core, word[len(core) :]] if core[-1:].isalnum() else [word]
+
+
 def _encoder(tokenizer: str):
-    """A function from a text to its ids.
+    """A function from texts to their ids, one after the other, and where each text ends.
 
     Words between blanks are encoded by themselves and remembered, which needs a
-    tokenizer that drops white space and never merges across it.
+    tokenizer that ignores case, drops white space and merges letters or digits with nothing else.
     """
     import os
 
@@ -42,25 +53,19 @@ def _encoder(tokenizer: str):
 
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True  # their names in a text are ordinary text
-    known: dict[str, list[int]] = {"": []}
-
-    def encode(texts: list[str | None]) -> list[np.ndarray]:
-        if len(known) > REMEMBERED:
-            known.clear()
-            known[""] = []
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = [w for w in dict.fromkeys(w for row in words for w in row) if w not in known]
-        for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = found.ids
-        out = []
-        for row in words:
-            ids: list[int] = []
-            for word in row:
-                ids += known[word]
-            out.append(np.array(ids, np.uint32))
-        return out
-
-    return encode
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(f) for f in found], np.int64)
+
+    parts = Remembered(encode, REMEMBERED)
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found, ends = parts.ids(map(_parts, words))
+        return found, np.diff(ends, prepend=0)
+
+    remembered = Remembered(encode_words, REMEMBERED)
+    return lambda texts: remembered.ids((t or "").replace("\n", " ").split(" ") for t in texts)
 
 
 def write_token_files(
@@ -69,7 +74,8 @@ def write_token_files(
 ) -> DataFrame:
     """Encode ``docs`` in order of id into shards under ``folder``; returns the manifest.
 
-    ``tokenizer`` is the JSON text of a tokenizer that drops white space.  Every
+    ``tokenizer`` is the JSON text of a tokenizer that ignores case, drops white space and
+    merges letters or digits with nothing else.  Every
     document ends with ``end_id``; a null text has only that.  Rows with equal ids
     follow each other in any order; rows without an id come first and are stored as
     the smallest 64-bit integer.  Each attempt of a task writes files of its own name
@@ -97,12 +103,11 @@ def write_token_files(
             for batch in batches:
                 keys.write(batch.column(0).fill_null(-(2**63)).to_numpy().astype("<i8"))
                 for part in slices(batch.column(1), _SLICE):
-                    rows = encode(part.to_pylist())
-                    ends = tokens + np.cumsum([len(r) + 1 for r in rows])
-                    for row in rows:
-                        ids.write(np.append(row, end_id).astype(f"<u{width}"))
+                    found, ends = encode(part.to_pylist())
+                    ids.write(np.insert(found, ends, end_id).astype(f"<u{width}"))
+                    ends = tokens + ends + np.arange(1, len(part) + 1)
                     offsets.write(ends.astype("<i8"))
-                    documents, tokens = documents + len(rows), int(ends[-1])
+                    documents, tokens = documents + len(part), int(ends[-1])
         if documents:
             yield pa.RecordBatch.from_pylist(
                 [{"shard": shard, "name": name, "documents": documents, "tokens": tokens, "width": width}],
