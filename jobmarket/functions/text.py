@@ -17,6 +17,7 @@ Boundaries and classes are spelled out so that they mean the same on every row:
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 
 from pyspark.sql import Column
@@ -34,6 +35,8 @@ from jobmarket.functions.rules import (
 WORD = r"[\p{L}\p{N}_]"
 SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 DIGITS = r"(\p{Nd}+)"
+#: Every decimal digit of another script, in blocks of ten from 0 to 9.
+FOREIGN_DIGITS = "".join(chr(c) for c in range(0x80, 0x20000) if unicodedata.category(chr(c)) == "Nd")
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"
 
 
@@ -225,10 +228,12 @@ def matched_number(first_match: Column, max_value: int = MAX_YEARS) -> Column:
     """The number of a ``first_year_match`` value, NULL when absent, unreadable or over ``max_value``.
 
     The number is the first digit run of the match, since no rule has digits in
-    its literal parts.  Reading goes through a decimal ``try_cast``, which takes
-    digits of any script and gives NULL instead of an error for huge values.
+    its literal parts.  Digits of any script are read as their ASCII
+    counterparts, and a decimal ``try_cast`` gives NULL instead of an error for huge values.
     """
-    value = F.regexp_extract(F.substring(first_match, 4, 1 << 30), DIGITS, 1).try_cast("decimal(38,0)")
+    digits = F.regexp_extract(F.substring(first_match, 4, 1 << 30), DIGITS, 1)
+    ascii_digits = "".join(str(unicodedata.digit(c)) for c in FOREIGN_DIGITS)
+    value = F.translate(digits, FOREIGN_DIGITS, ascii_digits).try_cast("decimal(38,0)")
     # Values 0..max_value looked up by position: a value over the cap (or too large for
     # an int) falls outside the array and gives NULL.  The value is referenced once, so
     # a filter on the result does not evaluate the rules twice.

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.operators.counts import job_skill_rows
+from jobmarket.operators.jobs import filter_computed
 
 LG_BUCKETS = 14  # log2 of the number of HLL buckets
 PERCENTILE_ACCURACY = 10000  # rank error at most n / accuracy
@@ -51,7 +52,7 @@ def approx_employers_by_region(jobs: DataFrame) -> DataFrame:
 
 def approx_years_median_by_region(jobs: DataFrame) -> DataFrame:
     return (
-        jobs.where(F.col("years_experience").isNotNull())
+        filter_computed(jobs, F.col("years_experience").isNotNull())
         .groupBy("region")
         .agg(
             F.count(F.lit(1)).alias("stated"),

@@ -18,11 +18,16 @@ def _job_id() -> F.Column:
     return F.nullif(F.col("job_id"), F.lit(""))
 
 
+def _digest(columns: list[str]) -> F.Column:
+    """A SHA-256 of the columns' values that tells NULL from every text: what a shuffle carries of a long row."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256))
+
+
 def raw_run_profile(raw: DataFrame) -> DataFrame:
     """Per run: rows, distinct rows (NULLs equal), distinct non-NULL job ids, rows without an id."""
     return raw.groupBy("collected_date").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(F.struct(*raw.columns)).alias("distinct_rows"),
+        F.count_distinct(_digest(raw.columns)).alias("distinct_rows"),
         F.count_distinct(_job_id()).alias("distinct_jobs"),
         F.count_if(_job_id().isNull()).alias("null_id_rows"),
     ).orderBy("collected_date")
@@ -91,10 +96,11 @@ def posting_changes(raw: DataFrame) -> DataFrame:
     """Per job id and run after its first: the columns that differ from the previous run that saw it.
 
     Values are compared as stored (NULL equals NULL, text exactly).  Copies of a
-    row within one run count once.
+    row within one run count once.  Rows are shuffled once, with a digest in place of
+    the description; a copy differs from the row before it in nothing, so it adds no change.
     """
-    versions = raw.where(F.col("job_id").isNotNull() & (F.col("job_id") != "")).dropDuplicates(
-        ["job_id", "collected_date"]
+    versions = raw.where(F.col("job_id").isNotNull() & (F.col("job_id") != "")).withColumn(
+        "description", _digest(["description"])
     )
     w = Window.partitionBy("job_id").orderBy("collected_date")
     prev = F.lag(F.struct(*COMPARED_COLUMNS, "collected_date")).over(w)

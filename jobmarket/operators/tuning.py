@@ -14,13 +14,12 @@ from jobmarket.functions.text import (
     phrase_found,
     words_of,
 )
-from jobmarket.session import spread
 
 
 def skill_phrase_hits(raw: DataFrame, catalog=SKILL_PHRASE_CATALOG) -> DataFrame:
     """Per listed phrase (long forms included): raw rows whose description holds it on its own."""
     phrases = [(label, phrase) for label, group in catalog for phrase in group]
-    text = spread(raw).select(normalize_text("description").alias("_t"))
+    text = raw.select(normalize_text("description").alias("_t"))
     worded = text.withColumn("_w", words_of("_t", [p for _, p in phrases]))
     wide = worded.agg(
         *[
@@ -39,7 +38,7 @@ def skill_phrase_hits(raw: DataFrame, catalog=SKILL_PHRASE_CATALOG) -> DataFrame
 
 def year_rule_hits(raw: DataFrame, rules=YEAR_RULES, max_value: int = MAX_YEARS) -> DataFrame:
     """Per years rule: raw rows it decided (first rule with a match) and how many of those it capped."""
-    first = spread(raw).select(first_year_match(normalize_text("description"), rules).alias("_m"))
+    first = raw.select(first_year_match(normalize_text("description"), rules).alias("_m"))
     decided = first.select(decided_rule(F.col("_m")).alias("rule"), matched_number(F.col("_m"), max_value).alias("years"))
     aggs = []
     for i in range(1, len(rules) + 1):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobmarket.operators.dedup import first_hits
-from jobmarket.plans.storage import overwrite_partitions, read_parquet_or_empty
+from jobmarket.plans.storage import read_runs, replace_runs
 from jobmarket.schemas import PAGES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from jobmarket.sources.pages import flatten_postings, quarantine_bad_pages
 
@@ -52,16 +52,17 @@ def collect_postings(
 ) -> DataFrame:
     """Write the raw zone (and the quarantined pages, with their bodies) and return the raw rows.
 
-    Both stores are partitioned by ``run_id``; each write replaces only the runs
-    it holds.
+    Both stores are partitioned by ``run_id``; each write replaces the runs that
+    ``pages`` holds pages of, also where such a run now has no rows.
     """
     spark = pages.sparkSession
+    held = pages.select("run_id").distinct()
     if quarantine is not None:
-        overwrite_partitions(quarantine_bad_pages(pages, keep_body=True), quarantine, ["run_id"])
-    overwrite_partitions(collected_postings(pages, runs), raw_zone, ["run_id"])
+        replace_runs(quarantine_bad_pages(pages, keep_body=True), quarantine, held)
+    replace_runs(collected_postings(pages, runs), raw_zone, held)
     return read_raw_zone(spark, raw_zone)
 
 
 def read_raw_zone(spark, raw_zone: str) -> DataFrame:
     """The stored raw zone as the 15 raw columns."""
-    return read_parquet_or_empty(spark, raw_zone, RAW_ZONE_SCHEMA).select(*RAW_COLUMNS)
+    return read_runs(spark, raw_zone, RAW_ZONE_SCHEMA).select(*RAW_COLUMNS)

@@ -1,14 +1,14 @@
 """Incremental upkeep of stored tables, run by run.
 
-``update_jobs`` keeps a jobs table partitioned by run: it transforms only runs
-the ledger has not recorded (or, on request, runs that landed again) and
-replaces those runs' partitions.  The ledger is appended after the data is
-written, so a stop between the two only makes the next call redo that run,
-which rewrites the same partition.
+``update_jobs`` keeps a jobs table partitioned by run.  The ledger records each run's
+row count and a digest of its rows, so a run that lands again is redone only when it
+changed.  Runs are processed and recorded one by one: after a stop, the next call goes on
+with the first run that was not recorded.
 
 ``merge_current`` keeps one row per job id in its latest collected version.
 The table is split into hash buckets of the job id; an update rewrites only the
-buckets its job ids fall in, so the cost follows the batch, not the table.
+buckets its job ids fall in, so the cost follows the batch, not the table.  The
+number of buckets is fixed when the table is first written and stored with it.
 """
 
 from __future__ import annotations
@@ -25,8 +25,14 @@ from jobmarket.operators.jobs import jobs_table
 from jobmarket.plans.storage import delete_own, overwrite_partitions, path_exists, read_parquet_or_empty
 from jobmarket.schemas import JOBS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
-RUN_KEY_FORMAT = "yyyyMMdd'T'HHmmss"
-LEDGER_SCHEMA = T.StructType([T.StructField("collected_date", T.TimestampNTZType())])
+RUN_KEY_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("collected_date", T.TimestampNTZType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("digest", T.DecimalType(38, 0)),
+    T.StructField("run_key", T.StringType()),
+])
+LAYOUT_SCHEMA = T.StructType([T.StructField("buckets", T.IntegerType())])
 STORED_JOBS_SCHEMA = T.StructType(
     [*JOBS_SCHEMA.fields, T.StructField("collected_date", T.TimestampNTZType()), T.StructField("run_key", T.StringType())]
 )
@@ -37,20 +43,23 @@ def _run_key() -> F.Column:
 
 
 def update_jobs(raw_batch: DataFrame, store: str, reprocess: bool = False, dictionary=SKILL_DICTIONARY) -> None:
-    """Transform the batch's unprocessed runs (all its runs with ``reprocess``) into ``store``."""
+    """Transform the batch's new and changed runs (all its runs with ``reprocess``) into ``store``."""
     spark = raw_batch.sparkSession
     store = store.rstrip("/")
-    ledger_path, jobs_path = f"{store}/ledger", f"{store}/jobs"
-    runs = raw_batch.select("collected_date").distinct()
-    if not reprocess and path_exists(spark, ledger_path):
-        runs = runs.join(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path), "collected_date", "left_anti")
-    todo = raw_batch.join(runs, "collected_date", "left_semi")
-    jobs = jobs_table(todo, dictionary, extra=("collected_date",)).withColumn("run_key", _run_key())
-    overwrite_partitions(jobs, jobs_path, ["run_key"])
-    recorded = runs.select("collected_date")
-    if path_exists(spark, ledger_path):
-        recorded = recorded.join(spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path), "collected_date", "left_anti")
-    recorded.write.mode("append").parquet(ledger_path)
+    ledger_path = f"{store}/ledger"
+    content = F.xxhash64(F.to_json(F.struct(*sorted(raw_batch.columns)), {"ignoreNullFields": "false"}))
+    runs = raw_batch.groupBy("collected_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(content.cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest")
+    )
+    if not reprocess:
+        recorded = read_parquet_or_empty(spark, ledger_path, LEDGER_SCHEMA)
+        runs = runs.join(recorded, ["collected_date", "rows", "digest"], "left_anti")
+    for run in runs.orderBy("collected_date").collect():  # one row for each run
+        todo = raw_batch.where(F.col("collected_date") == F.lit(run.collected_date))
+        jobs = jobs_table(todo, dictionary, extra=("collected_date",)).withColumn("run_key", _run_key())
+        overwrite_partitions(jobs, f"{store}/jobs", ["run_key"])
+        entry = spark.createDataFrame([(run.collected_date, run.rows, run.digest, None)], LEDGER_SCHEMA)
+        overwrite_partitions(entry.withColumn("run_key", _run_key()), ledger_path, ["run_key"])
 
 
 def read_jobs_store(spark, store: str) -> DataFrame:
@@ -58,7 +67,7 @@ def read_jobs_store(spark, store: str) -> DataFrame:
 
 
 def processed_runs(spark, store: str) -> DataFrame:
-    return read_parquet_or_empty(spark, f"{store.rstrip('/')}/ledger", LEDGER_SCHEMA).distinct()
+    return read_parquet_or_empty(spark, f"{store.rstrip('/')}/ledger", LEDGER_SCHEMA).select("collected_date")
 
 
 CURRENT_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
@@ -69,11 +78,15 @@ def merge_current(raw_batch: DataFrame, store: str, buckets: int = 64) -> None:
 
     An older run never replaces a newer version, and merging the same run twice
     changes nothing, because the merge keeps the maximum ``collected_date`` per
-    job id over the stored and incoming rows.
+    job id over the stored and incoming rows.  ``buckets`` counts for a new table only.
     """
     spark = raw_batch.sparkSession
     store = store.rstrip("/")
-    current_path = f"{store}/current"
+    current_path, layout_path = f"{store}/current", f"{store}/layout"
+    if path_exists(spark, layout_path):
+        buckets = spark.read.schema(LAYOUT_SCHEMA).parquet(layout_path).first().buckets
+    else:
+        spark.createDataFrame([(buckets,)], LAYOUT_SCHEMA).write.parquet(layout_path)
     bucket = F.pmod(F.xxhash64("job_id"), F.lit(buckets)).cast("int")
     incoming = latest_versions(raw_batch.select(*RAW_COLUMNS)).withColumn("bucket", bucket)
     if path_exists(spark, current_path):

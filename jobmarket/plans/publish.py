@@ -17,6 +17,7 @@ from jobmarket.plans.transform import (
     EXPORT_TABLES,
     PROCESSED_TABLES,
     export_path,
+    parquet_writer,
     processed_path,
     table_order,
 )
@@ -36,7 +37,7 @@ def publish(raw: DataFrame, tables: dict[str, DataFrame], root: str) -> DataFram
     spark = raw.sparkSession
 
     def parquet(name: str):
-        return lambda: tables[name].write.mode("overwrite").parquet(processed_path(root, name))
+        return parquet_writer(tables[name], processed_path(root, name), table_order(name))
 
     def export(name: str):
         df = tables[name].drop("skills") if name == "jobs" else tables[name]

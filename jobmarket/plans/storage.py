@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobmarket.session import checkpoint_root
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -53,6 +56,35 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def replace_runs(df: DataFrame, path: str, runs: DataFrame, finished: DataFrame | None = None) -> None:
+    """Replace the given runs (``run_id``) in a store partitioned by ``run_id``, also by nothing.
+
+    Spark replaces only partitions that receive rows.  A stored run that is left without
+    any therefore gets a row marked ``placeholder``, which ``read_runs`` leaves out; so do
+    the runs in ``finished``, to show that they were looked at.
+    """
+    spark = df.sparkSession
+    marked = runs.limit(0) if finished is None else finished.select("run_id")
+    marked = marked.unionAll(stored_runs(spark, path).join(runs, "run_id", "left_semi"))
+    # Few numbers, written down so that the store isn't read while it is being replaced.
+    checkpoint_root(spark)
+    marked = marked.distinct().checkpoint()
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) if f.name != "run_id" else F.col("run_id") for f in df.schema]
+    rows = df.withColumn("placeholder", F.lit(False)).unionByName(marked.select(*empty, F.lit(True).alias("placeholder")))
+    overwrite_partitions(rows, path, ["run_id"])
+
+
+def stored_runs(spark: SparkSession, path: str) -> DataFrame:
+    """The runs (``run_id``) of a store partitioned by them, placeholders included."""
+    return read_parquet_or_empty(spark, path, T.StructType([T.StructField("run_id", T.LongType())])).distinct()
+
+
+def read_runs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a store kept by ``replace_runs``; no rows when nothing was written."""
+    marked = T.StructType([*schema.fields, T.StructField("placeholder", T.BooleanType())])
+    return read_parquet_or_empty(spark, path, marked).where("not placeholder").drop("placeholder")
+
+
 def run_all(tasks, max_workers: int = 4) -> list:
     """Run independent Spark actions (zero-argument callables) as concurrent jobs.
 

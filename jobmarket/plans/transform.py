@@ -84,11 +84,12 @@ def write_exports(tables: dict[str, DataFrame], root: str, single_file: bool = T
 def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write the eight processed Parquet datasets (replacing the last run) and return them read back."""
     spark = tables["jobs"].sparkSession
-    run_all(_parquet_writer(tables[name], processed_path(root, name), table_order(name)) for name in PROCESSED_TABLES)
+    run_all(parquet_writer(tables[name], processed_path(root, name), table_order(name)) for name in PROCESSED_TABLES)
     return {name: spark.read.parquet(processed_path(root, name)) for name in PROCESSED_TABLES}
 
 
-def _parquet_writer(df: DataFrame, path: str, order):
+def parquet_writer(df: DataFrame, path: str, order):
+    """A task that replaces the dataset at ``path``, stored in ``order``."""
     out = df if order is None else df.orderBy(*order)
     return lambda: out.write.mode("overwrite").parquet(path)
 
@@ -100,7 +101,7 @@ def transform_postings(raw: DataFrame, root: str, dictionary=SKILL_DICTIONARY, e
     jobs_table(raw, dictionary).write.mode("overwrite").parquet(jobs_path)
     stored = derive_tables(spark.read.parquet(jobs_path))
     run_all(
-        _parquet_writer(stored[name], processed_path(root, name), table_order(name))
+        parquet_writer(stored[name], processed_path(root, name), table_order(name))
         for name in PROCESSED_TABLES
         if name != "jobs"
     )

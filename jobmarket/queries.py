@@ -20,7 +20,7 @@ from jobmarket.operators import searches as S
 from jobmarket.operators import segments as G
 from jobmarket.operators import tuning as U
 from jobmarket.operators.dedup import first_hits
-from jobmarket.operators.jobs import feature_rows, job_skills as link_rows, jobs_table as build_jobs
+from jobmarket.operators.jobs import feature_rows, job_skills as link_rows, jobs_table as build_jobs, with_skills
 from jobmarket.plans import collect as collect_plan
 from jobmarket.plans import incremental as incremental_plan
 from jobmarket.plans.pipeline import run_pipeline
@@ -256,16 +256,17 @@ def run_ledger_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_current_jobs(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every run of the raw zone into a fresh current table, run by run, and read it back."""
+    """Merge the runs of the raw zone into a current table, one after the other, and read it back."""
     store = scratch_path(spark, "current-jobs")
     raw = T.raw_jobs(spark, root)
-    incremental_plan.merge_current(raw, store)
+    for run in raw.select("collected_date").distinct().orderBy("collected_date").collect():
+        incremental_plan.merge_current(raw.where(F.col("collected_date") == F.lit(run.collected_date)), store)
     return incremental_plan.read_current(spark, store)
 
 
 def current_skill_counts(spark: SparkSession, root: str) -> DataFrame:
-    current = H.latest_versions(T.raw_jobs(spark, root))
-    return C.skill_counts(link_rows(build_jobs(current)))
+    needed = T.raw_jobs(spark, root).select("job_id", "collected_date", "description")
+    return C.skill_counts(link_rows(with_skills(H.latest_versions(needed))))
 
 
 def incremental_jobs_update(spark: SparkSession, root: str) -> DataFrame:
@@ -322,7 +323,7 @@ def _run_stream(spark: SparkSession, root: str) -> str:
         pages = stream.read_pages_stream(spark, dataset)
     else:
         pages = stream.read_pages_stream(spark, root, glob="search_pages.parquet")
-    query = stream.start_collector(pages, T.collection_runs(spark, root), out)
+    query = stream.start_collector(pages, lambda: T.collection_runs(spark, root), out)
     query.awaitTermination()
     return out
 
@@ -340,7 +341,7 @@ def stream_skill_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = f"{scratch_path(spark, 'raw-csv')}/raw_jobs.csv"
-    write_raw(T.raw_jobs(spark, root), path)
+    write_raw(T.raw_jobs(spark, root), path, single_file=False)
     return scan_raw(spark, path)
 
 

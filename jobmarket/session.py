@@ -37,18 +37,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def spread(df, min_partitions: int | None = None):
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer partitions.
-
-    A Parquet row group is the unit of scan parallelism, so a small table stored
-    as one row group is read by one task.  Per-row work that is CPU-bound (regex
-    over long descriptions, JSON parsing of result pages) is spread before it
-    runs.  Inputs that already have enough partitions are returned unchanged,
-    so large tables pay no extra shuffle.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

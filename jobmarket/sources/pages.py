@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.schemas import BODY_OUTLINE_SCHEMA, BODY_SCHEMA, HIT_SCHEMA, HITS_AS_TEXT_SCHEMA
-from jobmarket.session import checkpoint_root, spread
+from jobmarket.session import checkpoint_root
 
 PAGE_SIZE = 100
 TERM_KEYS = ["run_id", "term_rank"]
@@ -51,17 +51,26 @@ def parsed_hits(body: F.Column) -> F.Column:
     return F.coalesce(typed, one_by_one)
 
 
+def is_json_object(body: F.Column) -> F.Column:
+    """Whether a body is one JSON object and nothing else; never NULL.
+
+    Spark's JSON functions stop reading at the end of the first value.  Inside an
+    array, text after the object makes the array malformed or longer than one.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+
+
 def page_outline(pages: DataFrame) -> DataFrame:
     """Per landed page row: paging facts read from the body, without the body.
 
     Adds ``is_object`` (body is a JSON object), ``hits`` (length of the hits
-    array, NULL when absent), ``total`` and ``good``.  ``json_object_keys`` is
-    NULL for NULL, invalid or non-object JSON.
+    array, NULL when absent), ``total`` and ``good``.
     """
     outline = F.from_json("body", BODY_OUTLINE_SCHEMA)
-    is_object = F.json_object_keys("body").isNotNull()
+    is_object = is_json_object(F.col("body"))
     return (
-        spread(pages).select(
+        pages.select(
             "page_id", "run_id", "term_rank", "search_term", "page_offset", "status", "fetched_at",
             "body",
             is_object.alias("is_object"),
@@ -190,7 +199,7 @@ def paging_report(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def quarantine_bad_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
     """Distinct landed pages that cannot be used: error status or a body that is not a JSON object."""
-    is_object = F.json_object_keys("body").isNotNull()
+    is_object = is_json_object(F.col("body"))
     reason = F.when(F.col("status") != 200, F.lit("status")).when(~is_object, F.lit("malformed"))
     cols = ["page_id", "run_id", "term_rank", "page_offset", "status", "fetched_at"]
     if keep_body:
@@ -206,7 +215,7 @@ def _text(c: F.Column) -> F.Column:
 
 def _timestamp(c: F.Column) -> F.Column:
     """``YYYY-MM-DDTHH:MM:SS`` text as timestamp_ntz; any other text, or an invalid date, gives NULL."""
-    pattern = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+    pattern = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
     return F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
 
 

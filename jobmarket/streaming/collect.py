@@ -23,13 +23,15 @@ skill counts of those rows, each collected posting counted once per run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobmarket.operators.jobs import with_skills
-from jobmarket.plans.collect import RAW_ZONE_SCHEMA, collected_postings
-from jobmarket.plans.storage import overwrite_partitions, read_parquet_or_empty
+from jobmarket.plans.collect import RAW_ZONE_SCHEMA, collected_postings, completed_runs
+from jobmarket.plans.storage import overwrite_partitions, read_runs, replace_runs, stored_runs
 from jobmarket.schemas import PAGES_SCHEMA
 
 SKILL_RUN_SCHEMA = T.StructType(
@@ -48,22 +50,16 @@ def _paths(out: str) -> dict[str, str]:
     }
 
 
-def process_batch(batch: DataFrame, batch_id: int, runs: DataFrame, out: str) -> None:
-    """Land one micro-batch of pages and refresh every run it touched."""
-    spark = batch.sparkSession
+def _refresh(spark: SparkSession, touched: list[int], runs: DataFrame, out: str) -> None:
+    """Recompute the raw-zone rows and skill counts of the given runs from all their landed pages."""
     p = _paths(out)
-    landed_now = batch.select(*PAGES_SCHEMA.fieldNames()).withColumn("batch", F.lit(batch_id).cast("long"))
-    # The run ids of one micro-batch are few (bounded by the batch, not the table);
-    # as literals they prune the run-partitioned stores to the touched runs.
-    touched = [r.run_id for r in landed_now.select("run_id").distinct().collect()]
-    if not touched:
-        return
-    overwrite_partitions(landed_now, p["landed"], ["run_id", "batch"])
     in_touched = F.col("run_id").isin(touched)
     run_pages = spark.read.schema(LANDED_SCHEMA).parquet(p["landed"]).where(in_touched).drop("batch")
-    overwrite_partitions(collected_postings(run_pages, runs), p["raw_zone"], ["run_id"])
+    ids = spark.createDataFrame([(i,) for i in touched], "run_id long")
+    finished = completed_runs(runs).join(ids, "run_id", "left_semi")
+    replace_runs(collected_postings(run_pages, runs), p["raw_zone"], ids, finished)
 
-    rows = spark.read.schema(RAW_ZONE_SCHEMA).parquet(p["raw_zone"]).where(in_touched)
+    rows = read_runs(spark, p["raw_zone"], RAW_ZONE_SCHEMA).where(in_touched)
     per_run = (
         with_skills(rows.select("run_id", "description"))
         .select("run_id", F.explode_outer("skills").alias("skill"))
@@ -71,14 +67,46 @@ def process_batch(batch: DataFrame, batch_id: int, runs: DataFrame, out: str) ->
         .groupBy("run_id", "skill")
         .count()
     )
-    overwrite_partitions(per_run, p["skills"], ["run_id"])
+    replace_runs(per_run, p["skills"], ids)
+
 
+def _newly_completed(spark: SparkSession, runs: DataFrame, out: str) -> list[int]:
+    """Completed runs that have landed pages and were not looked at since they completed."""
+    p = _paths(out)
+    waiting = stored_runs(spark, p["landed"]).join(completed_runs(runs), "run_id", "left_semi")
+    waiting = waiting.join(stored_runs(spark, p["raw_zone"]), "run_id", "left_anti")
+    return [r.run_id for r in waiting.collect()]
 
-def start_collector(pages_stream: DataFrame, runs: DataFrame, out: str, trigger: dict | None = None):
-    """Start the continuous collector on a streaming frame of landed pages; returns the query."""
+
+def process_batch(batch: DataFrame, batch_id: int, runs: DataFrame, out: str) -> None:
+    """Land one micro-batch of pages; refresh the runs it touched and those completed since."""
+    spark = batch.sparkSession
+    landed_now = batch.select(*PAGES_SCHEMA.fieldNames()).withColumn("batch", F.lit(batch_id).cast("long"))
+    overwrite_partitions(landed_now, _paths(out)["landed"], ["run_id", "batch"])
+    # One number for each run; as literals they prune the run-partitioned stores.
+    touched = {r.run_id for r in landed_now.select("run_id").distinct().collect()}
+    touched.update(_newly_completed(spark, runs, out))
+    if touched:
+        _refresh(spark, sorted(touched), runs, out)
+
+
+def start_collector(
+    pages_stream: DataFrame, runs: DataFrame | Callable[[], DataFrame], out: str, trigger: dict | None = None
+):
+    """Start the continuous collector on a streaming frame of landed pages; returns the query.
+
+    ``runs`` is the run ledger.  Give a function that reads it, so that each batch sees runs
+    that completed meanwhile; a frame keeps the files it was made from.  Runs that completed
+    after their last page are refreshed at the start and with the next batch.
+    """
     p = _paths(out)
+    spark = pages_stream.sparkSession
+    ledger = runs if callable(runs) else lambda: runs
+    waiting = _newly_completed(spark, ledger(), out)
+    if waiting:
+        _refresh(spark, sorted(waiting), ledger(), out)
     writer = (
-        pages_stream.writeStream.foreachBatch(lambda df, i: process_batch(df, i, runs, out))
+        pages_stream.writeStream.foreachBatch(lambda df, i: process_batch(df, i, ledger(), out))
         .option("checkpointLocation", p["checkpoint"])
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -103,10 +131,10 @@ def read_pages_stream(
 
 
 def streamed_raw_zone(spark: SparkSession, out: str) -> DataFrame:
-    return read_parquet_or_empty(spark, _paths(out)["raw_zone"], RAW_ZONE_SCHEMA).drop("run_id")
+    return read_runs(spark, _paths(out)["raw_zone"], RAW_ZONE_SCHEMA).drop("run_id")
 
 
 def streamed_skill_counts(spark: SparkSession, out: str) -> DataFrame:
     """Live skill demand: per-run counts summed over runs."""
-    per_run = read_parquet_or_empty(spark, _paths(out)["skills"], SKILL_RUN_SCHEMA)
+    per_run = read_runs(spark, _paths(out)["skills"], SKILL_RUN_SCHEMA)
     return per_run.groupBy("skill").agg(F.sum("count").cast("long").alias("count"))

@@ -7,7 +7,6 @@ from jobmarket import queries as Q
 from jobmarket.operators import counts as C
 from jobmarket.operators import quality as Qc
 from jobmarket.operators.dedup import first_hits
-from jobmarket.session import spread
 from jobmarket.sources import pages as P
 from jobmarket.sources import tables as T
 from tests.conftest import data_dir
@@ -45,12 +44,6 @@ def test_first_hit_dedup_limits_before_the_shuffle(spark):
     assert plan.count("WindowGroupLimit") >= 2  # partial limit below the exchange, final above it
 
 
-def test_spread_leaves_large_inputs_alone(spark):
-    many = spark.range(0, 1000, numPartitions=32)
-    assert spread(many) is many
-    few = spark.range(0, 1000, numPartitions=1)
-    assert spread(few, min_partitions=4).rdd.getNumPartitions() == 4
-
 
 def test_filters_on_computed_features_stay_above_the_projection(spark):
     for name in ["high_experience", "remote_or_hybrid"]:

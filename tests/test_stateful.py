@@ -1,7 +1,9 @@
 """Incremental upkeep and the streaming collector: results do not depend on order, reruns or restarts."""
 
+import json
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from jobmarket.operators.history import latest_versions
 from jobmarket.operators.jobs import jobs_table
 from jobmarket.plans import incremental as I
 from jobmarket.plans.collect import collect_postings, collected_postings
-from jobmarket.schemas import PAGES_SCHEMA, RAW_COLUMNS
+from jobmarket.schemas import PAGES_SCHEMA, RAW_COLUMNS, RUNS_SCHEMA
 from jobmarket.sources import tables as T
 from jobmarket.streaming import collect as S
 from jobmarket.functions.text import tag_skills
@@ -103,3 +105,57 @@ def test_collect_rerun_writes_each_run_once(spark):
     assert again.groupBy("collected_date", "job_id").count().where("count > 1").count() == 0
     stopped = [r.run_id for r in runs.where("status <> 'completed'").collect()]
     assert spark.read.parquet(os.path.join(out, "raw")).where(F.col("run_id").isin(stopped)).count() == 0
+
+
+def _page(page_id, run_id, minute, status=200, ids=("a",), text="python"):
+    """A made-up result page of one run's first term."""
+    hits = [{"id": i, "description": {"text": text}} for i in ids]
+    body = json.dumps({"total": {"value": len(ids)}, "hits": hits}) if status == 200 else None
+    return (page_id, run_id, 0, "data engineer", 0, status, datetime(2025, 1, 1, 10, minute), body)
+
+
+def _ledger(spark, status):
+    at = datetime(2025, 1, 1, 11) if status == "completed" else None
+    return spark.createDataFrame([(1, datetime(2025, 1, 1, 9), at, status)], RUNS_SCHEMA)
+
+
+def test_stream_shows_runs_that_complete_after_their_last_page(spark):
+    inbox, out = _scratch(), _scratch()
+    state = ["stopped"]
+    ledger = lambda: _ledger(spark, state[0])
+    start = lambda: S.start_collector(S.read_pages_stream(spark, inbox), ledger, out).awaitTermination()
+    _land(spark, [_page(1, 1, 5)], inbox, "first")
+    start()
+    assert S.streamed_raw_zone(spark, out).count() == 0
+    state[0] = "completed"
+    start()  # no new page has arrived
+    assert [r.job_id for r in S.streamed_raw_zone(spark, out).collect()] == ["a"]
+    _land(spark, [_page(2, 1, 1, status=500)], inbox, "second")  # fetched earlier: the term stops at once
+    start()
+    assert S.streamed_raw_zone(spark, out).count() == 0 and S.streamed_skill_counts(spark, out).count() == 0
+
+
+def test_collecting_again_empties_a_run_that_was_stopped(spark):
+    pages, zone = spark.createDataFrame([_page(1, 1, 5)], PAGES_SCHEMA), _scratch() + "/raw"
+    assert collect_postings(pages, _ledger(spark, "completed"), zone).count() == 1
+    assert collect_postings(pages, _ledger(spark, "stopped"), zone).count() == 0
+
+
+def test_runs_within_a_second_and_changed_runs(spark):
+    raw = T.raw_jobs(spark, data_dir("odd")).limit(2).drop("collected_date")
+    at = lambda micros: F.lit(datetime(2025, 1, 1, 0, 0, 0, micros)).cast("timestamp_ntz")
+    one, two = raw.withColumn("collected_date", at(1000)), raw.withColumn("collected_date", at(2000))
+    store = _scratch()
+    I.update_jobs(one.unionByName(two), store)
+    assert I.read_jobs_store(spark, store).count() == 4
+    I.update_jobs(one.limit(1).withColumn("job_title", F.lit("changed")), store)
+    assert I.read_jobs_store(spark, store).count() == 3
+    assert I.read_jobs_store(spark, store).where("job_title = 'changed'").count() == 1
+
+
+def test_the_current_table_keeps_its_number_of_buckets(spark):
+    raw, store = T.raw_jobs(spark, data_dir("odd")), _scratch()
+    I.merge_current(raw, store, buckets=4)
+    I.merge_current(raw, store, buckets=8)
+    got = I.read_current(spark, store)
+    assert got.count() == got.select("job_id").distinct().count()
