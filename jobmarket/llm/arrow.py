@@ -63,20 +63,38 @@ class Remembered:
 
     def _forget(self) -> None:
         self.known, self.flat, self.sizes = _Numbers(), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self.starts = self.sizes
 
-    def ids(self, rows: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all rows of words, one after the other, and where each row ends."""
-        if len(self.known) > self.limit:
-            self._forget()
-        codes, counts = [], []
-        for words in rows:
-            codes.extend(map(self.known.__getitem__, words))
-            counts.append(len(words))
+    def numbers(self, words: Iterable[str]) -> np.ndarray:
+        """A number for each word, valid until the next call of ``start``; new words are encoded."""
+        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64)
         new = list(islice(self.known, len(self.sizes), None))
         if new:
             flat, sizes = self.encode(new)
             self.flat, self.sizes = np.concatenate([self.flat, flat]), np.concatenate([self.sizes, sizes])
-        words = np.array(codes, np.int64)
-        lengths = self.sizes[words]
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
-        return self.flat[ranges((np.cumsum(self.sizes) - self.sizes)[words], lengths)], ends
+            self.starts = np.cumsum(self.sizes) - self.sizes
+        return numbers
+
+    def start(self) -> None:
+        """Forget all words if too many are known."""
+        if len(self.known) > self.limit:
+            self._forget()
+
+    def gather(self, numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of rows of ``counts`` words each, one after the other, and where each row ends."""
+        lengths = self.sizes[numbers]
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts, dtype=np.int64)]
+        return self.flat[ranges(self.starts[numbers], lengths)], ends
+
+    def ids(self, rows: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all rows of words, one after the other, and where each row ends."""
+        self.start()
+        counts: list[int] = []
+
+        def words() -> Iterator[str]:
+            for row in rows:
+                counts.append(len(row))
+                yield from row
+
+        numbers = self.numbers(words())
+        return self.gather(numbers, np.array(counts, np.int64))

@@ -9,24 +9,30 @@ of document id; the manifest gives each shard's ``base``, the number of tokens b
 
 from __future__ import annotations
 
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmarket.llm.arrow import Remembered, slices
+from jobmarket.llm.arrow import Remembered, ranges, slices
 from jobmarket.session import checkpoint_root
 
-_SLICE = 1 << 20
+_SLICE = 8 << 20
 #: Distinct words whose ids a task remembers before it starts anew.
 REMEMBERED = 500_000
+#: Words of letters that the tokenizer gets as one text.
+_GROUP = 64
+#: How the vocabulary marks tokens that end a word.
+_WORD_END = "</w>"
 _MANIFEST = "shard int, name string, documents bigint, tokens bigint, width int"
 
 
@@ -36,12 +42,16 @@ def _parts(word: str) -> list[str]:
     The tokenizer ignores case, so plain words are looked up in lower case.
     """
     core = word.rstrip(".,")
-    core = core.lower() if core.isascii() else core
-    return [core, word[len(core) :]] if core[-1:].isalnum() else [word]
+    if core.isascii():
+        core = last = core.lower()
+    else:  # normalizing can split the last letter into a letter and a mark, which joins the stop after it
+        last = unicodedata.normalize("NFC", core[-1]).lower()
+    return [core, word[len(core) :]] if last[-1:].isalnum() else [word]
 
 
+@lru_cache(maxsize=1)  # the tasks of one worker process share what they remember
 def _encoder(tokenizer: str):
-    """A function from texts to their ids, one after the other, and where each text ends.
+    """A function from a text column to its ids, one after the other, and where each text ends.
 
     Words between blanks are encoded by themselves and remembered, which needs a
     tokenizer that ignores case, drops white space and merges letters or digits with nothing else.
@@ -53,10 +63,32 @@ def _encoder(tokenizer: str):
 
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True  # their names in a text are ordinary text
+    vocabulary = model.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends_word[[number for token, number in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def batch(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in model.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(f) for f in found], np.int64)
+        """Words of letters go to the tokenizer many at a time, and are told apart by the tokens that end a word."""
+        letters = [i for i, word in enumerate(words) if word.isalpha()]
+        single = [i for i, word in enumerate(words) if not word.isalpha()]
+        groups = [letters[at : at + _GROUP] for at in range(0, len(letters), _GROUP)]
+        order, flat, sizes = [], [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for group, ids in zip(groups, batch([" ".join([words[i] for i in group]) for group in groups])):
+            stops = np.flatnonzero(ends_word[ids]) + 1
+            if len(stops) == len(group):
+                order.extend(group)
+                flat.append(ids)
+                sizes.append(np.diff(stops, prepend=0))
+            else:  # normalizing split a letter into a letter and a mark
+                single.extend(group)
+        rest = batch([words[i] for i in single])
+        flat = np.concatenate(flat + rest)
+        sizes = np.concatenate([*sizes, np.array([len(ids) for ids in rest], np.int64)])
+        place = np.argsort(np.array(order + single, np.int64))
+        return flat[ranges((np.cumsum(sizes) - sizes)[place], sizes[place])], sizes[place]
 
     parts = Remembered(encode, REMEMBERED)
 
@@ -65,7 +97,15 @@ def _encoder(tokenizer: str):
         return found, np.diff(ends, prepend=0)
 
     remembered = Remembered(encode_words, REMEMBERED)
-    return lambda texts: remembered.ids((t or "").replace("\n", " ").split(" ") for t in texts)
+
+    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        rows = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = rows.flatten().dictionary_encode()
+        remembered.start()
+        numbers = remembered.numbers(words.dictionary.to_pylist())
+        return remembered.gather(numbers[words.indices.to_numpy()], pc.list_value_length(rows).to_numpy())
+
+    return encode_texts
 
 
 def write_token_files(
@@ -103,7 +143,7 @@ def write_token_files(
             for batch in batches:
                 keys.write(batch.column(0).fill_null(-(2**63)).to_numpy().astype("<i8"))
                 for part in slices(batch.column(1), _SLICE):
-                    found, ends = encode(part.to_pylist())
+                    found, ends = encode(part)
                     ids.write(np.insert(found, ends, end_id).astype(f"<u{width}"))
                     ends = tokens + ends + np.arange(1, len(part) + 1)
                     offsets.write(ends.astype("<i8"))

@@ -10,6 +10,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -281,3 +282,14 @@ def test_token_files_keep_rows_without_an_id(spark):
         manifest = token_files.write_token_files(docs, path, file.read(), 2, 49_408)
     rows = token_files.read_token_files(manifest, path).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 3), (3, 1), (3, 2)]
+
+
+def test_token_files_of_letters_that_normalizing_splits(spark):
+    """Texts made up for the test: a split-off mark joins the stop after it, and word ends are counted right."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        text = file.read()
+    model = Tokenizer.from_str(text)
+    texts = ["İ,", "İstanbul שׁ. שׁ, a", "it's IT'S 12a.,", "", " \n ", "a\tb　c \x1c", "ΟΔΟΣ. ﬁn"]
+    found, ends = token_files._encoder(text)(pa.array(texts))
+    want = [model.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in np.split(found, ends[:-1])] == want
