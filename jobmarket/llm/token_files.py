@@ -199,5 +199,6 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                         ["doc_id", "start", "n_tokens", "ids_crc32", "ids"],
                     )
 
-    shards = manifest.repartition("shard")
+    # A task for each shard: the manifest is so small that Spark would give it all to one.
+    shards = manifest.repartitionByRange(max(1, manifest.count()), "shard")
     return shards.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
