@@ -92,6 +92,21 @@ def posting_lifetime(raw: DataFrame) -> DataFrame:
     )
 
 
+def posting_reappearance(sightings: DataFrame) -> DataFrame:
+    """Per return of a posting after a gap: the run that last saw it, the run that sees it again, the runs between."""
+    seen = sightings.select(_job_id().alias("job_id"), "collected_date").distinct()
+    w = Window.partitionBy("job_id").orderBy("seq")
+    return (
+        seen.where(F.col("job_id").isNotNull())
+        .join(_run_sequence(sightings), "collected_date")
+        .select(
+            "job_id", F.lag("collected_date").over(w).alias("last_seen"), F.col("collected_date").alias("returned_at"),
+            (F.col("seq") - F.lag("seq").over(w) - 1).cast("long").alias("missed_runs"),
+        )
+        .where("missed_runs > 0")
+    )
+
+
 def posting_changes(raw: DataFrame) -> DataFrame:
     """Per job id and run after its first: the columns that differ from the previous run that saw it.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmarket.session import checkpoint_root
 
 
 def term_yield(hits: DataFrame) -> DataFrame:
@@ -56,3 +57,44 @@ def term_overlap(hits: DataFrame) -> DataFrame:
         .groupBy("run_id", F.col("p.term_a").alias("term_a"), F.col("p.term_b").alias("term_b"))
         .agg(F.sum("jobs").cast("long").alias("shared_jobs"))
     )
+
+
+def search_term_plan(hits: DataFrame, terms: DataFrame) -> DataFrame:
+    """Search terms ordered by how many postings each adds to those before it, with the share covered so far.
+
+    Postings are counted once per set of terms that find them.  Each place is then one small
+    aggregate over these sets, of one row per search term; ties go to the lower rank.
+    """
+    spark = hits.sparkSession
+    checkpoint_root(spark)
+    names = terms.groupBy("term_rank").agg(F.min("search_term").alias("search_term"))
+    sets = (
+        hits.where(F.col("job_id").isNotNull())
+        .join(names, "term_rank", "left_semi")
+        .groupBy("job_id")
+        .agg(F.array_sort(F.collect_set("term_rank")).alias("terms"))
+        .groupBy("terms")
+        .agg(F.count(F.lit(1)).alias("jobs"))
+        .checkpoint()
+    )
+
+    def gains(left: DataFrame) -> dict[int, int]:
+        per_term = left.select(F.explode("terms").alias("term"), "jobs").groupBy("term").agg(F.sum("jobs").alias("jobs"))
+        return {r.term: r.jobs for r in per_term.collect()}
+
+    waiting = {r.term_rank: r.search_term for r in names.collect()}
+    found = added = gains(sets)
+    total = sets.agg(F.sum("jobs")).first()[0]
+    rows, covered = [], 0
+    while waiting:
+        best = min(waiting, key=lambda rank: (-added.get(rank, 0), rank))
+        new = added.get(best, 0)
+        covered += new
+        share = covered / total if total else None
+        rows.append((len(rows) + 1, best, waiting.pop(best), found.get(best, 0), new, covered, share))
+        if new:
+            sets = sets.where(~F.array_contains("terms", F.lit(best)))
+            added = gains(sets)
+    return spark.createDataFrame(
+        rows, "place int, term_rank int, search_term string, found bigint, added bigint, covered bigint, share double"
+    )

@@ -98,6 +98,9 @@ _ON_JOBS = {
 }
 
 _ON_RAW = [
+    "pages_to_refetch",
+    "posting_reappearance",
+    "posting_versions",
     "raw_csv_round_trip",
     "null_profile",
     "raw_run_profile",
@@ -127,8 +130,10 @@ ORACLE_SQL.update({name: over_jobs(sql_text(body)) for name, body in _ON_JOBS.it
 ORACLE_SQL.update({name: sql_text(name) for name in _ON_RAW})
 ORACLE_SQL.update({name: over_pages(sql_text(name)) for name in _ON_PAGES})
 ORACLE_SQL["stream_collect_postings"] = ORACLE_SQL["collect_postings"]
-ORACLE_SQL["current_skill_counts"] = over_jobs(
-    sql_text("skill_counts"), source="current_rows", prefix=f"current_rows AS ({sql_text('merge_current_jobs')}), "
-)
+ORACLE_SQL["stream_paging_report"] = ORACLE_SQL["paging_report"]
+for _name, _body in [("current_skill_counts", "skill_counts"), ("skill_pairs", "skill_pairs"), ("skill_candidates", "skill_candidates")]:
+    ORACLE_SQL[_name] = over_jobs(
+        sql_text(_body), source="current_rows", prefix=f"current_rows AS ({sql_text('merge_current_jobs')}), "
+    )
 ORACLE_SQL["end_to_end_run"] = _pages_then_jobs(sql_text("run_summary"))
 ORACLE_SQL["stream_skill_counts"] = _pages_then_jobs(sql_text("skill_counts"))

@@ -18,6 +18,7 @@ from jobmarket.operators import history as H
 from jobmarket.operators import quality as Q
 from jobmarket.operators import searches as S
 from jobmarket.operators import segments as G
+from jobmarket.operators import skills as K
 from jobmarket.operators import tuning as U
 from jobmarket.operators.dedup import first_hits
 from jobmarket.operators.jobs import feature_rows, job_skills as link_rows, jobs_table as build_jobs, with_skills
@@ -25,8 +26,10 @@ from jobmarket.plans import collect as collect_plan
 from jobmarket.plans import incremental as incremental_plan
 from jobmarket.plans.pipeline import run_pipeline
 from jobmarket.plans.publish import publish
+from jobmarket.plans.snapshots import export_snapshots
 from jobmarket.plans.storage import is_directory
 from jobmarket.plans.transform import export_path, transform_postings as transform_plan
+from jobmarket.plans.versions import add_run, read_versions
 from jobmarket.schemas import JOBS_EXPORT_SCHEMA, RAW_COLUMNS
 from jobmarket.session import scratch_path
 from jobmarket.sources import pages as P
@@ -34,6 +37,7 @@ from jobmarket.sources import tables as T
 from jobmarket.sources.csv import export_csv as export_csv_file
 from jobmarket.sources.csv import read_csv, scan_raw, write_raw
 from jobmarket.streaming import collect as stream
+from jobmarket.streaming.paging import read_paging_report, start_paging_report
 
 
 def _jobs(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -251,6 +255,19 @@ def posting_changes(spark: SparkSession, root: str) -> DataFrame:
     return H.posting_changes(T.raw_jobs(spark, root))
 
 
+def posting_reappearance(spark: SparkSession, root: str) -> DataFrame:
+    return H.posting_reappearance(T.sightings(spark, root))
+
+
+def posting_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Add the runs of the raw zone to a stored history, one after the other, and read it back."""
+    store = scratch_path(spark, "posting-versions")
+    raw = T.raw_jobs(spark, root).where("collected_date is not null")
+    for run in raw.select("collected_date").distinct().orderBy("collected_date").collect():
+        add_run(raw.where(F.col("collected_date") == F.lit(run.collected_date)), run.collected_date, store)
+    return read_versions(spark, store)
+
+
 def run_ledger_check(spark: SparkSession, root: str) -> DataFrame:
     return H.run_ledger_check(T.collection_runs(spark, root), T.search_pages(spark, root), T.raw_jobs(spark, root))
 
@@ -264,9 +281,12 @@ def merge_current_jobs(spark: SparkSession, root: str) -> DataFrame:
     return incremental_plan.read_current(spark, store)
 
 
+def _current_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    return H.latest_versions(T.raw_jobs(spark, root).select("job_id", "collected_date", "description"))
+
+
 def current_skill_counts(spark: SparkSession, root: str) -> DataFrame:
-    needed = T.raw_jobs(spark, root).select("job_id", "collected_date", "description")
-    return C.skill_counts(link_rows(with_skills(H.latest_versions(needed))))
+    return C.skill_counts(link_rows(with_skills(_current_descriptions(spark, root))))
 
 
 def incremental_jobs_update(spark: SparkSession, root: str) -> DataFrame:
@@ -315,15 +335,17 @@ def collect_postings(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _pages_stream(spark: SparkSession, root: str) -> DataFrame:
+    dataset = T.table_path(root, "search_pages")
+    if is_directory(spark, dataset):
+        return stream.read_pages_stream(spark, dataset)
+    return stream.read_pages_stream(spark, root, glob="search_pages.parquet")
+
+
 def _run_stream(spark: SparkSession, root: str) -> str:
     """Stream the landed pages of ``root`` through the collector until all have been read."""
     out = scratch_path(spark, "stream-collect")
-    dataset = T.table_path(root, "search_pages")
-    if is_directory(spark, dataset):
-        pages = stream.read_pages_stream(spark, dataset)
-    else:
-        pages = stream.read_pages_stream(spark, root, glob="search_pages.parquet")
-    query = stream.start_collector(pages, lambda: T.collection_runs(spark, root), out)
+    query = stream.start_collector(_pages_stream(spark, root), lambda: T.collection_runs(spark, root), out)
     query.awaitTermination()
     return out
 
@@ -336,6 +358,21 @@ def stream_skill_counts(spark: SparkSession, root: str) -> DataFrame:
     return stream.streamed_skill_counts(spark, _run_stream(spark, root))
 
 
+def stream_paging_report(spark: SparkSession, root: str) -> DataFrame:
+    """The paging report as the stream of landed pages leaves it."""
+    out = scratch_path(spark, "stream-paging")
+    start_paging_report(_pages_stream(spark, root), out).awaitTermination()
+    return read_paging_report(spark, out)
+
+
+def pages_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    return P.pages_to_refetch(T.search_pages(spark, root), T.search_terms(spark, root))
+
+
+def search_term_plan(spark: SparkSession, root: str) -> DataFrame:
+    return S.search_term_plan(P.flatten_postings(T.search_pages(spark, root)), T.search_terms(spark, root))
+
+
 # --- files and whole jobs -----------------------------------------------------------------
 
 
@@ -383,3 +420,15 @@ def skills_by_search_term(spark: SparkSession, root: str) -> DataFrame:
 
 def employment_terms_counts(spark: SparkSession, root: str) -> DataFrame:
     return C.employment_terms_counts(T.raw_jobs(spark, root))
+
+
+def skill_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return K.skill_pairs(_current_descriptions(spark, root))
+
+
+def skill_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return K.skill_candidates(_current_descriptions(spark, root))
+
+
+def snapshot_exports(spark: SparkSession, root: str) -> DataFrame:
+    return export_snapshots(T.raw_jobs(spark, root), scratch_path(spark, "snapshots"))

@@ -21,7 +21,7 @@ page or per term, so no single task receives a hot group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.schemas import BODY_OUTLINE_SCHEMA, BODY_SCHEMA, HIT_SCHEMA, HITS_AS_TEXT_SCHEMA
@@ -119,18 +119,18 @@ def _reason_bad() -> F.Column:
     )
 
 
-def page_barriers(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def page_barriers(outline: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Candidate pages of each term with the term's first stop.
 
     Returns one row per (run, term, offset) with the page facts plus
     ``stop_offset`` (the first offset not accepted) and ``stop_reason`` of its term.
 
-    The per-page outline is read from the bodies once and checkpointed: it is a
+    ``outline`` is read from the bodies once and checkpointed: it is a
     few numbers per page, while the bodies are the bulk of the input, and the
     self-join and aggregates below all read it.
     """
-    checkpoint_root(pages.sparkSession)
-    page = _one_page_per_offset(page_outline(pages), page_size).checkpoint(eager=True)
+    checkpoint_root(outline.sparkSession)
+    page = _one_page_per_offset(outline, page_size).checkpoint(eager=True)
     successor = page.select(
         "run_id", "term_rank", (F.col("page_offset") - page_size).alias("page_offset"),
         F.lit(True).alias("has_next"),
@@ -164,7 +164,7 @@ def page_barriers(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def accepted_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Pages the paging rules accept: one row per (run_id, term_rank, page_offset)."""
     return (
-        page_barriers(pages, page_size)
+        page_barriers(page_outline(pages), page_size)
         .where(F.col("good") & (F.col("page_offset") < F.col("stop_offset")))
         .select(
             "run_id", "term_rank", "search_term", "page_offset", "page_id",
@@ -175,8 +175,13 @@ def accepted_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def paging_report(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per (run, term) with any landed page: pages landed and accepted, hits, why paging stopped."""
-    barriers = page_barriers(pages, page_size)
-    landed = pages.groupBy(*TERM_KEYS).agg(
+    return outline_report(page_outline(pages), page_size)
+
+
+def outline_report(outline: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """``paging_report`` from the outlines of the landed pages."""
+    barriers = page_barriers(outline, page_size)
+    landed = outline.groupBy(*TERM_KEYS).agg(
         F.min("search_term").alias("search_term"),
         F.count_distinct("page_offset").alias("pages_landed"),
     )
@@ -197,6 +202,38 @@ def paging_report(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
+def pages_to_refetch(pages: DataFrame, terms: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Series of result pages that a run lacks, per run and search term, for fetching them again.
+
+    A term's greatest total says which offsets there should be; without a readable page that
+    is the first one.  Gaps are found between the neighbours that landed with hits, so the
+    work follows the pages, not the total.  Every run is held against every search term, a
+    short list, since a term without any page is missing as well.
+    """
+    readable = page_outline(pages).where((F.col("status") == 200) & F.col("is_object"))
+    expected = readable.groupBy(*TERM_KEYS).agg(F.greatest(F.max("total"), F.lit(0)).alias("total"))
+    names = terms.groupBy("term_rank").agg(F.min("search_term").alias("search_term"))
+    searched = pages.select("run_id").distinct().crossJoin(names).join(expected, TERM_KEYS, "left")
+    end = F.ceil(F.coalesce("total", F.lit(1)) / page_size).cast("long") * page_size
+    searched = searched.select(*TERM_KEYS, "search_term", end.alias("end"))
+    offset = F.col("page_offset").cast("long")
+    have = (
+        readable.where((F.col("hits") > 0) & (offset >= 0) & (offset % page_size == 0))
+        .select(*TERM_KEYS, offset.alias("at"))
+        .distinct()
+        .join(searched, TERM_KEYS)
+        .where("at < end")
+    )
+    edges = searched.select(*TERM_KEYS, F.explode(F.array(F.lit(-page_size).cast("long"), "end")).alias("at"), "search_term", "end")
+    following = F.lead("at").over(Window.partitionBy(*TERM_KEYS).orderBy("at"))
+    gaps = edges.unionByName(have).withColumn("next", following).where(F.col("next") > F.col("at") + page_size)
+    return gaps.select(
+        *TERM_KEYS, "search_term", (F.col("at") + page_size).alias("first_offset"),
+        (F.col("next") - page_size).alias("last_offset"),
+        ((F.col("next") - F.col("at")) / page_size - 1).cast("long").alias("pages"),
+    )
+
+
 def quarantine_bad_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame:
     """Distinct landed pages that cannot be used: error status or a body that is not a JSON object."""
     is_object = is_json_object(F.col("body"))

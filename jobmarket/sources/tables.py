@@ -37,3 +37,11 @@ def collection_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def search_terms(spark: SparkSession, root: str) -> DataFrame:
     return conform(scan_table(spark, root, "search_terms"), TERMS_SCHEMA)
+
+
+def sightings(spark: SparkSession, root: str) -> DataFrame:
+    """(job_id, collected_date) of the raw zone and of the sightings kept from earlier runs."""
+    columns = T.StructType([RAW_SCHEMA["job_id"], RAW_SCHEMA["collected_date"]])
+    return conform(scan_table(spark, root, "raw_jobs"), columns).unionAll(
+        conform(scan_table(spark, root, "earlier_sightings"), columns)
+    )

@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("raw_jobs", "search_pages", "collection_runs", "search_terms")
+TABLES = ("raw_jobs", "search_pages", "collection_runs", "search_terms", "earlier_sightings")
 
 
 def data_dir(name: str) -> str:
