@@ -7,11 +7,11 @@ documents are then drawn with probabilities in proportion to their cell's weight
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobmarket.session import scratch_path
+
 #: Topics and words that point to them, in order of precedence; other texts are "general".
 TOPICS = {
     "legal": ["license", "copyright", "rights reserved", "terms of"],
@@ -19,11 +19,8 @@ TOPICS = {
     "code": ["def ", "import ", "{", "();"],
     "table": [" | ", "\t"],
 }
-#: Values below this share of all tokens are raked together, so there are at most 1,000 of
-#: them for each margin; their documents keep their mutual proportions.
-LEAST_SHARE = 0.001
+#: Targets are the current tokens to this power, unless a margin has its own.
 POWER = 0.9
-_POOLED = "\u0000pooled"  # no stored value starts with a null character and this word
 
 
 def topic(text: Column, topics: dict[str, list[str]] = TOPICS) -> Column:
@@ -38,30 +35,51 @@ def topic(text: Column, topics: dict[str, list[str]] = TOPICS) -> Column:
     return out.otherwise("general")
 
 
-def tempered(tokens: pd.Series, power: float = POWER) -> pd.Series:
-    """Target shares from current tokens: a power below 1 moves weight from large values to small ones."""
-    weights = tokens.astype(float) ** power
-    return weights / weights.sum()
+def _written(table: DataFrame) -> DataFrame:
+    """The table from files of its own, so that later steps know its size and do not compute it again."""
+    path = scratch_path(table.sparkSession, "mixture")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def with_goal(cells: DataFrame, name: str, power: float, given: dict[str, float] | None) -> DataFrame:
+    """``cells`` with the share of all tokens that their value of margin ``name`` is to get, as ``goal_`` and the name.
+
+    That is the share ``given`` for the value, or else its current tokens to a power: one below 1
+    moves weight from large values to small ones.  Shares are scaled to a sum of 1 over the values present.
+    """
+    values = cells.groupBy(name).agg((F.sum("tokens").cast("double") ** power).alias("share"))
+    if given is not None:
+        wanted = cells.sparkSession.createDataFrame(
+            [(value, float(share)) for value, share in given.items()], f"{name} string, share double"
+        )
+        values = values.drop("share").join(wanted, name, "left").fillna(0.0, ["share"])
+    values = _written(values)
+    total = values.agg(F.sum("share")).first()[0] or 1.0
+    return cells.join(values.select(name, (F.col("share") / total).alias(f"goal_{name}")), name)
 
 
-def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], rounds: int = 200, tolerance: float = 1e-6) -> np.ndarray:
-    """Token weights of the cells whose margins meet ``targets`` (shares by value).
+def rake(cells: DataFrame, names: list[str], rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """``cells`` with the ``weight`` at which each margin in ``names`` has the shares of its ``goal_`` column.
 
     Stops when every margin is met within ``tolerance`` or after ``rounds``; targets that
     contradict each other are met as well as the last round does.
     """
-    weight = cells["tokens"].to_numpy(float)
-    weight = weight / max(weight.sum(), 1e-300)
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    cells = cells.withColumn("weight", F.col("tokens") / F.lit(float(total)))
     for _ in range(rounds):
         worst = 0.0
-        for column, target in targets.items():
-            now = pd.Series(weight).groupby(cells[column].to_numpy()).sum()
-            factor = (target.reindex(now.index).fillna(0.0) / now.where(now > 0)).fillna(0.0)
-            worst = max(worst, float((factor[now > 0] - 1).abs().max()) if (now > 0).any() else 0.0)
-            weight = weight * cells[column].map(factor).to_numpy(float)
+        for name in names:
+            now = cells.groupBy(name).agg(F.sum("weight").alias("now"))
+            factor = F.when(F.col("now") > 0, F.col(f"goal_{name}") / F.col("now"))  # null where no weight is left
+            cells = _written(
+                cells.drop("factor").join(now, name).withColumn("factor", factor)
+                .withColumn("weight", F.col("weight") * F.coalesce("factor", F.lit(0.0))).drop("now")
+            )
+            worst = max(worst, cells.agg(F.max(F.abs(F.col("factor") - 1))).first()[0] or 0.0)
         if worst < tolerance:
             break
-    return weight
+    return cells
 
 
 def mix(
@@ -75,7 +93,7 @@ def mix(
     ``powers`` or else ``POWER`` (1 holds them as they are).  The sample is the largest whose expected tokens meet the targets.  Draws depend on the
     columns in ``key`` and the seed only, so a retried task draws alike and repeated rows
     stay or go together.  Null margins are a value of their own; documents without tokens
-    follow their cell.  Adds ``tokens``, the margins prefixed ``mix_``, ``probability`` and
+    follow their cell, and a cell without any tokens stays.  Adds ``tokens``, the margins prefixed ``mix_``, ``probability`` and
     ``sampled``, replacing columns of those names.
     """
     names = list(margins)
@@ -87,41 +105,13 @@ def mix(
         F.struct(*(c for c in docs.columns if c not in {*added, "probability", "sampled"})).alias("row"),
         draw, *(c.alias(n) for n, c in added.items()),
     )
-    # One pass: tokens of every combination, then the values large enough to rake by themselves.
-    grouped = rows.groupBy(*(f"mix_{n}" for n in names)).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    everything = grouped.agg(F.sum("tokens")).first()[0] or 0
-    large = {}
-    for name in names:
-        values = grouped.groupBy(f"mix_{name}").agg(F.sum("tokens").alias("tokens"))
-        wanted = F.col("tokens") >= max(1.0, LEAST_SHARE * everything)
-        large[name] = sorted(r[0] for r in values.filter(wanted).collect())
-
-    def stratum(name: str) -> Column:
-        return F.when(F.col(f"mix_{name}").isin(large[name]), F.col(f"mix_{name}")).otherwise(_POOLED)
-
-    cells = (
-        grouped.groupBy(*(stratum(n).alias(n) for n in names)).agg(F.sum("tokens").alias("tokens")).toPandas()
-    )
-    goal = {}
-    for name in names:
-        now = cells.groupby(name)["tokens"].sum()
-        goal[name] = tempered(now, (powers or {}).get(name, POWER))
-        if targets and name in targets:
-            given = pd.Series(targets[name], dtype=float).reindex(now.index).fillna(0.0)
-            goal[name] = given / max(given.sum(), 1e-300)
-    weight = rake(cells, goal) if len(cells) else np.zeros(0)
-    rate = np.divide(weight, cells["tokens"].to_numpy(float), out=np.zeros(len(cells)), where=cells["tokens"].to_numpy() > 0)
-    cells["probability"] = np.where(cells["tokens"] > 0, rate / max(rate.max(initial=0), 1e-300), 1.0)
-    spark = docs.sparkSession
-    kind = ", ".join(f"cell_{n} string" for n in names) + ", probability double"
-    # At most one row for each combination of strata.
-    rates = spark.createDataFrame(
-        [(*(str(r[n]) for n in names), float(r["probability"])) for r in cells.to_dict("records")], kind
-    )
-    matched = None
+    columns = [f"mix_{n}" for n in names]
+    cells = _written(rows.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0"))
     for name in names:
-        same = stratum(name) == F.col(f"cell_{name}")
-        matched = same if matched is None else matched & same
-    return rows.join(F.broadcast(rates), matched, "left").select(
+        cells = with_goal(cells, f"mix_{name}", (powers or {}).get(name, POWER), (targets or {}).get(name))
+    rates = rake(_written(cells), columns).select(*columns, (F.col("weight") / F.col("tokens")).alias("rate"))
+    highest = rates.agg(F.max("rate")).first()[0] or 1.0
+    rates = rates.select(*columns, (F.col("rate") / highest).alias("probability"))
+    return rows.join(rates, columns, "left").fillna(1.0, ["probability"]).select(
         "row.*", *added, "probability", (F.col("draw") < F.col("probability")).alias("sampled")
     )

@@ -229,6 +229,21 @@ def test_mixture_meets_its_targets(spark):
     assert got.probability.max() == pytest.approx(1) and abs(got.sampled.sum() - got.probability.sum()) < 120
 
 
+def test_mixture_balances_every_small_source(spark):
+    # One source with a third of the tokens and 1,200 sources with less than a thousandth each.
+    rows = [(i, "hot" if i < 1200 else f"s{i % 1200}") for i in range(3600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string")
+
+    def shares(goal):
+        got = mixing.mix(docs, {"source": F.col("source")}, F.lit(10), ["doc_id"], goal).toPandas()
+        return got.groupby("source").probability.sum() / got.probability.sum()
+
+    hot, small = 1200**mixing.POWER, 2**mixing.POWER
+    assert shares(None)["hot"] == pytest.approx(hot / (hot + 1200 * small), abs=1e-6)
+    named = shares({"source": {"hot": 0.5, "s3": 0.3, "s4": 0.2}})
+    assert named[named > 0].to_dict() == pytest.approx({"hot": 0.5, "s3": 0.3, "s4": 0.2}, abs=1e-6)
+
+
 def test_passages(spark, folder, texts):
     got = queries.repeated_passages(spark, folder).collect()
     words = {i: (t or "").lower().split() for i, t in enumerate(texts)}
