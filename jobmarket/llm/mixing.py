@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobmarket.session import scratch_path
+from jobmarket.session import written
 
 #: Topics and words that point to them, in order of precedence; other texts are "general".
 TOPICS = {
@@ -35,13 +35,6 @@ def topic(text: Column, topics: dict[str, list[str]] = TOPICS) -> Column:
     return out.otherwise("general")
 
 
-def _written(table: DataFrame) -> DataFrame:
-    """The table from files of its own, so that later steps know its size and do not compute it again."""
-    path = scratch_path(table.sparkSession, "mixture")
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def with_goal(cells: DataFrame, name: str, power: float, given: dict[str, float] | None) -> DataFrame:
     """``cells`` with the share of all tokens that their value of margin ``name`` is to get, as ``goal_`` and the name.
 
@@ -54,7 +47,7 @@ def with_goal(cells: DataFrame, name: str, power: float, given: dict[str, float]
             [(value, float(share)) for value, share in given.items()], f"{name} string, share double"
         )
         values = values.drop("share").join(wanted, name, "left").fillna(0.0, ["share"])
-    values = _written(values)
+    values = written(values, "mixture")
     total = values.agg(F.sum("share")).first()[0] or 1.0
     return cells.join(values.select(name, (F.col("share") / total).alias(f"goal_{name}")), name)
 
@@ -72,9 +65,10 @@ def rake(cells: DataFrame, names: list[str], rounds: int = 200, tolerance: float
         for name in names:
             now = cells.groupBy(name).agg(F.sum("weight").alias("now"))
             factor = F.when(F.col("now") > 0, F.col(f"goal_{name}") / F.col("now"))  # null where no weight is left
-            cells = _written(
+            cells = written(
                 cells.drop("factor").join(now, name).withColumn("factor", factor)
-                .withColumn("weight", F.col("weight") * F.coalesce("factor", F.lit(0.0))).drop("now")
+                .withColumn("weight", F.col("weight") * F.coalesce("factor", F.lit(0.0))).drop("now"),
+                "mixture",
             )
             worst = max(worst, cells.agg(F.max(F.abs(F.col("factor") - 1))).first()[0] or 0.0)
         if worst < tolerance:
@@ -106,10 +100,10 @@ def mix(
         draw, *(c.alias(n) for n, c in added.items()),
     )
     columns = [f"mix_{n}" for n in names]
-    cells = _written(rows.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0"))
+    cells = written(rows.groupBy(*columns).agg(F.sum("tokens").alias("tokens")).filter("tokens > 0"), "mixture")
     for name in names:
         cells = with_goal(cells, f"mix_{name}", (powers or {}).get(name, POWER), (targets or {}).get(name))
-    rates = rake(_written(cells), columns).select(*columns, (F.col("weight") / F.col("tokens")).alias("rate"))
+    rates = rake(written(cells, "mixture"), columns).select(*columns, (F.col("weight") / F.col("tokens")).alias("rate"))
     highest = rates.agg(F.max("rate")).first()[0] or 1.0
     rates = rates.select(*columns, (F.col("rate") / highest).alias("probability"))
     return rows.join(rates, columns, "left").fillna(1.0, ["probability"]).select(

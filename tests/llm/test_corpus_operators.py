@@ -255,6 +255,20 @@ def test_passages(spark, folder, texts):
             assert row.stop - row.start == 60
 
 
+def _say(rng, n):
+    return " ".join("".join(rng.choices("abcdeghilmnorstu", k=7)) for _ in range(n))
+
+
+def test_passages_around_a_stock_phrase(spark):
+    # Invented texts: all hold one phrase of 42 words; 100 pairs far apart also share the 18 words after it.
+    rng = random.Random(3)
+    stock = _say(rng, 42)
+    ends = [_say(rng, 18) for _ in range(100)]
+    rows = [(i, f"{_say(rng, 40)} {stock} {ends[i % 300] if i % 300 < 100 else _say(rng, 18)} {_say(rng, 40)}") for i in range(600)]
+    got = passages.near_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(i + 300, i) for i in range(100)} <= {(r.doc_id, r.other_id) for r in got}
+
+
 def test_windows_partition_all_long_stretches():
     hashes = np.array([random.Random(i % 17).getrandbits(64) for i in range(60)], np.uint64)
     counts = np.array([25, 0, 35])
