@@ -269,6 +269,18 @@ def test_passages_around_a_stock_phrase(spark):
     assert {(i + 300, i) for i in range(100)} <= {(r.doc_id, r.other_id) for r in got}
 
 
+def test_passages_with_one_changed_word(spark):
+    # Invented texts: 1,000 passages of 50 words, each repeated with another word in the middle.
+    rng, rows = random.Random(4), []
+    for i in range(1000):
+        words = _say(rng, 54).split()
+        rows.append((i, " ".join(words)))
+        words[27] = "changed"
+        rows.append((i + 1000, " ".join(words)))
+    got = passages.near_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len({r.doc_id for r in got if r.other_id == r.doc_id - 1000}) >= 998
+
+
 def test_windows_partition_all_long_stretches():
     hashes = np.array([random.Random(i % 17).getrandbits(64) for i in range(60)], np.uint64)
     counts = np.array([25, 0, 35])
