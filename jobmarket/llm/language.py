@@ -36,6 +36,8 @@ SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
 _TOP = 0x323B0
 _SLICE = 1 << 20
+_SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("language", pa.string())])
+_ANSWER = pa.struct([("language", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
 
 
 def letter_table() -> np.ndarray:
@@ -187,10 +189,12 @@ def identify(text: Column, model: LanguageModel, spark, penalty: float = SWITCH_
         table, languages, *known = shared.value
         names = pa.array([*languages, UNDETERMINED], pa.string())
         for texts in columns:
-            words = []
-            for part in slices(texts, _SLICE):
-                words.append(_words(part.to_pylist(), table, *known, starts, scripts))
-            yield _answers(words, names, penalty)
+            # Decoded slice by slice: the scores of a whole batch would take memory for every language.
+            parts = [
+                _answers(*_words(part.to_pylist(), table, *known, starts, scripts), names, penalty)
+                for part in slices(texts, _SLICE)
+            ]
+            yield pa.concat_arrays(parts) if parts else pa.array([], _ANSWER)
 
     batches.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     kind = "struct<language: string, score: double, spans: array<struct<start: int, stop: int, language: string>>>"
@@ -217,10 +221,8 @@ def _words(texts, table, likelihood, written_in, starts, scripts):
     return np.bincount(owner, minlength=len(texts)), (begin - offsets[owner]).astype(np.int32), size.astype(np.int32), scores
 
 
-def _answers(parts: list[tuple], names: pa.Array, penalty: float) -> pa.Array:
+def _answers(counts, begin, size, scores, names: pa.Array, penalty: float) -> pa.Array:
     none = len(names) - 1
-    counts, begin, size, scores = (np.concatenate(x) for x in zip(*parts)) if parts else (
-        np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros((0, none), np.float32))
     labels = decode(scores - scores.max(axis=1, keepdims=True) if len(scores) else scores, counts, penalty)
     owner = np.repeat(np.arange(len(counts)), counts)
     letters = np.bincount(owner * max(none, 1) + labels, size, minlength=len(counts) * max(none, 1)).reshape(-1, max(none, 1))
