@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmarket.llm import bpe, language, licenses, line_dedup, mixing, passages, simhash, token_files, top_k
+from jobmarket.llm import bpe, language, licenses, line_dedup, mixing, passages, simhash, token_files, top_k, whitening
 from jobmarket.llm.exact_dedup import exact_dedup
 from jobmarket.session import scratch_path
 
@@ -119,6 +119,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(vectors.filter("vec_id % 100 = 0"), vectors, 10)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in the coordinates of its 16 strongest components, each of variance one."""
+    vectors = (
+        read(spark, folder, "embeddings")
+        .filter("embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))")
+        .select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000).alias("vector"))
+    )
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
 def mixture(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Documents with probabilities that even out sources and languages and hold the topics' shares."""
     margins = {"source": F.col("source"), "lang": F.col("lang"), "topic": mixing.topic(F.col("text"))}
