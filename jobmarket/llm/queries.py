@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmarket.llm import bpe, language, licenses, line_dedup, mixing, passages, simhash, token_files, top_k, whitening
+from jobmarket.llm.divergence import source_divergence
 from jobmarket.llm.exact_dedup import exact_dedup
 from jobmarket.session import scratch_path
 
@@ -119,6 +120,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(vectors.filter("vec_id % 100 = 0"), vectors, 10)
 
 
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in vocabulary, and the terms typical of each."""
+    return source_divergence(read(spark, folder, "documents"))
+
+
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding in the coordinates of its 16 strongest components, each of variance one."""
     vectors = (
