@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobmarket.llm import bpe, language, licenses, line_dedup, mixing, passages, simhash, token_files, top_k, whitening
 from jobmarket.llm.divergence import source_divergence
 from jobmarket.llm.exact_dedup import exact_dedup
+from jobmarket.llm.ngram_join import similar_texts
 from jobmarket.session import scratch_path
 
 
@@ -120,6 +121,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_k.top_k(vectors.filter("vec_id % 100 = 0"), vectors, 10)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of word 5-grams and class of near copies of every document."""
+    return similar_texts(read(spark, folder, "documents"))
+
+
 def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in vocabulary, and the terms typical of each."""
     return source_divergence(read(spark, folder, "documents"))
