@@ -157,9 +157,16 @@ def _shared_counts(outlines: DataFrame) -> DataFrame:
     return counted.groupBy("owner").agg(F.sum("shared").alias("shared"))
 
 
-def _enough(shared: str, n: str, other: str) -> Column:
-    """Whether ``shared`` n-grams link texts of ``n`` and ``other``."""
-    return F.expr(f"100 * {shared} >= {PERCENT} * ({n} + {other} - {shared})")
+def _similar(pairs: DataFrame, grams: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) that reach the threshold, their overlap counted fragment by fragment."""
+    fragment = F.pmod("gram", F.lit(PAIR_FRAGMENTS)).alias("fragment")
+    segments = written(
+        grams.groupBy("id", fragment).agg(F.first("n").alias("n"), F.collect_list("gram").alias("segment")), "segments"
+    )
+    left, right = (segments.select(F.col("id").alias(x), "fragment", F.col("n").alias(f"n_{x}"), F.col("segment").alias(f"s_{x}")) for x in "ab")
+    counted = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b", "n_a", "n_b")
+    shared = counted.agg(F.sum(F.size(F.array_intersect("s_a", "s_b"))).alias("shared"))
+    return shared.filter(f"100 * shared >= {PERCENT} * (n_a + n_b - shared)").select("a", "b")
 
 
 def _contested(grams: DataFrame) -> DataFrame:
@@ -171,42 +178,34 @@ def _contested(grams: DataFrame) -> DataFrame:
 
 
 def _led(grams: DataFrame, turn: int) -> DataFrame:
-    """Links (``a``, ``b``) of texts with the texts that lead their n-grams, where those reach the threshold.
+    """Links (``a``, ``b``) of texts with the text that leads most of their n-grams.
 
     At first the text leads of which others hold the largest part, as they do of an original
     among its changed copies; in later turns any other.
     """
     order = F.col("held") / F.col("n") if turn == 0 else F.xxhash64("id", F.lit(turn)).cast("double")
-    leaders = grams.groupBy("gram").agg(F.max(F.struct(order.alias("order"), "id", "n", "class")).alias("by"))
-    votes = (
-        grams.join(leaders, "gram").filter("class <> by.class")
-        .groupBy("id", F.col("by.id").alias("leader"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"), F.first("by.n").alias("m"))
-    )
-    return votes.filter(_enough("shared", "n", "m")).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    leaders = grams.groupBy("gram").agg(F.max(F.struct(order.alias("order"), "id", "class")).alias("by"))
+    votes = grams.join(leaders, "gram").filter("class <> by.class").groupBy("id", F.col("by.id").alias("leader")).count()
+    chosen = votes.groupBy("id").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
+    return _similar(chosen.select(F.col("id").alias("a"), "b"), grams)
 
 
 def _paired(grams: DataFrame) -> DataFrame:
-    """Links of texts of different classes, each candidate pair counted fragment by fragment.
+    """Links of texts of different classes, from all pairs that can be similar.
 
     With rare n-grams first, similar texts share one of the first few.
     """
     frequency = written(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")), "frequencies")
     place = F.row_number().over(Window.partitionBy("id").orderBy("texts", "gram"))
     few = grams.join(frequency, "gram").withColumn("place", place).filter(f"place <= held - ceil({PERCENT} * n / 100) + 1")
-    few = written(few.select("gram", "id", "n", "class"), "rare-first")
-    other = few.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "class")))
-    pairs = (
-        few.join(other, "gram")
-        .filter(f"id < other_id and class <> other_class and 100 * least(n, other_n) >= {PERCENT} * greatest(n, other_n)")
-        .select("id", "n", "other_id", "other_n").distinct()
+    few = written(few.select("gram", "id", "n", "class", (F.col("held") - F.col("place") + 1).alias("rest")), "rare-first")
+    other = few.select("gram", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "class", "rest")))
+    # At the first n-gram that two texts share, neither can share more than it has left from there on.
+    reach = F.least("rest", "other_rest")
+    pairs = few.join(other, "gram").filter("id < other_id and class <> other_class").filter(
+        100 * reach >= PERCENT * (F.col("n") + F.col("other_n") - reach)
     )
-    fragment = F.pmod("gram", F.lit(PAIR_FRAGMENTS)).alias("fragment")
-    segments = written(grams.groupBy("id", fragment).agg(F.collect_list("gram").alias("segment")), "segments")
-    others = segments.select(F.col("id").alias("other_id"), "fragment", F.col("segment").alias("other_segment"))
-    counted = pairs.join(segments, "id").join(others, ["other_id", "fragment"]).groupBy("id", "n", "other_id", "other_n")
-    shared = counted.agg(F.sum(F.size(F.array_intersect("segment", "other_segment"))).alias("shared"))
-    return shared.filter(_enough("shared", "n", "other_n")).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
+    return _similar(pairs.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), grams)
 
 
 def similar_texts(docs: DataFrame) -> DataFrame:
