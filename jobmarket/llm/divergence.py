@@ -85,7 +85,7 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     """
     docs = docs.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("text", "lang", "source")))
     machines = transducers(written(kept_terms(docs, least), "terms"))
-    counts = written(recount(docs, machines, ["lang", "source"]), "term-counts")
+    counts = written(recount(docs, machines), "term-counts")
 
     sizes = machines.groupBy("lang").agg(F.sum("size").alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))

@@ -110,44 +110,72 @@ def build(terms: list[bytes]) -> Transducer:
     )
 
 
-def count_terms(docs: DataFrame, keys: list[str], once: bool) -> DataFrame:
-    """Terms of ``text`` counted for each combination of ``keys``: partial sums ``n``, to be added up.
-
-    With ``once`` a term counts once for each row, otherwise every time.
-    """
+def _held_by(docs: DataFrame) -> DataFrame:
+    """How many documents of a language hold each term: partial sums ``n``, to be added up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple, Counter] = {}
+        counts: dict[str, Counter] = {}
 
         def passed_on() -> Iterator[pa.RecordBatch]:
-            for key, found in counts.items():
-                size = len(found)
+            for lang, found in counts.items():
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array([k] * size, pa.string()) for k in key), pa.array(found.keys(), pa.binary()).cast(pa.string()),
+                    [pa.array([lang] * len(found), pa.string()), pa.array(found.keys(), pa.binary()).cast(pa.string()),
                      pa.array(found.values(), pa.int64())],
-                    [*keys, "term", "n"],
+                    ["lang", "term", "n"],
                 )
             counts.clear()
 
         for batch in batches:
             at = 0
             for texts in slices(batch.column(0), 1 << 20):
-                owners = zip(*(c.slice(at, len(texts)).to_pylist() for c in batch.columns[1:]))
+                for lang, text in zip(batch.column(1).slice(at, len(texts)).to_pylist(), texts.to_pylist()):
+                    counts.setdefault(lang, Counter()).update(set(terms_of(text)))
                 at += len(texts)
-                for key, text in zip(owners, texts.to_pylist()):
-                    terms = terms_of(text)
-                    counts.setdefault(key, Counter()).update(set(terms) if once else terms)
                 if sum(map(len, counts.values())) > HELD_TERMS:
                     yield from passed_on()
         yield from passed_on()
 
-    schema = ", ".join(f"{k} string" for k in [*keys, "term"]) + ", n bigint"
-    return docs.select("text", *keys).mapInArrow(count, schema)
+    return docs.select("text", "lang").mapInArrow(count, "lang string, term string, n bigint")
+
+
+class _Tally:
+    """Occurrences of terms for each source of one language, as numbers until they are passed on."""
+
+    def __init__(self):
+        self.terms: dict[bytes, int] = {}
+        self.sources: dict[str, int] = {}
+        self.keys, self.counts, self.new = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+
+    def add(self, source: str, terms: list[bytes]) -> None:
+        number = self.terms
+        found = np.fromiter((number.setdefault(t, len(number)) for t in terms), np.int64, len(terms))
+        self.new.append(found << 24 | self.sources.setdefault(source, len(self.sources)))
+
+    def settle(self) -> None:
+        """Add up what is new; keys are a term's number and, in the lower 24 bits, its source's."""
+        fresh, n = np.unique(np.concatenate([np.zeros(0, np.int64), *self.new]), return_counts=True)
+        both = np.concatenate([self.keys, fresh])
+        order = np.argsort(both, kind="stable")
+        first = np.flatnonzero(np.diff(both[order], prepend=-1))
+        self.counts = np.add.reduceat(np.concatenate([self.counts, n])[order], first) if len(first) else self.counts
+        self.keys, self.new = both[order][first], []
+
+    def rows(self, lang: str, find: Callable[[str, bytes], int]) -> pa.RecordBatch:
+        """A row for each term: the number of its range, and how often each source has it."""
+        self.settle()
+        edges = np.searchsorted(self.keys >> 24, np.arange(len(self.terms) + 1)).astype(np.int32)
+        names = pa.array(self.sources, pa.string()).take(pa.array(self.keys & ((1 << 24) - 1)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array((find(lang, t) for t in self.terms), pa.int32()), pa.array([lang] * len(self.terms), pa.string()),
+             pa.array(self.terms, pa.binary()).cast(pa.string()), pa.ListArray.from_arrays(edges, names),
+             pa.ListArray.from_arrays(edges, self.counts)],
+            ["number", "lang", "term", "sources", "counts"],
+        )
 
 
 def kept_terms(docs: DataFrame, least: int) -> DataFrame:
     """(``lang``, ``term``) of every term that at least ``least`` documents of a language hold."""
-    counted = count_terms(docs, ["lang"], once=True).groupBy("lang", "term").agg(F.sum("n").alias("n"))
+    counted = _held_by(docs).groupBy("lang", "term").agg(F.sum("n").alias("n"))
     return counted.filter(F.col("n") >= least).select("lang", "term")
 
 
@@ -194,7 +222,7 @@ def transducers(terms: DataFrame) -> DataFrame:
     return made.join(places, ["lang", "first"])
 
 
-def _range_finder(machines: DataFrame) -> Callable[[str, str], int]:
+def _range_finder(machines: DataFrame) -> Callable[[str, bytes], int]:
     """Tells the number of the range that a term of a language falls into, -1 for none."""
     firsts: dict[str, tuple[list, list]] = {}
     for row in sorted(machines.select("lang", "first", "number").collect(), key=lambda r: r.number):
@@ -202,32 +230,41 @@ def _range_finder(machines: DataFrame) -> Callable[[str, str], int]:
         starts.append(row["first"].encode())
         numbers.append(row.number)
 
-    def find(lang: str, term: str) -> int:
+    def find(lang: str, term: bytes) -> int:
         starts, numbers = firsts.get(lang, ([], [-1]))
-        return numbers[bisect_right(starts, term.encode())]
+        return numbers[bisect_right(starts, term)]
 
     return find
 
 
-def recount(docs: DataFrame, machines: DataFrame, keys: list[str]) -> DataFrame:
-    """How often each kept term occurs for each combination of ``keys``, which include ``lang``.
+def recount(docs: DataFrame, machines: DataFrame) -> DataFrame:
+    """How often each source of a language has each of its kept terms: ``lang``, ``source``, ``ordinal``, ``term``, ``n``.
 
     The texts' terms stream through the transducer of their range, which comes first in its
-    partition.  Returns ``keys``, ``ordinal``, ``term`` and ``n``; other terms are left out.
+    partition; terms that it doesn't hold end there.
     """
     find = _range_finder(machines)
+    row = "number int, lang string, term string, sources array<string>, counts array<bigint>"
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, _Tally] = {}
         for batch in batches:
-            langs, terms = batch.column("lang").to_pylist(), batch.column("term").to_pylist()
-            number = pa.array(map(find, langs, terms), pa.int32())
-            yield pa.RecordBatch.from_arrays([number, *batch.columns], ["number", *batch.schema.names])
-
-    counted = count_terms(docs, keys, once=False)
-    typed = ", ".join(f"{k} string" for k in [*keys, "term"]) + ", n bigint"
-    terms = counted.mapInArrow(route, f"number int, {typed}").filter("number >= 0")
-    copy = F.pmod(F.xxhash64(*keys, "term"), F.lit(COPIES)).cast("int")
-    copies = machines.select("number", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"), "machine", F.col("base").alias("n"))
+            at = 0
+            for texts in slices(batch.column(0), 1 << 21):
+                langs, sources = (c.slice(at, len(texts)).to_pylist() for c in batch.columns[1:])
+                for lang, source, text in zip(langs, sources, texts.to_pylist()):
+                    held.setdefault(lang, _Tally()).add(source, terms_of(text))
+                for found in held.values():
+                    found.settle()
+                at += len(texts)
+                if sum(len(x.keys) + 4 * len(x.terms) for x in held.values()) > 8 * HELD_TERMS:
+                    yield from (x.rows(lang, find) for lang, x in held.items())
+                    held.clear()
+        yield from (x.rows(lang, find) for lang, x in held.items())
+
+    terms = docs.select("text", "lang", "source").mapInArrow(tally, row).filter("number >= 0")
+    copy = F.pmod(F.xxhash64("term"), F.lit(COPIES)).cast("int")
+    copies = machines.select("number", "lang", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy"), "machine", "base")
     stream = (
         terms.withColumn("copy", copy).unionByName(copies, allowMissingColumns=True)
         .repartition("number", "copy")
@@ -244,14 +281,15 @@ def recount(docs: DataFrame, machines: DataFrame, keys: list[str]) -> DataFrame:
                     parts = made[start].as_py()
                     kinds = (np.int64, np.int64, np.int64, bool)
                     machine = Transducer(*(np.frombuffer(parts[p], kind) for p, kind in zip(_PARTS, kinds)))
-                    base = batch.column("n")[start].as_py()
+                    base = batch.column("base")[start].as_py()
                     start += 1
                 if stop > start:
                     part = batch.slice(start, stop - start)
                     ordinal = machine.ordinals(part.column("term").cast(pa.string()))
                     held = pa.array(np.flatnonzero(ordinal >= 0))
-                    columns = [part.column(k).take(held) for k in [*keys, "term", "n"]]
-                    yield pa.RecordBatch.from_arrays([pa.array(ordinal + base).take(held), *columns], ["ordinal", *keys, "term", "n"])
+                    columns = [part.column(c).take(held) for c in ("lang", "term", "sources", "counts")]
+                    yield pa.RecordBatch.from_arrays([pa.array(ordinal + base).take(held), *columns], ["ordinal", "lang", "term", "sources", "counts"])
 
-    found = stream.select("machine", *keys, "term", "n").mapInArrow(walk, f"ordinal bigint, {typed}")
-    return found.groupBy(*keys, "ordinal", "term").agg(F.sum("n").alias("n"))
+    found = stream.select("machine", "base", "lang", "term", "sources", "counts").mapInArrow(walk, row.replace("number int", "ordinal bigint"))
+    each = found.select("lang", "ordinal", "term", F.explode(F.arrays_zip("sources", "counts")).alias("x"))
+    return each.groupBy("lang", F.col("x.sources").alias("source"), "ordinal", "term").agg(F.sum("x.counts").alias("n"))
