@@ -315,6 +315,10 @@ def flatten_postings(spark: SparkSession, root: str) -> DataFrame:
     return P.flatten_postings(T.search_pages(spark, root))
 
 
+def service_change_report(spark: SparkSession, root: str) -> DataFrame:
+    return P.service_change_report(T.search_pages(spark, root), T.preview_pages(spark, root))
+
+
 def dedup_first(spark: SparkSession, root: str) -> DataFrame:
     hits = P.flatten_postings(T.search_pages(spark, root))
     return first_hits(hits).select("run_id", "job_id", "term_rank", "page_offset", "pos", "search_term")

@@ -55,34 +55,40 @@ TERMS_SCHEMA = T.StructType(
 )
 
 
-def _label(name: str) -> T.StructField:
-    return T.StructField(name, T.StructType([T.StructField("label", T.StringType())]))
+def _within(parent: str, *keys: str) -> T.StructField:
+    return T.StructField(parent, T.StructType([T.StructField(key, T.VariantType()) for key in keys]))
 
 
-# One hit of a result page, limited to the fields that are read.  Dates stay text
-# here and are parsed with a fixed format later, so bad text gives NULL.
+# One hit of a result page, limited to the fields that are read.  The values keep their JSON
+# type, so that a number can be told from text that looks like one.
 HIT_SCHEMA = T.StructType(
     [
-        T.StructField("id", T.StringType()),
-        T.StructField("headline", T.StringType()),
-        T.StructField("employer", T.StructType([T.StructField("name", T.StringType())])),
-        T.StructField("publication_date", T.StringType()),
-        T.StructField("application_deadline", T.StringType()),
-        T.StructField(
-            "workplace_address",
-            T.StructType(
-                [T.StructField("municipality", T.StringType()), T.StructField("region", T.StringType())]
-            ),
-        ),
-        _label("occupation"),
-        _label("employment_type"),
-        _label("working_hours_type"),
-        T.StructField("experience_required", T.BooleanType()),
-        T.StructField("number_of_vacancies", T.IntegerType()),
-        T.StructField("description", T.StructType([T.StructField("text", T.StringType())])),
+        *(T.StructField(key, T.VariantType()) for key in ("id", "headline", "publication_date", "application_deadline")),
+        _within("employer", "name"),
+        _within("workplace_address", "municipality", "region"),
+        *(_within(parent, "label") for parent in ("occupation", "employment_type", "working_hours_type")),
+        *(T.StructField(key, T.VariantType()) for key in ("experience_required", "number_of_vacancies")),
+        _within("description", "text"),
     ]
 )
 
+# Where each posting column lies in a hit.
+HIT_FIELDS = {
+    "job_id": "id",
+    "job_title": "headline",
+    "employer": "employer.name",
+    "publication_date": "publication_date",
+    "application_deadline": "application_deadline",
+    "municipality": "workplace_address.municipality",
+    "region": "workplace_address.region",
+    "category": "occupation.label",
+    "type": "employment_type.label",
+    "hours": "working_hours_type.label",
+    "experience": "experience_required",
+    "number_of_vacancies": "number_of_vacancies",
+    "description": "description.text",
+}
+
 _TOTAL = T.StructField("total", T.StructType([T.StructField("value", T.LongType())]))
 
 # A result body read in full.

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmarket.schemas import BODY_OUTLINE_SCHEMA, BODY_SCHEMA, HIT_SCHEMA, HITS_AS_TEXT_SCHEMA
+from jobmarket.schemas import BODY_OUTLINE_SCHEMA, BODY_SCHEMA, HIT_FIELDS, HIT_SCHEMA, HITS_AS_TEXT_SCHEMA, RAW_SCHEMA
 from jobmarket.session import checkpoint_root
 
 PAGE_SIZE = 100
@@ -32,10 +32,12 @@ TERM_KEYS = ["run_id", "term_rank"]
 PAGE_KEYS = ["run_id", "term_rank", "page_offset"]
 
 STOP_REASONS = ("total", "status", "malformed", "empty", "gap")
+#: JSON as its standard has it, which Spark's reader is laxer about.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _hits_as_text(body: F.Column) -> F.Column:
-    return F.from_json(body, HITS_AS_TEXT_SCHEMA).getField("hits")
+    return F.from_json(body, HITS_AS_TEXT_SCHEMA, STRICT_JSON).getField("hits")
 
 
 def parsed_hits(body: F.Column) -> F.Column:
@@ -46,19 +48,21 @@ def parsed_hits(body: F.Column) -> F.Column:
     its JSON text; an element that is not an object becomes a hit whose fields
     are all NULL, and the places of the others are kept.
     """
-    typed = F.from_json(body, BODY_SCHEMA).getField("hits")
-    one_by_one = F.transform(_hits_as_text(body), lambda h: F.from_json(h, HIT_SCHEMA))
+    typed = F.from_json(body, BODY_SCHEMA, STRICT_JSON).getField("hits")
+    one_by_one = F.transform(_hits_as_text(body), lambda h: F.from_json(h, HIT_SCHEMA, STRICT_JSON))
     return F.coalesce(typed, one_by_one)
 
 
 def is_json_object(body: F.Column) -> F.Column:
-    """Whether a body is one JSON object and nothing else; never NULL.
+    """Whether a body is one JSON object by the JSON standard and nothing else; never NULL.
 
-    Spark's JSON functions stop reading at the end of the first value.  Inside an
-    array, text after the object makes the array malformed or longer than one.
+    Spark reports text it can't read, and any value but an object, as a corrupt record.  It
+    stops reading at the end of the first value, though.  Inside an array, text after the
+    object makes the array malformed or longer than one.
     """
+    read = F.from_json(body, "nothing int, _corrupt_record string", STRICT_JSON)
     alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    return F.coalesce(body.rlike(r"^\s*\{") & read["_corrupt_record"].isNull() & alone, F.lit(False))
 
 
 def page_outline(pages: DataFrame) -> DataFrame:
@@ -67,7 +71,7 @@ def page_outline(pages: DataFrame) -> DataFrame:
     Adds ``is_object`` (body is a JSON object), ``hits`` (length of the hits
     array, NULL when absent), ``total`` and ``good``.
     """
-    outline = F.from_json("body", BODY_OUTLINE_SCHEMA)
+    outline = F.from_json("body", BODY_OUTLINE_SCHEMA, STRICT_JSON)
     is_object = is_json_object(F.col("body"))
     return (
         pages.select(
@@ -246,8 +250,27 @@ def quarantine_bad_pages(pages: DataFrame, keep_body: bool = False) -> DataFrame
     return pages.select(*cols, reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
 
 
-def _text(c: F.Column) -> F.Column:
-    return F.nullif(c, F.lit(""))
+def json_type(value: F.Column) -> F.Column:
+    """string, number, boolean, object, array, null, or absent, for a value read as variant."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(value.isNull(), F.lit("absent"))
+        .when(kind == "VOID", F.lit("null"))
+        .when(kind == "STRING", F.lit("string"))
+        .when(kind == "BOOLEAN", F.lit("boolean"))
+        .when(kind.startswith("OBJECT"), F.lit("object"))
+        .when(kind.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def _typed(value: F.Column, kind: str, target: str) -> F.Column:
+    """The value if it has this type in JSON, otherwise NULL."""
+    return F.when(F.schema_of_variant(value) == kind, F.try_variant_get(value, "$", target))
+
+
+def _text(value: F.Column) -> F.Column:
+    return F.nullif(_typed(value, "STRING", "string"), F.lit(""))
 
 
 def _timestamp(c: F.Column) -> F.Column:
@@ -264,29 +287,30 @@ def unnest_hits(pages_with_body: DataFrame) -> DataFrame:
     )
 
 
+def hit_values(hit: F.Column) -> dict[str, F.Column]:
+    """The 13 posting fields of a hit as they are in JSON, by column name; NULL where a key is absent."""
+    values = {}
+    for name, path in HIT_FIELDS.items():
+        values[name] = hit
+        for key in path.split("."):
+            values[name] = values[name][key]
+    return values
+
+
+def posting_fields(values: dict[str, F.Column]) -> dict[str, F.Column]:
+    """The posting columns from the values of a hit.  JSON null, a value of the wrong JSON type and
+    empty text give NULL; other text is kept exactly."""
+    read = {"timestamp_ntz": lambda v: _timestamp(_text(v)), "string": _text, "boolean": lambda v: _typed(v, "BOOLEAN", "boolean"),
+            "int": lambda v: _typed(v, "BIGINT", "int")}
+    return {name: read[RAW_SCHEMA[name].dataType.simpleString()](value) for name, value in values.items()}
+
+
 def flatten_hits(hits: DataFrame) -> DataFrame:
-    """The 13 posting fields of each unnested hit.  An absent key or a JSON null on the
-    path gives NULL; empty text gives NULL; other text is kept exactly."""
-    h = F.col("hit")
+    """The place of each unnested hit and its 13 posting fields."""
+    fields = posting_fields(hit_values(F.col("hit")))
     return hits.select(
-        "run_id",
-        "term_rank",
-        "page_offset",
-        F.col("pos").cast("int").alias("pos"),
-        "search_term",
-        _text(h["id"]).alias("job_id"),
-        _text(h["headline"]).alias("job_title"),
-        _text(h["employer"]["name"]).alias("employer"),
-        _timestamp(h["publication_date"]).alias("publication_date"),
-        _timestamp(h["application_deadline"]).alias("application_deadline"),
-        _text(h["workplace_address"]["municipality"]).alias("municipality"),
-        _text(h["workplace_address"]["region"]).alias("region"),
-        _text(h["occupation"]["label"]).alias("category"),
-        _text(h["employment_type"]["label"]).alias("type"),
-        _text(h["working_hours_type"]["label"]).alias("hours"),
-        h["experience_required"].alias("experience"),
-        h["number_of_vacancies"].alias("number_of_vacancies"),
-        _text(h["description"]["text"]).alias("description"),
+        "run_id", "term_rank", "page_offset", F.col("pos").cast("int").alias("pos"), "search_term",
+        *(column.alias(name) for name, column in fields.items()),
     )
 
 
@@ -315,3 +339,26 @@ def flatten_postings(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One flat posting row per hit of every accepted page, in arrival-order keys."""
     acc = accepted_pages(pages, page_size)
     return flatten_hits(unnest_hits(accepted_bodies(pages, acc)))
+
+
+def service_change_report(current: DataFrame, preview: DataFrame) -> DataFrame:
+    """JSON types of the posting fields in two sets of result pages, to compare versions of the service.
+
+    Per field and type: how many hits of either set have it, and how many of them would keep a
+    value.  All hits of readable pages count, whatever the paging rules say of the page.
+    """
+
+    def types(pages: DataFrame, name: str) -> DataFrame:
+        # Rows with the same page_id are exact copies.
+        readable = pages.where((F.col("status") == 200) & is_json_object(F.col("body"))).dropDuplicates(["page_id"])
+        hits = readable.select(F.explode(parsed_hits(F.col("body"))).alias("hit"))
+        values = hit_values(F.col("hit"))
+        kept = posting_fields(values)
+        found = F.array(*(F.struct(F.lit(f).alias("field"), json_type(v).alias("json_type"), kept[f].isNotNull().alias("kept"))
+                          for f, v in values.items()))
+        counts = hits.select(F.explode(found).alias("x")).groupBy("x.field", "x.json_type")
+        return counts.agg(F.count(F.lit(1)).alias(f"{name}_hits"), F.count_if("x.kept").alias(f"{name}_kept"))
+
+    both = types(current, "current").join(types(preview, "preview"), ["field", "json_type"], "full")
+    figures = ["current_hits", "preview_hits", "current_kept", "preview_kept"]
+    return both.select("field", "json_type", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in figures))

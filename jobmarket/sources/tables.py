@@ -31,6 +31,10 @@ def search_pages(spark: SparkSession, root: str) -> DataFrame:
     return conform(scan_table(spark, root, "search_pages"), PAGES_SCHEMA)
 
 
+def preview_pages(spark: SparkSession, root: str) -> DataFrame:
+    return conform(scan_table(spark, root, "preview_pages"), PAGES_SCHEMA)
+
+
 def collection_runs(spark: SparkSession, root: str) -> DataFrame:
     return conform(scan_table(spark, root, "collection_runs"), RUNS_SCHEMA)
 
