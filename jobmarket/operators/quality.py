@@ -54,16 +54,20 @@ def sample_rows(df: DataFrame, n: int) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def quality_report(jobs: DataFrame, min_years: int = 10) -> DataFrame:
-    """Sizes of the checks, from a single pass over the jobs rows: (check_name, row_count)."""
-    sizes = jobs.agg(
+def check_sizes(min_years: int = 10) -> list[F.Column]:
+    """Aggregates over jobs rows: how many there are, and how many each quality check flags."""
+    return [
         F.count(F.lit(1)).alias("total_jobs"),
         F.count_if(F.col("region").isNull() | F.col("municipality").isNull()).alias("missing_location"),
         F.count_if(F.col("workplace_type").isin(*REMOTE_TYPES)).alias("remote_or_hybrid"),
         F.count_if(F.coalesce(F.col("years_experience") >= min_years, F.lit(False))).alias("high_experience"),
-    )
-    names = ["total_jobs", "missing_location", "remote_or_hybrid", "high_experience"]
-    return sizes.unpivot([], names, "check_name", "row_count").select(
+    ]
+
+
+def quality_report(jobs: DataFrame, min_years: int = 10) -> DataFrame:
+    """Sizes of the checks, from a single pass over the jobs rows: (check_name, row_count)."""
+    sizes = jobs.agg(*check_sizes(min_years))
+    return sizes.unpivot([], sizes.columns, "check_name", "row_count").select(
         "check_name", F.col("row_count").cast("long").alias("row_count")
     )
 

@@ -23,6 +23,6 @@ def run_pipeline(pages: DataFrame, runs: DataFrame, root: str, work: str) -> Dat
     work = work.rstrip("/")
     raw = collect_postings(pages, runs, f"{work}/raw_zone", quarantine=f"{work}/quarantine")
     tables = transform_postings(raw, f"{work}/transform", exports=False)
-    write_quality_report(tables["jobs"], f"{work}/quality")
+    write_quality_report(tables["jobs"], f"{work}/quality", checks=tables["quality_checks"])
     publish(raw, tables, root)
     return tables["run_summary"]

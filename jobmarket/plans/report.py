@@ -14,10 +14,11 @@ from jobmarket.operators.jobs import job_skills
 from jobmarket.plans.storage import run_all
 
 
-def quality_report_tables(jobs: DataFrame, k: int = 20) -> dict[str, DataFrame]:
+def quality_report_tables(jobs: DataFrame, k: int = 20, checks: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The tables of the report; ``checks`` are the sizes of the checks where they are known."""
     links = job_skills(jobs)
     return {
-        "checks": Q.quality_report(jobs),
+        "checks": Q.quality_report(jobs) if checks is None else checks,
         "sample_missing_location": Q.sample_rows(Q.missing_location(jobs), 20),
         "sample_remote_or_hybrid": Q.sample_rows(Q.remote_or_hybrid(jobs), 30),
         "sample_high_experience": Q.sample_rows(Q.high_experience(jobs), 30),
@@ -30,12 +31,12 @@ def quality_report_tables(jobs: DataFrame, k: int = 20) -> dict[str, DataFrame]:
     }
 
 
-def write_quality_report(jobs: DataFrame, root: str, k: int = 20) -> DataFrame:
+def write_quality_report(jobs: DataFrame, root: str, k: int = 20, checks: DataFrame | None = None) -> DataFrame:
     """Write every report table under ``root/<name>.parquet``; returns the check sizes read back."""
     spark = jobs.sparkSession
 
     def writer(name: str, df: DataFrame):
         return lambda: df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}.parquet")
 
-    run_all(writer(name, df) for name, df in quality_report_tables(jobs, k).items())
+    run_all(writer(name, df) for name, df in quality_report_tables(jobs, k, checks).items())
     return spark.read.parquet(f"{root.rstrip('/')}/checks.parquet")

@@ -32,6 +32,34 @@ def delete_own(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).delete(p, True)
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file onto another, which it replaces in one step."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path, rename = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(path(target).toUri(), conf)
+    context.rename(path(source), path(target), options)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text into a new file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(conf).create(target, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a short file, None if there is none."""
+    if not path_exists(spark, path):
+        return None
+    return "\n".join(row.value for row in spark.read.text(path).collect())
+
+
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet dataset at ``path``, or an empty frame of ``schema`` when nothing was written."""
     if path_exists(spark, path):

@@ -7,12 +7,13 @@ actions start from a columnar scan instead of the raw input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobmarket.functions.rules import SKILL_DICTIONARY
 from jobmarket.operators import counts as C
 from jobmarket.operators.jobs import job_skills, jobs_table
+from jobmarket.operators.quality import check_sizes
 from jobmarket.plans.storage import run_all
 from jobmarket.sources.csv import export_csv
 
@@ -27,6 +28,8 @@ PROCESSED_TABLES = (
     "years_experience_counts",
 )
 EXPORT_TABLES = PROCESSED_TABLES + ("run_summary",)
+#: Tables that grow with the postings: exported as folders of part files, which many tasks write and read.
+JOB_LEVEL_TABLES = ("jobs", "job_skills")
 
 # Row order of each stored and exported count table: highest count first, ties by key.
 TABLE_KEYS = {
@@ -71,14 +74,16 @@ def export_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/exports/{name}.csv"
 
 
-def write_exports(tables: dict[str, DataFrame], root: str, single_file: bool = True) -> None:
-    """Write the nine CSV exports: the processed tables (jobs without skills) and the summary."""
+def csv_exporter(tables: dict[str, DataFrame], root: str, name: str):
+    """A task that writes one CSV export: a named file, or for job-level tables a folder of that name."""
+    df = tables[name].drop("skills") if name == "jobs" else tables[name]
+    single = name not in JOB_LEVEL_TABLES
+    return lambda: export_csv(df, export_path(root, name), single_file=single, order=table_order(name))
 
-    def export(name: str):
-        df = tables[name].drop("skills") if name == "jobs" else tables[name]
-        return lambda: export_csv(df, export_path(root, name), single_file=single_file, order=table_order(name))
 
-    run_all(export(name) for name in EXPORT_TABLES)
+def write_exports(tables: dict[str, DataFrame], root: str) -> None:
+    """Write the nine CSV exports: the processed tables (jobs without skills) and the summary."""
+    run_all(csv_exporter(tables, root, name) for name in EXPORT_TABLES)
 
 
 def write_tables(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
@@ -95,10 +100,14 @@ def parquet_writer(df: DataFrame, path: str, order):
 
 
 def transform_postings(raw: DataFrame, root: str, dictionary=SKILL_DICTIONARY, exports: bool = True) -> dict[str, DataFrame]:
-    """Run the whole transform into ``root`` and return every table, read back from storage."""
+    """Run the whole transform into ``root`` and return every table, read back from storage.
+
+    The sizes of the quality checks are taken while ``jobs`` is written, and returned as ``quality_checks``.
+    """
     spark = raw.sparkSession
     jobs_path = processed_path(root, "jobs")
-    jobs_table(raw, dictionary).write.mode("overwrite").parquet(jobs_path)
+    seen = Observation()
+    jobs_table(raw, dictionary).observe(seen, *check_sizes()).write.mode("overwrite").parquet(jobs_path)
     stored = derive_tables(spark.read.parquet(jobs_path))
     run_all(
         parquet_writer(stored[name], processed_path(root, name), table_order(name))
@@ -107,6 +116,7 @@ def transform_postings(raw: DataFrame, root: str, dictionary=SKILL_DICTIONARY, e
     )
     tables = {name: spark.read.parquet(processed_path(root, name)) for name in PROCESSED_TABLES}
     tables["run_summary"] = C.run_summary(tables["jobs"])
+    tables["quality_checks"] = spark.createDataFrame(list(seen.get.items()), "check_name string, row_count bigint")
     if exports:
         write_exports(tables, root)
     return tables

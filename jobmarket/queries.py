@@ -25,13 +25,14 @@ from jobmarket.operators.jobs import feature_rows, job_skills as link_rows, jobs
 from jobmarket.plans import collect as collect_plan
 from jobmarket.plans import incremental as incremental_plan
 from jobmarket.plans.pipeline import run_pipeline
-from jobmarket.plans.publish import publish
+from jobmarket.plans.publish import current_release, dataset_writers, new_release, publish, publish_release as release_plan, release_manifest
+from jobmarket.plans.report import write_quality_report
 from jobmarket.plans.snapshots import export_snapshots
 from jobmarket.plans.storage import is_directory
 from jobmarket.plans.transform import export_path, transform_postings as transform_plan
 from jobmarket.plans.versions import add_run, read_versions
 from jobmarket.schemas import JOBS_EXPORT_SCHEMA, RAW_COLUMNS
-from jobmarket.session import scratch_path
+from jobmarket.session import scratch_path, written
 from jobmarket.sources import pages as P
 from jobmarket.sources import tables as T
 from jobmarket.sources.csv import export_csv as export_csv_file
@@ -209,7 +210,10 @@ def sample_high_experience(spark: SparkSession, root: str, n: int = 30) -> DataF
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return Q.quality_report(_jobs(spark, root))
+    """Write the whole report, with its samples and top lists, and return the sizes of the checks."""
+    out = scratch_path(spark, "quality")
+    tables = transform_plan(T.raw_jobs(spark, root), f"{out}/transform", exports=False)
+    return write_quality_report(tables["jobs"], f"{out}/report", checks=tables["quality_checks"])
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -308,7 +312,8 @@ def paging_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_pages(spark: SparkSession, root: str) -> DataFrame:
-    return P.quarantine_bad_pages(T.search_pages(spark, root))
+    """Set the unusable pages aside in a table of their own, with their bodies, and list them from there."""
+    return written(P.quarantine_bad_pages(T.search_pages(spark, root), keep_body=True), "quarantine").drop("body")
 
 
 def flatten_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -402,6 +407,28 @@ def publish_outputs(spark: SparkSession, root: str) -> DataFrame:
     return publish(raw, tables, scratch_path(spark, "published"))
 
 
+def publish_release(spark: SparkSession, root: str) -> DataFrame:
+    """What readers find after a release, after the next one stopped half way, and after it was published again."""
+    raw, store = T.raw_jobs(spark, root), scratch_path(spark, "releases")
+    latest = raw.agg(F.max("collected_date")).first()[0]
+    earlier = raw.where(F.col("collected_date") < F.lit(latest))
+    moments = []
+
+    def look(moment: str) -> None:
+        found = release_manifest(spark, current_release(spark, store))
+        moments.append(found.select(F.lit(moment).alias("moment"), "zone", "name", "row_count"))
+
+    release_plan(earlier, transform_plan(earlier, scratch_path(spark, "transform"), exports=False), store)
+    look("first")
+    tables = transform_plan(raw, scratch_path(spark, "transform"), exports=False)
+    for write in dataset_writers(raw, tables, new_release(store))[:9]:  # the exports are never reached
+        write()
+    look("stopped")
+    release_plan(raw, tables, store)
+    look("finished")
+    return moments[0].unionAll(moments[1]).unionAll(moments[2])
+
+
 def end_to_end_run(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "run")
     return run_pipeline(T.search_pages(spark, root), T.collection_runs(spark, root), f"{out}/published", f"{out}/work")
