@@ -92,6 +92,31 @@ def posting_lifetime(raw: DataFrame) -> DataFrame:
     )
 
 
+def posting_survival(raw: DataFrame, skills: DataFrame) -> DataFrame:
+    """Share of postings still listed after so many days, for each skill and for all (skill NULL).
+
+    ``skills`` has a row for each posting and skill.  Postings that the latest run saw are still
+    listed: they count among those at risk up to their age and never as gone, so the share
+    isn't biased by how recent they are.
+    """
+    latest = raw.agg(F.max("collected_date").alias("latest"))
+    ages = posting_lifetime(raw).join(latest).select(
+        "job_id", F.expr("timestampdiff(DAY, first_seen, last_seen)").cast("int").alias("days"), (F.col("last_seen") < F.col("latest")).alias("gone")
+    )
+    everyone = ages.select(F.lit(None).cast("string").alias("skill"), "days", "gone")
+    by_age = (
+        everyone.unionAll(ages.join(skills, "job_id").select("skill", "days", "gone")).groupBy("skill", "days")
+        .agg(F.count(F.lit(1)).alias("postings"), F.count_if("gone").alias("left_count"))
+    )
+    older = Window.partitionBy("skill").orderBy(F.desc("days"))
+    younger = Window.partitionBy("skill").orderBy("days")
+    return (
+        by_age.withColumn("at_risk", F.sum("postings").over(older)).where("left_count > 0")
+        .withColumn("listed_share", F.product(1 - F.col("left_count") / F.col("at_risk")).over(younger))
+        .select("skill", "days", "at_risk", "left_count", "listed_share")
+    )
+
+
 def posting_reappearance(sightings: DataFrame) -> DataFrame:
     """Per return of a posting after a gap: the run that last saw it, the run that sees it again, the runs between."""
     seen = sightings.select(_job_id().alias("job_id"), "collected_date").distinct()

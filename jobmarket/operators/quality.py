@@ -7,11 +7,11 @@ output columns, then a limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmarket.functions.text import SPACE
-from jobmarket.operators.jobs import filter_computed
+from jobmarket.operators.jobs import clean_raw, filter_computed
 from jobmarket.schemas import RAW_TEXT_COLUMNS
 
 MISSING_LOCATION_COLUMNS = [
@@ -54,6 +54,21 @@ def sample_rows(df: DataFrame, n: int) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def region_sample(raw: DataFrame, n: int = 30) -> DataFrame:
+    """``n`` postings of every region, or all if fewer, for a person to look at.
+
+    Postings with the smallest SHA-256 digests of their ids are taken, so neither age nor the
+    order of ids matters, and sampling the united samples of several runs gives the sample of
+    all their rows.  Title, employer and date are those of the latest run.
+    """
+    rows = clean_raw(raw.select("region", "job_id", "job_title", "employer", "collected_date")).where("job_id is not null")
+    # A posting that is sampled is among the first n of every subset that holds it, so tasks can leave out the rest.
+    first = Window.partitionBy("region").orderBy(F.sha2("job_id", 256))
+    few = rows.withColumn("rank", F.dense_rank().over(first)).where(F.col("rank") <= n)
+    latest = F.max_by(F.struct("job_title", "employer", "collected_date"), "collected_date").alias("latest")
+    return few.groupBy("region", "rank", "job_id").agg(latest).select("region", "rank", "job_id", "latest.*")
+
+
 def check_sizes(min_years: int = 10) -> list[F.Column]:
     """Aggregates over jobs rows: how many there are, and how many each quality check flags."""
     return [

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jobmarket.operators import approx as A
 from jobmarket.operators import counts as C
 from jobmarket.operators import history as H
+from jobmarket.operators import mentions as M
 from jobmarket.operators import quality as Q
 from jobmarket.operators import searches as S
 from jobmarket.operators import segments as G
@@ -23,7 +24,9 @@ from jobmarket.operators import tuning as U
 from jobmarket.operators.dedup import first_hits
 from jobmarket.operators.jobs import feature_rows, job_skills as link_rows, jobs_table as build_jobs, with_skills
 from jobmarket.plans import collect as collect_plan
+from jobmarket.plans import features as feature_plan
 from jobmarket.plans import incremental as incremental_plan
+from jobmarket.plans import summaries as summary_plan
 from jobmarket.plans.pipeline import run_pipeline
 from jobmarket.plans.publish import current_release, dataset_writers, new_release, publish, publish_release as release_plan, release_manifest
 from jobmarket.plans.report import write_quality_report
@@ -463,3 +466,60 @@ def skill_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_exports(spark: SparkSession, root: str) -> DataFrame:
     return export_snapshots(T.raw_jobs(spark, root), scratch_path(spark, "snapshots"))
+
+
+# --- current postings: concepts, places, filters, and how long they stay ------------------------
+
+
+def _current_postings(spark: SparkSession, root: str) -> DataFrame:
+    return H.latest_versions(T.raw_jobs(spark, root))
+
+
+def posting_concepts(spark: SparkSession, root: str) -> DataFrame:
+    postings = written(_current_descriptions(spark, root), "current")
+    return M.posting_concepts(postings, T.skill_taxonomy(spark, root))
+
+
+def fill_locations(spark: SparkSession, root: str) -> DataFrame:
+    postings = _current_postings(spark, root).select("job_id", "region", "municipality", "description")
+    return M.fill_locations(written(postings, "current"))
+
+
+def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    """Store the index of filter values over the current postings and list the pairs from it."""
+    store = scratch_path(spark, "summaries")
+    summary_plan.store_filter_index(build_jobs(_current_postings(spark, root)), store)
+    return summary_plan.filter_options(summary_plan.read_filter_index(spark, store))
+
+
+def posting_survival(spark: SparkSession, root: str) -> DataFrame:
+    skills = link_rows(with_skills(_current_descriptions(spark, root)))
+    return H.posting_survival(T.raw_jobs(spark, root), skills)
+
+
+# --- summaries and features that are stored once and added to -------------------------------------
+
+
+def description_features(spark: SparkSession, root: str) -> DataFrame:
+    """Take in all runs but the latest, then the latest, which only adds the texts that are new in it."""
+    raw, store = T.raw_jobs(spark, root), scratch_path(spark, "features")
+    latest = F.lit(raw.agg(F.max("collected_date")).first()[0])
+    feature_plan.take_in(raw.where(F.col("collected_date") < latest), store)
+    feature_plan.take_in(raw.where(F.col("collected_date") == latest), store)
+    return feature_plan.description_features(spark, store)
+
+
+def frequent_employers(spark: SparkSession, root: str) -> DataFrame:
+    store = scratch_path(spark, "summaries")
+    summary_plan.store_months(T.raw_jobs(spark, root), store)
+    return summary_plan.frequent_employers(spark, store)
+
+
+def shared_employers(spark: SparkSession, root: str) -> DataFrame:
+    store = scratch_path(spark, "summaries")
+    summary_plan.store_regions(T.raw_jobs(spark, root), store)
+    return summary_plan.shared_employers(spark, store)
+
+
+def region_sample(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+    return Q.region_sample(T.raw_jobs(spark, root), n)

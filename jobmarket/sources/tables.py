@@ -43,6 +43,10 @@ def search_terms(spark: SparkSession, root: str) -> DataFrame:
     return conform(scan_table(spark, root, "search_terms"), TERMS_SCHEMA)
 
 
+def skill_taxonomy(spark: SparkSession, root: str) -> DataFrame:
+    return scan_table(spark, root, "skill_taxonomy").select("concept", "phrase")
+
+
 def sightings(spark: SparkSession, root: str) -> DataFrame:
     """(job_id, collected_date) of the raw zone and of the sightings kept from earlier runs."""
     columns = T.StructType([RAW_SCHEMA["job_id"], RAW_SCHEMA["collected_date"]])
