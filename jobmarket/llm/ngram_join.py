@@ -30,8 +30,9 @@ from jobmarket.session import written
 WORDS = 5
 #: Texts are linked if their shared n-grams are at least this percentage of all they hold.
 PERCENT = 80
-#: N-grams in one fragment, about.
+#: N-grams in one fragment, about, once there are more than the fewest fragments hold.
 FRAGMENT = 1 << 19
+FEWEST_BITS = 8
 #: Fragments of the n-grams of a pair.
 PAIR_FRAGMENTS = 8
 _SEEN = 1 << 20
@@ -112,7 +113,7 @@ def _shared_counts(outlines: DataFrame) -> DataFrame:
     sets are credited at once.  So no n-gram is too frequent for its fragment.
     """
     total = outlines.agg(F.sum(F.octet_length("start"))).first()[0] or 0
-    bits = max(1, (total // 8 // FRAGMENT).bit_length())
+    bits = max(FEWEST_BITS, (total // 8 // FRAGMENT).bit_length())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
