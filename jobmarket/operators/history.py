@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from jobmarket.schemas import RAW_COLUMNS
 
+#: JSON that loses nothing of a row: NULLs are written, and times to the microsecond.
+EXACT_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 COMPARED_COLUMNS = [c for c in RAW_COLUMNS if c not in ("job_id", "collected_date")]
 
 
@@ -20,7 +22,7 @@ def _job_id() -> F.Column:
 
 def _digest(columns: list[str]) -> F.Column:
     """A SHA-256 of the columns' values that tells NULL from every text: what a shuffle carries of a long row."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), EXACT_JSON), 256))
 
 
 def raw_run_profile(raw: DataFrame) -> DataFrame:

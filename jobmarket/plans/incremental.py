@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobmarket.functions.rules import SKILL_DICTIONARY
-from jobmarket.operators.history import latest_versions
+from jobmarket.operators.history import EXACT_JSON, latest_versions
 from jobmarket.operators.jobs import jobs_table
 from jobmarket.plans.storage import delete_own, overwrite_partitions, path_exists, read_parquet_or_empty
 from jobmarket.schemas import JOBS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
@@ -47,7 +47,7 @@ def update_jobs(raw_batch: DataFrame, store: str, reprocess: bool = False, dicti
     spark = raw_batch.sparkSession
     store = store.rstrip("/")
     ledger_path = f"{store}/ledger"
-    content = F.xxhash64(F.to_json(F.struct(*sorted(raw_batch.columns)), {"ignoreNullFields": "false"}))
+    content = F.xxhash64(F.to_json(F.struct(*sorted(raw_batch.columns)), EXACT_JSON))
     runs = raw_batch.groupBy("collected_date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(content.cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest")
     )

@@ -60,3 +60,9 @@ def test_raw_run_profile_counts_copies_and_missing_ids(spark):
     raw = _raw(spark, [_row("1", R1), _row("1", R1), _row(None, R1), _row("", R1), _row("2", R1)])
     row = H.raw_run_profile(raw).first()
     assert (row.row_count, row.distinct_rows, row.distinct_jobs, row.null_id_rows) == (5, 4, 2, 2)
+
+
+def test_rows_that_differ_by_a_microsecond_are_distinct(spark):
+    first, second = (list(_row("1", R1)) for _ in range(2))
+    first[3], second[3] = datetime(2024, 1, 1, 6, 0, 0, 1), datetime(2024, 1, 1, 6, 0, 0, 2)
+    assert H.raw_run_profile(_raw(spark, [tuple(first), tuple(second), tuple(second)])).first().distinct_rows == 2
