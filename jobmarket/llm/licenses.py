@@ -27,20 +27,42 @@ NAMED_LICENSES = {
     "mit license": "mit", "apache license": "apache", "bsd license": "bsd", "mozilla public license": "mpl",
     "creative commons attribution": "cc-by", "creative commons zero": "cc0",
 }
-#: Opening words of common notices, found when a block holds most of their words.
+#: Paragraphs of common notices, each found when a block holds most of its words.
 NOTICES = {
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-           "associated documentation files to deal in the software without restriction",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted "
-           "provided that the following conditions are met",
-    "gpl": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-           "general public license as published by the free software foundation",
-    "apache": "you may not use this file except in compliance with the license you may obtain a copy of the "
-              "license at http www apache org licenses",
+    "mit": [
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and "
+        "associated documentation files to deal in the software without restriction",
+        "the software is provided as is without warranty of any kind express or implied including but not limited to "
+        "the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the "
+        "authors or copyright holders be liable for any claim damages or other liability whether in an action of "
+        "contract tort or otherwise arising from out of or in connection with the software or the use or other "
+        "dealings in the software",
+    ],
+    "bsd": [
+        "redistribution and use in source and binary forms with or without modification are permitted "
+        "provided that the following conditions are met",
+        "this software is provided by the copyright holders and contributors as is and any express or implied "
+        "warranties including but not limited to the implied warranties of merchantability and fitness for a "
+        "particular purpose are disclaimed in no event shall the copyright holder or contributors be liable for any "
+        "direct indirect incidental special exemplary or consequential damages including but not limited to "
+        "procurement of substitute goods or services loss of use data or profits or business interruption however "
+        "caused and on any theory of liability whether in contract strict liability or tort including negligence or "
+        "otherwise arising in any way out of the use of this software even if advised of the possibility of such damage",
+    ],
+    "gpl": [
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+        "general public license as published by the free software foundation",
+        "this program is distributed in the hope that it will be useful but without any warranty without even the "
+        "implied warranty of merchantability or fitness for a particular purpose",
+    ],
+    "apache": [
+        "you may not use this file except in compliance with the license you may obtain a copy of the "
+        "license at http www apache org licenses",
+        "unless required by applicable law or agreed to in writing software distributed under the license is "
+        "distributed on an as is basis without warranties or conditions of any kind either express or implied",
+    ],
 }
 CONTAINMENT = 0.8
-#: A block is so many words; blocks overlap by half, so a notice of half a block lies within one.
-BLOCK_WORDS = 64
 #: Bytes of words stay (A-Z lower-cased), all others become blanks; bytes above 0x7F belong to words.
 _WORDS = bytes(
     b + 32 if 0x41 <= b <= 0x5A else b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else 0x20
@@ -72,20 +94,23 @@ def word_order(docs: DataFrame, words: set[str], text_column: str = "text") -> l
 
 
 def scan(
-    text: Column, order: list[bytes], spark: SparkSession, phrases: dict[str, str], notices: dict[str, str],
+    text: Column, order: list[bytes], spark: SparkSession, phrases: dict[str, str], notices: dict[str, list[str]],
     containment: float = CONTAINMENT,
 ) -> Column:
     """License marks of a text: a struct of ``n_words``, ``phrases`` and ``notices``.
 
     ``phrases`` lists every place where a phrase's words stand consecutively: ``phrase``
     and ``start`` (word number from 0).  ``notices`` lists every block that holds at least
-    ``containment`` of a notice's distinct words: ``label``, ``start`` and ``share``.  A null
-    or empty text has no words.
+    ``containment`` of the distinct words of one of a label's paragraphs: ``label``, ``start``
+    and ``share``.  Blocks are twice as long as the paragraph and overlap by half, so a
+    paragraph of any length lies whole within one.  A null or empty text has no words.
     """
     number = {w: i + 1 for i, w in enumerate(order)}
     exact = [(p, [number[w.encode()] for w in p.split()]) for p in phrases]
-    loose = [(label, sorted({number[w.encode()] for w in t.split()})) for label, t in notices.items()]
-    step = BLOCK_WORDS // 2
+    loose = [
+        (label, len(t.split()), sorted({number[w.encode()] for w in t.split()}))
+        for label, paragraphs in notices.items() for t in paragraphs
+    ]
 
     def places(ids: np.ndarray, first: np.ndarray, last: np.ndarray, phrase: list[int]) -> np.ndarray:
         rarest = phrase.index(min(phrase))
@@ -96,7 +121,9 @@ def scan(
             starts = starts[ids[starts + i] == word]
         return starts
 
-    def blocks(ids: np.ndarray, first: np.ndarray, last: np.ndarray, notice: list[int]) -> list[tuple[int, int, float]]:
+    def blocks(
+        ids: np.ndarray, first: np.ndarray, last: np.ndarray, step: int, notice: list[int]
+    ) -> list[tuple[int, int, float]]:
         need = math.ceil(containment * len(notice) - 1e-9)
         hits = np.flatnonzero(np.isin(ids, notice[: len(notice) - need + 1]))
         owner = np.searchsorted(first, hits, side="right") - 1
@@ -104,7 +131,7 @@ def scan(
         found = []
         for doc, at in sorted({(d, b) for d, k in zip(owner.tolist(), block.tolist()) for b in (k - 1, k) if b >= 0}):
             begin = int(first[doc]) + at * step
-            end = min(begin + BLOCK_WORDS, int(last[doc]))
+            end = min(begin + 2 * step, int(last[doc]))
             if end - begin < need:
                 continue
             held = np.unique(ids[begin:end])
@@ -131,8 +158,8 @@ def scan(
             for start in places(ids, first, last, codes).tolist():
                 doc = int(np.searchsorted(first, start, side="right")) - 1
                 rows[doc]["phrases"].append({"phrase": phrase, "start": start - int(first[doc])})
-        for label, codes in loose:
-            for doc, start, share in blocks(ids, first, last, codes):
+        for label, length, codes in loose:
+            for doc, start, share in blocks(ids, first, last, length, codes):
                 rows[doc]["notices"].append({"label": label, "start": start, "share": share})
         return rows
 

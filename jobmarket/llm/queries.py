@@ -77,7 +77,7 @@ def license_marks(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices in every document, with their labels."""
     docs = read(spark, folder, "documents")
     phrases = licenses.BASE_PHRASES | licenses.NAMED_LICENSES
-    words = {w for t in [*phrases, *licenses.NOTICES.values()] for w in t.split()}
+    words = {w for t in [*phrases, *sum(licenses.NOTICES.values(), [])] for w in t.split()}
     order = licenses.word_order(docs, words)
     found = docs.select("doc_id", licenses.scan(F.col("text"), order, spark, phrases, licenses.NOTICES).alias("found"))
     labels = F.create_map(*(F.lit(x) for item in phrases.items() for x in item))

@@ -64,6 +64,22 @@ def search_block(query: np.ndarray, own: int, matrix: np.ndarray, ids: np.ndarra
     return ids[alive][best], score[best]
 
 
+def _block_pairs(queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Every block of queries beside every block of vectors, a task for each pair of their partitions.
+
+    Blocks of different vector lengths meet too.  A condition on the length would make Spark
+    send all blocks of one length, often all there are, to a single task.
+    """
+    checkpoint_root(vectors.sparkSession)
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    asked = _packed(queries.repartition(blocks)).checkpoint()
+    stored = _packed(vectors.select("vec_id", "vector")).checkpoint()
+    return asked.toDF("size", "query_ids", "queries").hint("shuffle_replicate_nl").crossJoin(
+        stored.withColumnRenamed("size", "stored_size")
+    )
+
+
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest inner products for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -72,19 +88,14 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     go to the smaller id; a query id given more than once is answered once, by its smallest
     vector.  Queries meet candidates block by block, not row by row.
     """
-    checkpoint_root(vectors.sparkSession)
-    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-    asked = _packed(queries.repartition(blocks)).checkpoint()
-    stored = _packed(vectors.select("vec_id", "vector")).checkpoint()
-    pairs = asked.select("size", F.col("ids").alias("query_ids"), F.col("data").alias("queries")).crossJoin(
-        stored.select(F.col("size").alias("stored_size"), "ids", "data")
-    ).filter(F.col("size") + 0 == F.col("stored_size"))
+    pairs = _block_pairs(queries, vectors)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                size, query_ids, asked_for, _, ids, data = (c[row] for c in batch.columns)
+                size, query_ids, asked_for, stored_size, ids, data = (c[row] for c in batch.columns)
+                if size != stored_size:
+                    continue
                 size = size.as_py()
                 query_ids, ids = query_ids.values.to_numpy(), ids.values.to_numpy()
                 wanted = np.frombuffer(asked_for.as_buffer(), np.int64).reshape(size, len(query_ids)).T

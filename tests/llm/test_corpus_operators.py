@@ -196,15 +196,52 @@ def test_license_phrases(spark, folder, texts):
 
 
 def test_license_notice_needs_most_of_its_words(spark):
-    notice = licenses.NOTICES["bsd"]
+    notice = licenses.NOTICES["bsd"][0]
     words = notice.split()
     rows = [(1, "Filler words. " * 40 + notice), (2, " ".join(words[:-3])), (3, " ".join(words[: len(words) // 2])), (4, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     order = licenses.word_order(docs, set(words))
-    found = {r.doc_id: r.f for r in docs.select("doc_id", licenses.scan(F.col("text"), order, spark, {}, {"bsd": notice}).alias("f")).collect()}
+    found = {r.doc_id: r.f for r in docs.select("doc_id", licenses.scan(F.col("text"), order, spark, {}, {"bsd": [notice]}).alias("f")).collect()}
     assert {i: max((n.share for n in f.notices), default=0) >= 0.8 for i, f in found.items()} == {1: True, 2: True, 3: False, 4: False}
 
 
+def test_license_paragraphs_of_any_length_equal_trying_all_blocks(spark):
+    rng = random.Random(9)
+    common = [f"w{i}" for i in range(30)]
+    # Made-up paragraphs of 8 and 150 words.
+    paragraphs = {"short": [" ".join(f"s{i}" for i in range(8))], "long": [" ".join([f"t{i}" for i in range(120)] + common)]}
+    rows = [(0, paragraphs["long"][0]), (1, None), (2, "")]
+    for i in range(3, 80):
+        words = rng.choices(common, k=rng.randint(0, 300))
+        for text in (paragraphs["short"][0], paragraphs["long"][0]):
+            part = [w for w in text.split() if rng.random() < rng.choice([0.7, 0.85, 1])]
+            at = rng.randint(0, len(words))
+            words[at:at] = part * rng.randint(0, 2)
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    order = licenses.word_order(docs, {w for t in sum(paragraphs.values(), []) for w in t.split()})
+    expected = set()
+    for i, text in rows:
+        words = (text or "").split()
+        for label, (paragraph,) in paragraphs.items():
+            wanted, step = set(paragraph.split()), len(paragraph.split())
+            for start in range(0, len(words), step):
+                share = len(wanted & set(words[start : start + 2 * step])) / len(wanted)
+                if share >= licenses.CONTAINMENT:
+                    expected.add((i, label, start, round(share, 9)))
+    found = docs.select("doc_id", licenses.scan(F.col("text"), order, spark, {}, paragraphs).alias("f")).collect()
+    assert {(r.doc_id, n.label, n.start, round(n.share, 9)) for r in found for n in r.f.notices} == expected
+    assert (0, "long", 0, 1.0) in expected and len({e[0] for e in expected}) > 20
+
+
+def test_top_k_spreads_blocks_of_one_length(spark):
+    vectors = spark.range(400, numPartitions=4).select(
+        F.col("id").alias("vec_id"), F.array(F.col("id"), F.col("id") % 7, F.lit(1).cast("long")).alias("vector")
+    )
+    pairs = top_k._block_pairs(vectors.filter("vec_id % 100 = 0"), vectors)
+    assert pairs.select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_top_k_with_ties_odd_vectors_and_other_lengths(spark, tmp_path):
     rng = random.Random(1)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(40)]) for i in range(300)]
