@@ -61,17 +61,17 @@ def rake(cells: DataFrame, names: list[str], rounds: int = 200, tolerance: float
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     cells = cells.withColumn("weight", F.col("tokens") / F.lit(float(total)))
     for _ in range(rounds):
-        worst = 0.0
+        off = []
         for name in names:
             now = cells.groupBy(name).agg(F.sum("weight").alias("now"))
             factor = F.when(F.col("now") > 0, F.col(f"goal_{name}") / F.col("now"))  # null where no weight is left
-            cells = written(
-                cells.drop("factor").join(now, name).withColumn("factor", factor)
-                .withColumn("weight", F.col("weight") * F.coalesce("factor", F.lit(0.0))).drop("now"),
-                "mixture",
+            off.append(F.abs(F.col(f"factor_{name}") - 1))
+            cells = (
+                cells.drop(f"factor_{name}").join(now, name).withColumn(f"factor_{name}", factor)
+                .withColumn("weight", F.col("weight") * F.coalesce(f"factor_{name}", F.lit(0.0))).drop("now")
             )
-            worst = max(worst, cells.agg(F.max(F.abs(F.col("factor") - 1))).first()[0] or 0.0)
-        if worst < tolerance:
+        cells = written(cells, "mixture")  # once for all margins, so that a round does not repeat those before it
+        if (cells.agg(F.max(F.greatest(*off, F.lit(0.0)))).first()[0] or 0.0) < tolerance:
             break
     return cells
 

@@ -27,3 +27,25 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in result.collect()} == left["mixture"]
     assert result.filter("not round_trip").count() == 0
+
+
+def test_columns_named_like_the_operators_own_stay(spark, tmp_path):
+    # Made-up sentences; the extra columns bear names that the operators use themselves.
+    names = ["found", "kept", "keep_id", "group_size", "text_sha256", "tokens", "probability", "sampled", "mix_source", "document"]
+    rows = [(i, f"{'abcdefghij'[i % 10] * 6} the brown fox number {i * 7919} sleeps in the sun", "en", "web", *[f"own {i}"] * len(names))
+            for i in range(12)]
+    columns = ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame(rows, f"doc_id bigint, text string, lang string, source string, {columns}")
+    schema = docs.schema
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path)).checkpoint()
+        assert docs.schema.names == schema.names and [f.dataType for f in docs.schema] == [f.dataType for f in schema]
+        left = docs.collect()
+        assert left and all(r[n] == f"own {r.doc_id}" for r in left for n in names)
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
