@@ -18,40 +18,66 @@ from jobmarket.session import scratch_path
 LANGUAGE_SHARE = 0.5
 
 
+def _carried(docs: DataFrame, *read: str) -> DataFrame:
+    """Each document whole, as ``document``, beside the columns that an operator reads.
+
+    Operators add columns of their own; packed up like this, no column of the document can clash with them.
+    """
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), *read)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or without a main language; ``lang`` becomes the language found.
 
     Learns from the documents that carry a language.  If none does, nothing can be told
-    apart and every document stays as it is.
+    apart and every document stays as it is.  Documents with a null or empty text go;
+    repeated rows are judged alike.  All other columns stay, whatever their names.
     """
     model = language.fit(docs)
     if not model.languages:
         return docs
-    found = docs.withColumn("found", language.identify(F.col("text"), model, spark))
+    found = _carried(docs, "text").withColumn("found", language.identify(F.col("text"), model, spark))
     kept = found.filter((F.col("found.language") != language.UNDETERMINED) & (F.col("found.score") >= LANGUAGE_SHARE))
-    return kept.withColumn("lang", F.col("found.language")).select(docs.columns)
+    return kept.select(
+        *(F.col("found.language" if c == "lang" else f"document.`{c}`").alias(c) for c in docs.columns)
+    )
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of every group of equal texts."""
-    return exact_dedup(docs).filter("kept").select(docs.columns)
+    """Keep one row of every group of texts that differ in white space only.
+
+    The longest original stays, then the smallest id, and one of fully repeated rows.  A null
+    text equals an empty one.  All columns stay, whatever their names.
+    """
+    decided = exact_dedup(_carried(docs, "doc_id", "text"), carry=["document"])
+    return decided.filter("kept").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in every group of near copies."""
+    """Keep the document of smallest id in every group of near copies.
+
+    Texts without words are near copies of each other, a null text among them.  Rows that
+    repeat an id stay or go together.  All columns stay, whatever their names.
+    """
     classes = simhash.near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(classes, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a sample in which no source or language outweighs the others as before."""
-    return queries.mixture(spark, docs).filter("sampled").select(docs.columns)
+    """Keep a sample in which no source or language outweighs the others as before.
+
+    A null source or language is a value of its own.  Repeated rows stay or go together.
+    All columns stay, whatever their names.
+    """
+    mixed = queries.mixture(spark, _carried(docs, "doc_id", "text", "source", "lang"))
+    return mixed.filter("sampled").select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed as unsigned 32-bit integers, with their count.
 
-    ``round_trip`` says whether the ids decode to the document's text.
+    ``round_trip`` says whether the ids decode to the document's text.  Of the documents'
+    columns, the id, source and language stay.  A null or empty text has no tokens.
     """
     tokens = queries.byte_bpe_tokens()
     encoded = docs.select("doc_id", "source", "lang", "text", bpe.encode(F.col("text"), tokens, spark).alias("ids"))
