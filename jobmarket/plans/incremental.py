@@ -42,15 +42,20 @@ def _run_key() -> F.Column:
     return F.date_format("collected_date", RUN_KEY_FORMAT)
 
 
+def run_digests(raw: DataFrame) -> DataFrame:
+    """For each collection time, the number of its rows and a digest of them that ignores their order."""
+    content = F.xxhash64(F.to_json(F.struct(*sorted(raw.columns)), EXACT_JSON))
+    return raw.groupBy("collected_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(content.cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest")
+    )
+
+
 def update_jobs(raw_batch: DataFrame, store: str, reprocess: bool = False, dictionary=SKILL_DICTIONARY) -> None:
     """Transform the batch's new and changed runs (all its runs with ``reprocess``) into ``store``."""
     spark = raw_batch.sparkSession
     store = store.rstrip("/")
     ledger_path = f"{store}/ledger"
-    content = F.xxhash64(F.to_json(F.struct(*sorted(raw_batch.columns)), EXACT_JSON))
-    runs = raw_batch.groupBy("collected_date").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(content.cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest")
-    )
+    runs = run_digests(raw_batch)
     if not reprocess:
         recorded = read_parquet_or_empty(spark, ledger_path, LEDGER_SCHEMA)
         runs = runs.join(recorded, ["collected_date", "rows", "digest"], "left_anti")
