@@ -14,8 +14,9 @@ number of buckets is fixed when the table is first written and stored with it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +25,7 @@ from jobmarket.operators.history import EXACT_JSON, latest_versions
 from jobmarket.operators.jobs import jobs_table
 from jobmarket.plans.storage import delete_own, overwrite_partitions, path_exists, read_parquet_or_empty
 from jobmarket.schemas import JOBS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from jobmarket.session import scratch_path
 
 RUN_KEY_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 LEDGER_SCHEMA = T.StructType([
@@ -42,6 +44,18 @@ def _run_key() -> F.Column:
     return F.date_format("collected_date", RUN_KEY_FORMAT)
 
 
+def each_run(raw: DataFrame) -> Iterator[tuple[Row, DataFrame]]:
+    """Every run (``collected_date``, ``run_key``) in order of time, with its rows.
+
+    The rows come from a copy partitioned by run, so ``raw`` is read once however many runs it holds.
+    """
+    spark, path = raw.sparkSession, scratch_path(raw.sparkSession, "runs")
+    overwrite_partitions(raw.where("collected_date is not null").withColumn("run_key", _run_key()), path, ["run_key"])
+    stored = spark.read.schema(T.StructType([*raw.schema.fields, T.StructField("run_key", T.StringType())])).parquet(path)
+    for run in stored.select("collected_date", "run_key").distinct().orderBy("run_key").collect():
+        yield run, stored.where(F.col("run_key") == run.run_key).drop("run_key")
+
+
 def run_digests(raw: DataFrame) -> DataFrame:
     """For each collection time, the number of its rows and a digest of them that ignores their order."""
     content = F.xxhash64(F.to_json(F.struct(*sorted(raw.columns)), EXACT_JSON))
@@ -59,9 +73,13 @@ def update_jobs(raw_batch: DataFrame, store: str, reprocess: bool = False, dicti
     if not reprocess:
         recorded = read_parquet_or_empty(spark, ledger_path, LEDGER_SCHEMA)
         runs = runs.join(recorded, ["collected_date", "rows", "digest"], "left_anti")
-    for run in runs.orderBy("collected_date").collect():  # one row for each run
-        todo = raw_batch.where(F.col("collected_date") == F.lit(run.collected_date))
-        jobs = jobs_table(todo, dictionary, extra=("collected_date",)).withColumn("run_key", _run_key())
+    found = {run.collected_date: run for run in runs.collect()}  # one row for each run
+    if not found:
+        return
+    todo = raw_batch.join(spark.createDataFrame([(at,) for at in found], "collected_date timestamp_ntz"), "collected_date", "left_semi")
+    for key, rows in each_run(todo):
+        run = found[key.collected_date]
+        jobs = jobs_table(rows, dictionary, extra=("collected_date",)).withColumn("run_key", _run_key())
         overwrite_partitions(jobs, f"{store}/jobs", ["run_key"])
         entry = spark.createDataFrame([(run.collected_date, run.rows, run.digest, None)], LEDGER_SCHEMA)
         overwrite_partitions(entry.withColumn("run_key", _run_key()), ledger_path, ["run_key"])

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobmarket.operators.jobs import jobs_table
-from jobmarket.plans.incremental import RUN_KEY_FORMAT
+from jobmarket.plans.incremental import each_run
 from jobmarket.plans.storage import run_all
 from jobmarket.plans.transform import EXPORT_TABLES, derive_tables
 from jobmarket.sources.csv import export_csv, read_csv
@@ -25,13 +25,12 @@ def export_snapshots(raw: DataFrame, root: str) -> DataFrame:
     ``total`` adds up the ``count`` column of the exports that have one.
     """
     spark, root = raw.sparkSession, root.rstrip("/")
-    runs = raw.select("collected_date").where("collected_date is not null").distinct()
-    runs = runs.withColumn("run_key", F.date_format("collected_date", RUN_KEY_FORMAT))
-    listed = runs.orderBy("run_key").collect()  # one row for each run
+    listed: list[Row] = []
     schemas: dict[str, T.StructType] = {}
-    for run in listed:
+    for run, rows in each_run(raw):
+        listed.append(run)
         jobs_path = f"{root}/jobs/run_key={run.run_key}"
-        jobs_table(raw.where(F.col("collected_date") == F.lit(run.collected_date))).write.mode("overwrite").parquet(jobs_path)
+        jobs_table(rows).write.mode("overwrite").parquet(jobs_path)
         tables = derive_tables(spark.read.parquet(jobs_path))
         tables["jobs"] = tables["jobs"].drop("skills")
         schemas = {name: tables[name].schema for name in EXPORT_TABLES}
@@ -41,7 +40,7 @@ def export_snapshots(raw: DataFrame, root: str) -> DataFrame:
 
         run_all(export(name) for name in EXPORT_TABLES)
 
-    known = spark.createDataFrame([(r.collected_date, r.run_key) for r in listed], runs.schema)
+    known = spark.createDataFrame(listed, "collected_date timestamp_ntz, run_key string")
 
     def manifest(name: str, schema: T.StructType) -> DataFrame:
         counted = "count" in schema.fieldNames()

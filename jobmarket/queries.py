@@ -270,9 +270,8 @@ def posting_reappearance(spark: SparkSession, root: str) -> DataFrame:
 def posting_versions(spark: SparkSession, root: str) -> DataFrame:
     """Add the runs of the raw zone to a stored history, one after the other, and read it back."""
     store = scratch_path(spark, "posting-versions")
-    raw = T.raw_jobs(spark, root).where("collected_date is not null")
-    for run in raw.select("collected_date").distinct().orderBy("collected_date").collect():
-        add_run(raw.where(F.col("collected_date") == F.lit(run.collected_date)), run.collected_date, store)
+    for run, rows in incremental_plan.each_run(T.raw_jobs(spark, root)):
+        add_run(rows, run.collected_date, store)
     return read_versions(spark, store)
 
 
@@ -283,9 +282,8 @@ def run_ledger_check(spark: SparkSession, root: str) -> DataFrame:
 def merge_current_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Merge the runs of the raw zone into a current table, one after the other, and read it back."""
     store = scratch_path(spark, "current-jobs")
-    raw = T.raw_jobs(spark, root)
-    for run in raw.select("collected_date").distinct().orderBy("collected_date").collect():
-        incremental_plan.merge_current(raw.where(F.col("collected_date") == F.lit(run.collected_date)), store)
+    for _, rows in incremental_plan.each_run(T.raw_jobs(spark, root)):
+        incremental_plan.merge_current(rows, store)
     return incremental_plan.read_current(spark, store)
 
 
