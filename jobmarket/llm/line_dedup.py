@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmarket.llm.arrow import slices
@@ -24,12 +24,15 @@ from jobmarket.session import checkpoint_root
 
 WHITE_SPACE = b" \t\n\x0b\f\r"
 MIN_LENGTH = 10
-#: 256 filters of 2^14 buckets of four 16-bit marks: 32 MB in all, whatever the corpus.
-SHARDS = 256
+#: A filter has 2^14 buckets of four 16-bit marks: 128 KB.
 BUCKETS = 1 << 14
 SLOTS = 4
-#: A shard with more keys than this has no filter: all its lines go to the exact table.
-CAPACITY = int(0.9 * BUCKETS * SLOTS)
+#: Keys that a filter is planned for, half of what it can hold; there are as many shards as that takes.
+CAPACITY = BUCKETS * SLOTS // 2
+#: So many filters, 32 MB, are sent to every task; where there are more, keys are sent to their filters instead.
+SENT = 256
+#: Tasks that share the keys of one filter, so that a line of very many documents is no single task's work.
+SPREAD = 16
 _KICKS = 500
 
 
@@ -84,15 +87,20 @@ def update_filter(data: bytes | None, added: list[bytes], removed: list[bytes])
 
 @dataclass
 class LineIndex:
-    """``holders`` (``key``, ``doc_id``), ``counts`` (``key``, ``documents``, ``first_id``), ``filters`` (``shard``, ``data``)."""
+    """``holders`` (``key``, ``doc_id``), ``counts`` (``key``, ``documents``, ``first_id``), ``filters`` (``shard``, ``data``)
+    and the number of ``shards``.  A shard without keys may have no filter; one that overflowed has empty ``data``,
+    and all its lines are looked up in the exact table.
+    """
 
     holders: DataFrame
     counts: DataFrame
     filters: DataFrame
+    shards: int
 
 
-def _shard(key: Column) -> Column:
-    return F.conv(F.hex(F.substring(key, 1, 1)), 16, 10).cast("int")
+def _shard(key: Column, shards: int) -> Column:
+    # The last four bytes, which the marks do not use.
+    return (F.conv(F.hex(F.substring(key, 13, 4)), 16, 10).cast("bigint") % shards).cast("int")
 
 
 def _holders(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -111,42 +119,36 @@ def _count(holders: DataFrame) -> DataFrame:
     return holders.groupBy("key").agg(F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_id"))
 
 
-def _refilter(old: DataFrame | None, before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """Filters for the counts ``after``, by the keys that rose to two documents or fell below."""
-    shared = after.filter("documents > 1").select("key")
-    if old is None:
-        moves = shared.withColumn("enters", F.lit(True))
+def _indexed(holders: DataFrame, counts: DataFrame, old: LineIndex | None = None) -> LineIndex:
+    """The index of these counts: filters of ``old`` brought up to date, or new ones where there are too few."""
+    shared = counts.filter("documents > 1").select("key")
+    shards = 1 << max(0, -(-shared.count() // CAPACITY) - 1).bit_length()
+    if old is None or shards > old.shards:
+        moves, filters = shared.withColumn("enters", F.lit(True)), None
     else:
-        earlier = before.filter("documents > 1").select("key")
+        shards, filters = old.shards, old.filters
+        earlier = old.counts.filter("documents > 1").select("key")
         moves = shared.join(earlier, "key", "left_anti").withColumn("enters", F.lit(True)).unionAll(
             earlier.join(shared, "key", "left_anti").withColumn("enters", F.lit(False))
         )
-    # At most one row for each shard: how many keys its filter must hold.
-    sizes = shared.groupBy(_shard(F.col("key")).alias("shard")).agg(F.count(F.lit(1)).alias("keys")).checkpoint()
-    fits = sizes.filter(F.col("keys") <= CAPACITY).select("shard")
-    moves = moves.withColumn("shard", _shard(F.col("key")))
-    changed = moves.join(F.broadcast(sizes.filter(F.col("keys") > CAPACITY)), "shard", "left_anti").groupBy("shard").agg(
+    # No more keys in a group than its filter was or is planned for.
+    changed = moves.groupBy(_shard(F.col("key"), shards).alias("shard")).agg(
         F.collect_list(F.when(F.col("enters"), F.col("key"))).alias("added"),
         F.collect_list(F.when(~F.col("enters"), F.col("key"))).alias("removed"),
     )
-    if old is None:
-        held = changed.withColumn("data", F.lit(None).cast("binary")).withColumn("full", F.lit(False))
+    if filters is None:
+        held = changed.withColumn("data", F.lit(None).cast("binary"))
     else:
-        held = old.join(changed, "shard", "full").withColumn("full", F.col("data").isNull() & F.col("known").isNotNull())
-    full = sizes.filter(F.col("keys") > CAPACITY).select("shard", F.lit(None).cast("binary").alias("data"))
+        held = filters.join(changed, "shard", "full")
 
     def build(added: pa.Array, removed: pa.Array, data: pa.Array) -> pa.Array:
         rows = zip(added.to_pylist(), removed.to_pylist(), data.to_pylist())
-        return pa.array([update_filter(d, a or [], r or []) for a, r, d in rows], pa.binary())
+        # An overflowed filter stays empty: its marks are not all known.
+        return pa.array([b"" if d == b"" else update_filter(d, a or [], r or []) or b"" for a, r, d in rows], pa.binary())
 
     build.__annotations__ = {"added": pa.Array, "removed": pa.Array, "data": pa.Array, "return": pa.Array}
-    made = held.filter("not full").select(
-        "shard", F.arrow_udf(build, "binary").asNondeterministic()("added", "removed", "data").alias("data")
-    )
-    if old is not None:  # a shard without a filter stays so: its marks are not all known
-        full = full.unionAll(held.filter("full").select("shard", "data"))
-        made = made.join(F.broadcast(full.select("shard")), "shard", "left_anti")
-    return made.unionAll(full.distinct()).withColumn("known", F.lit(True)).checkpoint()
+    made = held.select("shard", F.arrow_udf(build, "binary").asNondeterministic()("added", "removed", "data").alias("data"))
+    return LineIndex(holders, counts, made.checkpoint(), shards)
 
 
 def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> LineIndex:
@@ -154,7 +156,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     checkpoint_root(docs.sparkSession)
     holders = _holders(docs, id_column, text_column).distinct().checkpoint()
     counts = _count(holders).checkpoint()
-    return LineIndex(holders, counts, _refilter(None, None, counts))
+    return _indexed(holders, counts)
 
 
 def insert(index: LineIndex, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> LineIndex:
@@ -166,7 +168,7 @@ def insert(index: LineIndex, docs: DataFrame, id_column: str = "doc_id", text_co
         .agg(F.sum("documents").alias("documents"), F.min("first_id").alias("first_id")).checkpoint()
     )
     holders = index.holders.select("doc_id", "key").unionAll(fresh)
-    return LineIndex(holders, counts, _refilter(index.filters, index.counts, counts))
+    return _indexed(holders, counts, index)
 
 
 def delete(index: LineIndex, ids: DataFrame, id_column: str = "doc_id") -> LineIndex:
@@ -174,49 +176,95 @@ def delete(index: LineIndex, ids: DataFrame, id_column: str = "doc_id") -> LineI
     gone = ids.select(F.col(id_column).alias("doc_id")).distinct()
     holders = index.holders.join(gone, "doc_id", "left_anti").select("doc_id", "key").checkpoint()
     counts = _count(holders).checkpoint()
-    return LineIndex(holders, counts, _refilter(index.filters, index.counts, counts))
+    return _indexed(holders, counts, index)
 
 
-def drop_repeated_lines(
-    index: LineIndex, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """``docs`` without the lines that a document of smaller id in the index holds too.
+def _passing(keys: np.ndarray, table: np.ndarray, shard: np.ndarray | int = 0) -> np.ndarray:
+    """Which of the flat 16-byte keys have their mark in the filter of their shard."""
+    mark, one, two = _marks(keys)
+    return ((table[shard, one] == mark[:, None]) | (table[shard, two] == mark[:, None])).any(axis=1)
 
-    Replaces the text and adds ``n_lines`` (before) and ``n_dropped``, replacing columns
-    of those names.  Lines are equal when they agree after stripping ASCII white space and
-    lower-casing A-Z; shorter ones than ``MIN_LENGTH`` characters always stay.  A null or
-    empty text is one empty line.  Rows without an id keep their text.
-    """
-    spark: SparkSession = docs.sparkSession
-    # Bounded by the number of shards: 32 MB at most.
-    stored = {row.shard: row.data for row in index.filters.collect()}
-    shared = spark.sparkContext.broadcast(stored)
+
+def _table(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint16).reshape(1, BUCKETS, SLOTS)
+
+
+def _tested_in_place(index: LineIndex, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Lines that pass their filter, tested where the documents are; all filters are sent there."""
+    shards = index.shards
+    shared = docs.sparkSession.sparkContext.broadcast({row.shard: row.data for row in index.filters.collect()})
 
     def suspects(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = np.zeros((SHARDS, BUCKETS, SLOTS), np.uint16)
-        always = np.zeros(SHARDS, bool)
-        for shard, data in shared.value.items():
-            if data is None:
-                always[shard] = True
+        table = np.zeros((shards, BUCKETS, SLOTS), np.uint16)
+        always = np.zeros(shards, bool)
+        for number, data in shared.value.items():
+            if data:
+                table[number] = _table(data)
             else:
-                table[shard] = np.frombuffer(data, np.uint16).reshape(BUCKETS, SLOTS)
+                always[number] = True
         for texts in columns:
             out = []
             for part in slices(texts, 1 << 22):
                 keys = [_keys(t) for t in part.to_pylist()]
                 flat = np.frombuffer(b"".join(k for row in keys for k in row), np.uint8)
-                shard = flat[::16]
-                mark, one, two = _marks(flat)
-                hit = always[shard] | ((table[shard, one] == mark[:, None]) | (table[shard, two] == mark[:, None])).any(axis=1)
-                passed = iter(hit.tolist())
+                shard = flat.view(">u4")[3::4].astype(np.int64) % shards
+                passed = iter((always[shard] | _passing(flat, table, shard)).tolist())
                 out += [[k for k in row if next(passed)] for row in keys]
             yield pa.array(out, pa.list_(pa.binary()))
 
     suspects.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
     tested = F.arrow_udf(suspects, "array<binary>").asNondeterministic()
+    return docs.filter(F.col(id_column).isNotNull()).select(
+        F.col(id_column).alias("doc_id"), F.explode(tested(F.col(text_column))).alias("key")
+    )
+
+
+def _tested_by_shard(index: LineIndex, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Lines that pass their filter, each sent to a task that holds it; a task holds one filter at a time."""
+    lines = _holders(docs, id_column, text_column).select(
+        _shard(F.col("key"), index.shards).alias("shard"), F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int").alias("part"),
+        F.lit(None).cast("binary").alias("data"), "doc_id", "key",
+    )
+    copies = index.filters.select("shard", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"), "data")
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, data = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            shard, part = (batch.column(i).to_numpy().astype(np.int64) for i in (0, 1))
+            at = shard * SPREAD + part
+            starts = np.flatnonzero(np.append(True, at[1:] != at[:-1])).tolist()
+            for start, stop in zip(starts, [*starts[1:], len(at)]):
+                if place != at[start]:  # the filter comes first; a shard without one has no repeated lines
+                    place, data = at[start], batch.column(2)[start].as_py()
+                rows = batch.slice(start, stop - start).select([3, 4])
+                rows = rows.filter(rows.column(1).is_valid())
+                if data and rows.num_rows:
+                    flat = np.frombuffer(b"".join(rows.column(1).to_pylist()), np.uint8)
+                    rows = rows.filter(pa.array(_passing(flat, _table(data))))
+                if data is not None and rows.num_rows:
+                    yield rows
+
+    together = lines.unionByName(copies, allowMissingColumns=True).repartition("shard", "part")
+    return together.sortWithinPartitions("shard", "part", F.col("data").isNull()).mapInArrow(
+        test, lines.select("doc_id", "key").schema
+    )
+
+
+def drop_repeated_lines(
+    index: LineIndex, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``docs`` without the lines that a document of smaller id in the index holds too.
+
+    Replaces the text and adds ``n_lines`` (before) and ``n_dropped``, replacing columns
+    of those names.  Lines are equal when they agree after stripping ASCII white space and
+    lower-casing A-Z; shorter ones than ``MIN_LENGTH`` characters always stay.  A null or
+    empty text is one empty line.  Rows without an id keep their text.
+    """
+    tested = _tested_in_place if index.shards <= SENT else _tested_by_shard
     repeated = (
-        docs.filter(F.col(id_column).isNotNull())
-        .select(F.col(id_column).alias("doc_id"), F.explode(tested(F.col(text_column))).alias("key"))
+        tested(index, docs, id_column, text_column)
         .join(index.counts.filter("documents > 1"), "key")
         .filter("first_id < doc_id")
         .groupBy(F.col("doc_id").alias("of_id"))

@@ -188,6 +188,32 @@ def test_cuckoo_filter_overflows_to_none_and_forgets_deleted_keys():
     assert line_dedup.update_filter(None, [keys[0]] * 20, []) is None
 
 
+@pytest.mark.parametrize("sent", [0, 1 << 20])
+def test_line_filters_grow_in_number_and_let_single_lines_pass(spark, monkeypatch, sent):
+    monkeypatch.setattr(line_dedup, "CAPACITY", 4)
+    monkeypatch.setattr(line_dedup, "SENT", sent)
+    # Made-up lines: "shared line n" in two documents each, "common line" in all, the others in one.
+    table = {i: f"common line\nshared line {i // 2}\nonly in document {i}" for i in range(60)} | {60: None, 61: ""}
+    frame = lambda ids: spark.createDataFrame([(i, table[i]) for i in ids], "doc_id bigint, text string")
+    small = line_dedup.build_index(frame(range(6)))
+    index = line_dedup.insert(small, frame(range(6, 62)))
+    assert (small.shards, index.shards) == (1, 8)
+    assert all(row.data for row in index.filters.collect())
+    tested = line_dedup._tested_by_shard if sent == 0 else line_dedup._tested_in_place
+    passed = tested(index, frame(table), "doc_id", "text")
+    assert passed.count() == 120 and passed.join(index.counts.filter("documents = 1"), "key").count() == 0
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(index, frame(table)).collect()}
+    assert got == _without_repeats(table)
+
+
+def test_repeated_lines_counts_and_digests(spark, folder, texts):
+    kept = _without_repeats(dict(enumerate(texts)))
+    for row in queries.repeated_lines(spark, folder).collect():
+        lines = (texts[row.doc_id] or "").count("\n") + 1
+        assert row.n_lines == lines and row.kept_sha256 == hashlib.sha256(kept[row.doc_id].encode()).hexdigest()
+        assert lines - row.n_dropped == (kept[row.doc_id].count("\n") + 1 if row.n_dropped < lines else 0)
+
+
 def test_license_phrases(spark, folder, texts):
     got = {r.doc_id: r for r in queries.license_marks(spark, folder).collect()}
     assert (got[9].n_base, got[9].first_word, got[9].last_word, got[9].base_labels) == (3, 0, 9, "cc-by,gpl,reserved")
