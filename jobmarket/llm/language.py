@@ -36,6 +36,8 @@ SWITCH_PENALTY = 12.0
 SCRIPT_SHARE = 0.01
 _TOP = 0x323B0
 _SLICE = 1 << 20
+#: Bytes of text times languages that are decoded at once: about 150 MB of scores.
+_TOGETHER = 40 << 20
 _SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("language", pa.string())])
 _ANSWER = pa.struct([("language", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
 
@@ -189,11 +191,11 @@ def identify(text: Column, model: LanguageModel, spark, penalty: float = SWITCH_
         table, languages, *known = shared.value
         names = pa.array([*languages, UNDETERMINED], pa.string())
         for texts in columns:
-            # Decoded slice by slice: the scores of a whole batch would take memory for every language.
-            parts = [
-                _answers(*_words(part.to_pylist(), table, *known, starts, scripts), names, penalty)
-                for part in slices(texts, _SLICE)
-            ]
+            parts = []
+            # Texts decoded side by side share the steps of the longest; their scores take memory for every language.
+            for group in slices(texts, max(_SLICE, _TOGETHER // max(len(languages), 4))):
+                words = [_words(part.to_pylist(), table, *known, starts, scripts) for part in slices(group, _SLICE)]
+                parts.append(_answers(*map(np.concatenate, zip(*words)), names, penalty))
             yield pa.concat_arrays(parts) if parts else pa.array([], _ANSWER)
 
     batches.__annotations__ = {"columns": Iterator[pa.Array], "return": Iterator[pa.Array]}
