@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobmarket import queries as Q
 from jobmarket.operators.searches import search_term_plan
 from jobmarket.plans.snapshots import export_snapshots
-from jobmarket.plans.versions import add_run, read_versions
+from jobmarket.plans.versions import add_run, add_runs, read_versions
 from jobmarket.schemas import RAW_COLUMNS, RAW_SCHEMA, TERMS_SCHEMA
 from jobmarket.session import scratch_path
 
@@ -57,6 +57,24 @@ def test_run_exports_can_be_written_again(spark):
     assert found[two, "location_counts"] == (1, 1) and found[two, "jobs"] == (1, None)
 
 
+def test_history_takes_many_runs_in_one_pass(spark):
+    """A posting that changes, pauses, comes back unchanged and is landed twice, added in every split of four runs."""
+    days = [datetime(2024, 1, d) for d in (1, 2, 3, 4)]
+    seen = [(0, "a", "x"), (1, "a", "x"), (1, "a", "x"), (2, "a", "y"), (3, "a", "y"), (0, "b", "x"), (2, "b", "x"), (3, "b", "x"), (1, "c", None)]
+    rows = _raw(spark, [{"job_id": j, "region": r, "collected_date": days[d]} for d, j, r in seen])
+    want = {
+        ("a", "x", days[0], days[2], 2), ("a", "y", days[2], None, 2), ("b", "x", days[0], days[1], 1),
+        ("b", "x", days[2], None, 2), ("c", None, days[1], days[2], 1),
+    }
+    for split in (0, 1, 2, 3):
+        store = scratch_path(spark, "versions")
+        if split:
+            add_runs(rows.where(F.col("collected_date") < F.lit(str(days[split])).cast("timestamp_ntz")), store)
+        add_runs(rows, store)  # runs that are there already change nothing
+        got = [(r.job_id, r.region, r.valid_from, r.valid_to, r.runs) for r in read_versions(spark, store).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
 def _jobs_run(spark, action) -> int:
     """How many Spark jobs ``action`` starts."""
     spark.sparkContext.setJobGroup("counted", "counted")
@@ -67,7 +85,7 @@ def _jobs_run(spark, action) -> int:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-@pytest.mark.parametrize("query", ["merge_current_jobs"])
+@pytest.mark.parametrize("query", ["posting_versions", "merge_current_jobs"])
 def test_the_work_does_not_grow_with_the_number_of_runs(spark, tmp_path, query):
     def run(runs: int) -> int:
         rows = [{"job_id": f"{n % 7}", "search_term": "x", "collected_date": datetime(2024, 1, 1 + n)} for n in range(runs)]
