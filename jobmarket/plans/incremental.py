@@ -2,8 +2,8 @@
 
 ``update_jobs`` keeps a jobs table partitioned by run.  The ledger records each run's
 row count and a digest of its rows, so a run that lands again is redone only when it
-changed.  Runs are processed and recorded one by one: after a stop, the next call goes on
-with the first run that was not recorded.
+changed.  Runs are processed and recorded in order of time, in steps of about a million
+rows: after a stop, the next call goes on with the first run that was not recorded.
 
 ``merge_current`` keeps one row per job id in its latest collected version.
 The table is split into hash buckets of the job id; an update rewrites only the
@@ -27,6 +27,8 @@ from jobmarket.plans.storage import delete_own, overwrite_partitions, path_exist
 from jobmarket.schemas import JOBS_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 from jobmarket.session import scratch_path
 
+#: A step of an update takes in runs until they hold so many rows: steps grow with the rows, not with the runs.
+ROWS_AT_ONCE = 1_000_000
 RUN_KEY_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 LEDGER_SCHEMA = T.StructType([
     T.StructField("collected_date", T.TimestampNTZType()),
@@ -40,8 +42,30 @@ STORED_JOBS_SCHEMA = T.StructType(
 )
 
 
-def _run_key() -> F.Column:
-    return F.date_format("collected_date", RUN_KEY_FORMAT)
+def run_key(column: str = "collected_date") -> F.Column:
+    return F.date_format(column, RUN_KEY_FORMAT)
+
+
+def _steps(raw: DataFrame, runs: list[Row]) -> Iterator[tuple[list[Row], DataFrame]]:
+    """``runs`` in order of time, as many at once as ``ROWS_AT_ONCE`` allows, with their rows.
+
+    For more than one step the rows come from a copy partitioned by step, so ``raw`` is read once.
+    """
+    spark, steps, held = raw.sparkSession, [], ROWS_AT_ONCE
+    for run in sorted(runs, key=lambda r: r.collected_date):
+        if held >= ROWS_AT_ONCE:
+            steps.append([])
+            held = 0
+        steps[-1].append(run)
+        held += run.rows
+    places = [(run.collected_date, number) for number, step in enumerate(steps) for run in step]
+    rows = raw.join(F.broadcast(spark.createDataFrame(places, "collected_date timestamp_ntz, step int")), "collected_date")
+    if len(steps) > 1:
+        path, schema = scratch_path(spark, "steps"), rows.schema
+        overwrite_partitions(rows, path, ["step"])
+        rows = spark.read.schema(schema).parquet(path)
+    for number, step in enumerate(steps):
+        yield step, rows.where(F.col("step") == number).select(raw.columns)
 
 
 def each_run(raw: DataFrame) -> Iterator[tuple[Row, DataFrame]]:
@@ -50,7 +74,7 @@ def each_run(raw: DataFrame) -> Iterator[tuple[Row, DataFrame]]:
     The rows come from a copy partitioned by run, so ``raw`` is read once however many runs it holds.
     """
     spark, path = raw.sparkSession, scratch_path(raw.sparkSession, "runs")
-    overwrite_partitions(raw.where("collected_date is not null").withColumn("run_key", _run_key()), path, ["run_key"])
+    overwrite_partitions(raw.where("collected_date is not null").withColumn("run_key", run_key()), path, ["run_key"])
     stored = spark.read.schema(T.StructType([*raw.schema.fields, T.StructField("run_key", T.StringType())])).parquet(path)
     for run in stored.select("collected_date", "run_key").distinct().orderBy("run_key").collect():
         yield run, stored.where(F.col("run_key") == run.run_key).drop("run_key")
@@ -73,16 +97,14 @@ def update_jobs(raw_batch: DataFrame, store: str, reprocess: bool = False, dicti
     if not reprocess:
         recorded = read_parquet_or_empty(spark, ledger_path, LEDGER_SCHEMA)
         runs = runs.join(recorded, ["collected_date", "rows", "digest"], "left_anti")
-    found = {run.collected_date: run for run in runs.collect()}  # one row for each run
+    found = runs.where("collected_date is not null").collect()  # one row for each run
     if not found:
         return
-    todo = raw_batch.join(spark.createDataFrame([(at,) for at in found], "collected_date timestamp_ntz"), "collected_date", "left_semi")
-    for key, rows in each_run(todo):
-        run = found[key.collected_date]
-        jobs = jobs_table(rows, dictionary, extra=("collected_date",)).withColumn("run_key", _run_key())
+    for step, rows in _steps(raw_batch, found):
+        jobs = jobs_table(rows, dictionary, extra=("collected_date",)).withColumn("run_key", run_key())
         overwrite_partitions(jobs, f"{store}/jobs", ["run_key"])
-        entry = spark.createDataFrame([(run.collected_date, run.rows, run.digest, None)], LEDGER_SCHEMA)
-        overwrite_partitions(entry.withColumn("run_key", _run_key()), ledger_path, ["run_key"])
+        entries = spark.createDataFrame([(run.collected_date, run.rows, run.digest, None) for run in step], LEDGER_SCHEMA)
+        overwrite_partitions(entries.withColumn("run_key", run_key()), ledger_path, ["run_key"])
 
 
 def read_jobs_store(spark, store: str) -> DataFrame:

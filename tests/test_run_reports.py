@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobmarket import queries as Q
 from jobmarket.operators.searches import search_term_plan
+from jobmarket.plans import incremental
 from jobmarket.plans.snapshots import export_snapshots
 from jobmarket.plans.versions import add_run, add_runs, read_versions
 from jobmarket.schemas import RAW_COLUMNS, RAW_SCHEMA, TERMS_SCHEMA
@@ -85,7 +86,7 @@ def _jobs_run(spark, action) -> int:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-@pytest.mark.parametrize("query", ["posting_versions", "merge_current_jobs"])
+@pytest.mark.parametrize("query", ["posting_versions", "merge_current_jobs", "incremental_jobs_update"])
 def test_the_work_does_not_grow_with_the_number_of_runs(spark, tmp_path, query):
     def run(runs: int) -> int:
         rows = [{"job_id": f"{n % 7}", "search_term": "x", "collected_date": datetime(2024, 1, 1 + n)} for n in range(runs)]
@@ -93,3 +94,24 @@ def test_the_work_does_not_grow_with_the_number_of_runs(spark, tmp_path, query):
         return _jobs_run(spark, lambda: getattr(Q, query)(spark, f"{tmp_path}/{runs}").collect())
 
     assert run(24) <= run(3) + 6
+
+
+def test_an_update_goes_on_after_the_last_recorded_step(spark, monkeypatch):
+    days = [datetime(2024, 1, d) for d in (1, 2, 3)]
+    rows = _raw(spark, [{"job_id": j, "collected_date": day} for day in days for j in "ab"])
+    store, write, written = scratch_path(spark, "store"), incremental.overwrite_partitions, []
+    monkeypatch.setattr(incremental, "ROWS_AT_ONCE", 3)  # two runs in the first step, one in the second
+
+    def stop(df, path, partition_by):
+        if path.endswith("/jobs"):
+            written.append(path)
+            if len(written) == 2:
+                raise RuntimeError("stopped")
+        write(df, path, partition_by)
+
+    monkeypatch.setattr(incremental, "overwrite_partitions", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.update_jobs(rows, store)
+    assert sorted(r[0] for r in incremental.processed_runs(spark, store).collect()) == days[:2]
+    incremental.update_jobs(rows, store)
+    assert len(written) == 3 and incremental.read_jobs_store(spark, store).count() == 6
