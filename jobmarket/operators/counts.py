@@ -23,34 +23,34 @@ def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_first()
 
 
-def rank_by_count(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Highest count first, ties by the keys ascending (NULL first, text by code point)."""
-    return counts.orderBy(F.col("count").desc(), *[_asc(k) for k in keys])
+def rank_by_count(counts: DataFrame, keys: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """Highest count first, ties by the keys ascending (NULL first, text by code point), within the columns ``by``."""
+    return counts.orderBy(*by, F.col("count").desc(), *[_asc(k) for k in keys])
 
 
-def count_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows per distinct key combination, ranked by count."""
-    return rank_by_count(df.groupBy(*keys).count(), keys)
+def count_by(df: DataFrame, keys: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per distinct key combination, ranked by count; a table of its own for each value of ``by``."""
+    return rank_by_count(df.groupBy(*by, *keys).count(), keys, by)
 
 
-def skill_counts(job_skills: DataFrame) -> DataFrame:
-    return count_by(job_skills, ["skill"])
+def skill_counts(job_skills: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return count_by(job_skills, ["skill"], by)
 
 
-def location_counts(jobs: DataFrame) -> DataFrame:
-    return count_by(jobs, ["region", "municipality"])
+def location_counts(jobs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return count_by(jobs, ["region", "municipality"], by)
 
 
-def workplace_type_counts(jobs: DataFrame) -> DataFrame:
-    return count_by(jobs, ["workplace_type"])
+def workplace_type_counts(jobs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return count_by(jobs, ["workplace_type"], by)
 
 
-def employer_counts(jobs: DataFrame) -> DataFrame:
-    return count_by(jobs, ["employer"])
+def employer_counts(jobs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return count_by(jobs, ["employer"], by)
 
 
-def experience_counts(jobs: DataFrame) -> DataFrame:
-    return count_by(jobs, ["experience_required"])
+def experience_counts(jobs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    return count_by(jobs, ["experience_required"], by)
 
 
 def search_term_counts(jobs: DataFrame) -> DataFrame:
@@ -61,14 +61,14 @@ def workplace_by_region(jobs: DataFrame) -> DataFrame:
     return count_by(jobs, ["region", "workplace_type"])
 
 
-def order_by_key(counts: DataFrame, key: str) -> DataFrame:
-    """Order a count table by its key ascending, NULL first."""
-    return counts.orderBy(_asc(key))
+def order_by_key(counts: DataFrame, key: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Order a count table by its key ascending, NULL first, within the columns ``by``."""
+    return counts.orderBy(*by, _asc(key))
 
 
-def years_experience_counts(jobs: DataFrame) -> DataFrame:
+def years_experience_counts(jobs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Rows per stated number of years, ordered by years ascending with NULL first."""
-    return order_by_key(jobs.groupBy("years_experience").count(), "years_experience")
+    return order_by_key(jobs.groupBy(*by, "years_experience").count(), "years_experience", by)
 
 
 def job_skill_rows(jobs: DataFrame, *keep: str) -> DataFrame:
@@ -82,20 +82,21 @@ def job_skill_rows(jobs: DataFrame, *keep: str) -> DataFrame:
     ).drop("_pos")
 
 
-def run_summary(jobs: DataFrame) -> DataFrame:
+def run_summary(jobs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row: jobs, job-skill rows, distinct skills, distinct locations, distinct employers.
 
     One pass over the jobs rows.  Distinct counts wrap their keys in a struct so
-    that NULL keys count as a value.  Empty input gives five zeros.
+    that NULL keys count as a value.  Empty input gives five zeros.  With ``by``, one row
+    for each of its values.
     """
-    rows = job_skill_rows(jobs, "region", "municipality", "employer")
-    return rows.agg(
+    rows = job_skill_rows(jobs, *by, "region", "municipality", "employer")
+    return rows.groupBy(*by).agg(
         F.count_if("first").alias("total_jobs"),
         F.count("skill").alias("total_job_skill_rows"),
         F.count_distinct("skill").alias("total_unique_skills"),
         F.count_distinct(F.struct("region", "municipality")).alias("total_locations"),
         F.count_distinct(F.struct("employer")).alias("total_employers"),
-    ).select(*[F.col(c).cast("long").alias(c) for c in SUMMARY_COLUMNS])
+    ).select(*by, *[F.col(c).cast("long").alias(c) for c in SUMMARY_COLUMNS])
 
 
 pipeline_summary = run_summary

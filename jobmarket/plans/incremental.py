@@ -68,18 +68,6 @@ def _steps(raw: DataFrame, runs: list[Row]) -> Iterator[tuple[list[Row], DataFra
         yield step, rows.where(F.col("step") == number).select(raw.columns)
 
 
-def each_run(raw: DataFrame) -> Iterator[tuple[Row, DataFrame]]:
-    """Every run (``collected_date``, ``run_key``) in order of time, with its rows.
-
-    The rows come from a copy partitioned by run, so ``raw`` is read once however many runs it holds.
-    """
-    spark, path = raw.sparkSession, scratch_path(raw.sparkSession, "runs")
-    overwrite_partitions(raw.where("collected_date is not null").withColumn("run_key", run_key()), path, ["run_key"])
-    stored = spark.read.schema(T.StructType([*raw.schema.fields, T.StructField("run_key", T.StringType())])).parquet(path)
-    for run in stored.select("collected_date", "run_key").distinct().orderBy("run_key").collect():
-        yield run, stored.where(F.col("run_key") == run.run_key).drop("run_key")
-
-
 def run_digests(raw: DataFrame) -> DataFrame:
     """For each collection time, the number of its rows and a digest of them that ignores their order."""
     content = F.xxhash64(F.to_json(F.struct(*sorted(raw.columns)), EXACT_JSON))

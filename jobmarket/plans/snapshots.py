@@ -1,22 +1,24 @@
 """The dashboard exports of every run as CSV, side by side, with a manifest read back from the files.
 
 Layout: ``exports/<name>/run_key=<run>/``, a folder of CSV files with a header each.
-Exporting a run again replaces that run's folders only.
+All runs are exported in one pass for each name.  Exporting a run again replaces that
+run's folders only.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobmarket.operators.jobs import jobs_table
-from jobmarket.plans.incremental import each_run
+from jobmarket.plans.incremental import run_key
 from jobmarket.plans.storage import run_all
-from jobmarket.plans.transform import EXPORT_TABLES, derive_tables
-from jobmarket.sources.csv import export_csv, read_csv
+from jobmarket.plans.transform import EXPORT_TABLES, JOB_LEVEL_TABLES, derive_tables
+from jobmarket.session import written
+from jobmarket.sources.csv import read_csv, write_csv_partitions
 
 
 def export_snapshots(raw: DataFrame, root: str) -> DataFrame:
@@ -25,24 +27,20 @@ def export_snapshots(raw: DataFrame, root: str) -> DataFrame:
     ``total`` adds up the ``count`` column of the exports that have one.
     """
     spark, root = raw.sparkSession, root.rstrip("/")
-    listed: list[Row] = []
-    schemas: dict[str, T.StructType] = {}
-    for run, rows in each_run(raw):
-        listed.append(run)
-        jobs_path = f"{root}/jobs/run_key={run.run_key}"
-        jobs_table(rows).write.mode("overwrite").parquet(jobs_path)
-        tables = derive_tables(spark.read.parquet(jobs_path))
-        tables["jobs"] = tables["jobs"].drop("skills")
-        schemas = {name: tables[name].schema for name in EXPORT_TABLES}
+    rows = jobs_table(raw.where("collected_date is not null"), extra=("collected_date",))
+    jobs = written(rows.withColumn("run_key", run_key()), "snapshots")
+    known = written(jobs.select("collected_date", "run_key").distinct().coalesce(1), "snapshots")
+    tables = derive_tables(jobs.drop("collected_date"), by=("run_key",))
+    tables["jobs"] = tables["jobs"].drop("skills")
 
-        def export(name: str, tables=tables, key=run.run_key):
-            return lambda: export_csv(tables[name], f"{root}/exports/{name}/run_key={key}", single_file=False)
+    def export(name: str):
+        table = tables[name].hint("rebalance", "run_key") if name in JOB_LEVEL_TABLES else tables[name]
+        return lambda: write_csv_partitions(table, f"{root}/exports/{name}", "run_key", known)
 
-        run_all(export(name) for name in EXPORT_TABLES)
+    run_all(export(name) for name in EXPORT_TABLES)
 
-    known = spark.createDataFrame(listed, "collected_date timestamp_ntz, run_key string")
-
-    def manifest(name: str, schema: T.StructType) -> DataFrame:
+    def manifest(name: str) -> DataFrame:
+        schema = tables[name].drop("run_key").schema
         counted = "count" in schema.fieldNames()
         keyed = T.StructType([*schema.fields, T.StructField("run_key", T.StringType())])
         figures = read_csv(spark, f"{root}/exports/{name}", keyed).groupBy("run_key").agg(
@@ -53,6 +51,4 @@ def export_snapshots(raw: DataFrame, root: str) -> DataFrame:
             F.coalesce("total", F.lit(0 if counted else None).cast("long")).alias("total"),
         )
 
-    if not listed:
-        return spark.createDataFrame([], "collected_date timestamp_ntz, name string, row_count bigint, total bigint")
-    return reduce(DataFrame.unionByName, (manifest(name, schema) for name, schema in schemas.items()))
+    return reduce(DataFrame.unionByName, (manifest(name) for name in EXPORT_TABLES))

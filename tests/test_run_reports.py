@@ -86,7 +86,7 @@ def _jobs_run(spark, action) -> int:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
-@pytest.mark.parametrize("query", ["posting_versions", "merge_current_jobs", "incremental_jobs_update"])
+@pytest.mark.parametrize("query", ["posting_versions", "merge_current_jobs", "snapshot_exports", "incremental_jobs_update"])
 def test_the_work_does_not_grow_with_the_number_of_runs(spark, tmp_path, query):
     def run(runs: int) -> int:
         rows = [{"job_id": f"{n % 7}", "search_term": "x", "collected_date": datetime(2024, 1, 1 + n)} for n in range(runs)]
