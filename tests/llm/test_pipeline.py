@@ -49,3 +49,11 @@ def test_no_documents(spark, tmp_path):
         f"{tmp_path}/documents.parquet"
     )
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_tokenizing_takes_one_python_worker_for_each_task(spark, tmp_path, capsys):
+    docs = spark.createDataFrame([(1, "one text", "en", "web")], "doc_id bigint, text string, lang string, source string")
+    tokens = corpus_pipeline.tokenize(spark, docs, str(tmp_path))
+    tokens.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [(r.doc_id, r.round_trip) for r in tokens.collect()] == [(1, True)]
