@@ -6,8 +6,10 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from tokenizers import Tokenizer
 
 from jobmarket.llm import bpe, language, licenses, line_dedup, mixing, passages, queries, simhash, token_files, top_k
 from jobmarket.llm.exact_dedup import exact_dedup
-from jobmarket.session import scratch_path
+from jobmarket.session import checkpoint_root, scratch_path
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 SPACES = " \t\n\x0b\f\r"
@@ -344,6 +346,29 @@ def test_passages_with_one_changed_word(spark):
     assert len({r.doc_id for r in got if r.other_id == r.doc_id - 1000}) >= 998
 
 
+def test_passages_leave_only_the_last_step_on_disk(spark):
+    # Invented texts: each second one repeats the one before it.
+    rng = random.Random(5)
+    rows = [(2 * i + j, text) for i, text in enumerate(_say(rng, 80) for _ in range(50)) for j in (0, 1)]
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def shuffle_files() -> set[str]:
+        files = disk.getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    shuffles, folders, setting = shuffle_files(), set(root.glob("passages-*")), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    found = passages.near_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    for _ in range(50):  # Spark removes them in the background
+        if shuffle_files() <= shuffles:
+            break
+        time.sleep(0.2)
+    assert shuffle_files() <= shuffles
+    assert len(set(root.glob("passages-*")) - folders) == 1 and spark.conf.get(setting) == before
+    assert {(r.doc_id, r.other_id) for r in found.collect()} == {(2 * i + 1, 2 * i) for i in range(50)}
+
+
 def test_windows_partition_all_long_stretches():
     hashes = np.array([random.Random(i % 17).getrandbits(64) for i in range(60)], np.uint64)
     counts = np.array([25, 0, 35])
