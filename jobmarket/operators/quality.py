@@ -24,34 +24,38 @@ HIGH_EXPERIENCE_COLUMNS = ["job_id", "job_title", "employer", "years_experience"
 REMOTE_TYPES = ("remote", "hybrid")
 
 
-def missing_location(jobs: DataFrame) -> DataFrame:
-    return jobs.where(F.col("region").isNull() | F.col("municipality").isNull()).select(*MISSING_LOCATION_COLUMNS)
+def missing_location(jobs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Jobs that lack a region or municipality; ``by`` are further columns to keep, here and below."""
+    return jobs.where(F.col("region").isNull() | F.col("municipality").isNull()).select(*MISSING_LOCATION_COLUMNS, *by)
 
 
 def _keep(jobs: DataFrame, condition: F.Column, computed: bool) -> DataFrame:
     return filter_computed(jobs, condition) if computed else jobs.where(condition)
 
 
-def remote_or_hybrid(jobs: DataFrame, computed: bool = False) -> DataFrame:
+def remote_or_hybrid(jobs: DataFrame, computed: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Jobs whose description mentions remote or hybrid work.
 
     ``computed=True`` when ``jobs`` derives its features in the same plan (see
     ``filter_computed``); on a stored jobs table the filter reaches the scan.
     """
     cond = F.col("workplace_type").isin(*REMOTE_TYPES)
-    return _keep(jobs, cond, computed).select(*REMOTE_OR_HYBRID_COLUMNS)
+    return _keep(jobs, cond, computed).select(*REMOTE_OR_HYBRID_COLUMNS, *by)
 
 
-def high_experience(jobs: DataFrame, min_years: int = 10, computed: bool = False) -> DataFrame:
+def high_experience(jobs: DataFrame, min_years: int = 10, computed: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Jobs asking for ``min_years`` or more; NULL years never qualify (``computed`` as above)."""
     cond = F.col("years_experience") >= min_years
-    return _keep(jobs, cond, computed).select(*HIGH_EXPERIENCE_COLUMNS)
+    return _keep(jobs, cond, computed).select(*HIGH_EXPERIENCE_COLUMNS, *by)
 
 
-def sample_rows(df: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows ordered by every column in turn, ascending with NULL first."""
-    order = [F.col(c).asc_nulls_first() for c in df.columns]
-    return df.orderBy(*order).limit(n)
+def sample_rows(df: DataFrame, n: int, by: tuple[str, ...] = ()) -> DataFrame:
+    """The first ``n`` rows ordered by every column in turn, ascending with NULL first; with ``by``, for each of its values."""
+    order = [F.col(c).asc_nulls_first() for c in df.columns if c not in by]
+    if not by:
+        return df.orderBy(*order).limit(n)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
 
 def region_sample(raw: DataFrame, n: int = 30) -> DataFrame:

@@ -68,10 +68,13 @@ def _steps(raw: DataFrame, runs: list[Row]) -> Iterator[tuple[list[Row], DataFra
         yield step, rows.where(F.col("step") == number).select(raw.columns)
 
 
-def run_digests(raw: DataFrame) -> DataFrame:
-    """For each collection time, the number of its rows and a digest of them that ignores their order."""
-    content = F.xxhash64(F.to_json(F.struct(*sorted(raw.columns)), EXACT_JSON))
-    return raw.groupBy("collected_date").agg(
+def run_digests(raw: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """For each collection time, the number of its rows and a digest of them that ignores their order.
+
+    With ``by``, other columns of ``raw``, for each of their values too; digests add up.
+    """
+    content = F.xxhash64(F.to_json(F.struct(*sorted(set(raw.columns) - set(by))), EXACT_JSON))
+    return raw.groupBy(*by, "collected_date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(content.cast("decimal(20,0)")).cast("decimal(38,0)").alias("digest")
     )
 

@@ -332,7 +332,7 @@ def accepted_bodies(pages: DataFrame, accepted: DataFrame) -> DataFrame:
     cols = ["page_id", "run_id", "term_rank", "search_term", "page_offset", "body"]
     # Rows with the same page_id are exact copies: a hash aggregate on whole rows
     # collapses them without sorting the bodies.
-    return pages.join(accepted.select("page_id"), "page_id", "left_semi").select(*cols).distinct()
+    return pages.join(accepted.select("run_id", "page_id"), ["run_id", "page_id"], "left_semi").select(*cols).distinct()
 
 
 def flatten_postings(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
